@@ -19,7 +19,12 @@ from ridepulse import schemas
 from ridepulse.functions.time import Span, utc
 from ridepulse.operators import activity, merge, population, profile
 from ridepulse.plans import sqltext as q
+from ridepulse.functions.reporting_windows import date_range
+from ridepulse.plans.refresh import rebuild_profile
+from ridepulse.session import new_run_folder
 from ridepulse.sources import scans
+from ridepulse.sources.csv import export_csv
+from ridepulse.sources.snapshots import ProfileStore, write_batch_table
 from ridepulse.sources.tables import Sources
 
 SNAPSHOT_END = utc("2025-01-31 18:30:00")
@@ -135,16 +140,6 @@ def scoring_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohort(merge.latest_profile(_src(spark, tables_dir).stored_profile), SCORING_SINCE)
 
 
-def _scoring_cohort_sql() -> str:
-    from ridepulse.model.features import COHORT_COLUMNS, SCORING_SINCE
-
-    return (
-        f"SELECT {', '.join(COHORT_COLUMNS)} FROM ("
-        + q.latest("stored_profile", "rider_id", "updated_at")
-        + f") WHERE registered_on > {q.ts(SCORING_SINCE)} OR last_search_date > {q.ts(SCORING_SINCE)}"
-    )
-
-
 # --- populations -------------------------------------------------------------
 
 
@@ -319,14 +314,46 @@ RIDER_DAY_GAPS_SQL = (
 # --- the profile -------------------------------------------------------------
 
 
-def rider_profile_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One activity profile row per rider of the batch."""
+def rider_profile_build_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The batch profile as a lazy plan, not written anywhere."""
     return profile.build_profile(_src(spark, tables_dir), BATCH, BATCH_END)
 
 
+def rider_profile_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One activity profile row per rider of the batch, written with its bounds.
+
+    The table goes to a new folder below the checkpoint root, with the batch
+    window and ``as_of`` recorded beside it; the rows are read back from it.
+    """
+    folder = new_run_folder(spark, "profile-build")
+    return write_batch_table(spark, rider_profile_build_rows(spark, tables_dir), folder, BATCH, BATCH_END)
+
+
 RIDER_PROFILE_BUILD_SQL = q.profile_sql(BATCH, BATCH_END)
 
 
+def backfill_profile_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profiles rebuilt from scratch over the backfill dates, committed as a new snapshot."""
+    folder = new_run_folder(spark, "profile-rebuild")
+    store = ProfileStore(spark, f"{folder}/store")
+    span = date_range(*BACKFILL_DATES)
+    return rebuild_profile(store, _src(spark, tables_dir), span, BATCH_END, f"{folder}/work").batch
+
+
+BACKFILL_DATES = ("2024-12-01", "2025-03-31")
+BACKFILL_PROFILE_REBUILD_SQL = q.profile_sql(date_range(*BACKFILL_DATES), BATCH_END)
+
+
+def profile_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The batch profile exported as CSV with a header, read back from the files."""
+    folder = new_run_folder(spark, "profile-export")
+    _, rows = export_csv(spark, rider_profile_build_rows(spark, tables_dir), f"{folder}/export")
+    return rows
+
+
+PROFILE_CSV_EXPORT_SQL = RIDER_PROFILE_BUILD_SQL
+
+
 def first_30_day_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored and new first-30-day ride counts combined by the conditional rule."""
     src = _src(spark, tables_dir)

@@ -9,6 +9,7 @@ touching anything else.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -53,7 +54,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job state")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for job state")
+        # A single-machine session has no shared folder; use a fresh one of its own.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ridepulse-checkpoints-"))
+        root = spark.sparkContext._jsc.sc().getCheckpointDir().get()
     return root.rstrip("/")
 
 
