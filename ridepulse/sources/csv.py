@@ -10,6 +10,7 @@ quoted empty field is the empty string.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridepulse.sources.snapshots import Commit, VersionedTable
@@ -21,24 +22,39 @@ CSV_OPTIONS = {
     "sep": ",",
     "timestampFormat": TIMESTAMP_FORMAT,
     "nullValue": "",
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "escape": '"',
     "multiLine": "true",
 }
 
-READ_OPTIONS = dict(CSV_OPTIONS, enforceSchema="false", mode="FAILFAST")
+# An empty string is written as a quoted empty field, so it stays apart from null.
+WRITE_OPTIONS = dict(CSV_OPTIONS, emptyValue='""')
+# Spark's reader turns a quoted empty field into ``emptyValue`` and then into null
+# when it equals ``nullValue``; reading it as a marker first keeps the two apart.
+EMPTY_MARKER = "\u0000"
+READ_OPTIONS = dict(CSV_OPTIONS, emptyValue=EMPTY_MARKER, enforceSchema="false", mode="FAILFAST")
+
+
+def restore_empty_strings(df: DataFrame) -> DataFrame:
+    """Map the empty-field marker of string columns back to the empty string."""
+    cols = []
+    for f in df.schema.fields:
+        if isinstance(f.dataType, T.StringType):
+            cols.append(F.when(F.col(f.name) == F.lit(EMPTY_MARKER), F.lit("")).otherwise(F.col(f.name)).alias(f.name))
+        else:
+            cols.append(F.col(f.name))
+    return df.select(*cols)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV files with a header under ``schema``; a header that does not match fails."""
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    return restore_empty_strings(spark.read.schema(schema).options(**READ_OPTIONS).csv(path))
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV files with one header line each into a new folder."""
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
 
 
 def export_csv(spark: SparkSession, df: DataFrame, export_root: str) -> tuple[Commit, DataFrame]:
@@ -48,7 +64,7 @@ def export_csv(spark: SparkSession, df: DataFrame, export_root: str) -> tuple[Co
     newest export replaces the earlier one for readers without deleting it.
     Returns the commit and the rows read back from the written files.
     """
-    table = VersionedTable(spark, export_root, df.schema, fmt="csv", csv_options=CSV_OPTIONS)
+    table = VersionedTable(spark, export_root, df.schema, fmt="csv", csv_options=WRITE_OPTIONS)
     commit = table.write(df, kind="csv-export")
     reader = VersionedTable(spark, export_root, df.schema, fmt="csv", csv_options=READ_OPTIONS)
-    return commit, reader.read(commit)
+    return commit, restore_empty_strings(reader.read(commit))
