@@ -98,8 +98,11 @@ def booking_facts(
     ``registered`` is :func:`registrations` of the riders table.
     """
     t = F.col("booking_created_at")
+    # Partitioning by booking first serves both the per-booking reduction and the
+    # join with the cancellation classes, which saves one shuffle of the bookings.
     per_booking = (
         windowed_bookings(bookings, span)
+        .repartition("booking_id")
         .groupBy("rider_id", "booking_id")
         .agg(
             F.min(t).alias("first_t"),
@@ -201,11 +204,12 @@ def first_30_day_rides(bookings: DataFrame, riders: DataFrame, span: Span) -> Da
 
 
 def booking_owners(bookings: DataFrame) -> DataFrame:
-    """``booking_id, rider_id`` pairs over bookings of any time; null riders dropped."""
-    return (
-        bookings.where(F.col("booking_id").isNotNull() & F.col("rider_id").isNotNull())
-        .select("booking_id", "rider_id")
-        .distinct()
+    """``booking_id, rider_id`` of bookings rows of any time; null riders dropped.
+
+    One row per booking row: versions repeat the pair.
+    """
+    return bookings.where(F.col("booking_id").isNotNull() & F.col("rider_id").isNotNull()).select(
+        "booking_id", "rider_id"
     )
 
 
@@ -214,11 +218,20 @@ def completed_rides(rides: DataFrame, bookings: DataFrame, span: Span) -> DataFr
 
     Rides whose booking is unknown or has no rider are dropped.  Each ride row
     stays a row: two completed rides of one booking both count.
+
+    The windowed rides join the raw booking rows and the pairs are then made
+    distinct per ``(ride_id, rider_id)`` (ride ids are unique).  De-duplicating
+    after the join touches only the joined rides, not the whole bookings table,
+    and when the window's rides are few Spark broadcasts them and the bookings
+    are not shuffled at all.
     """
     windowed = rides.where(
         (F.col("status") == F.lit(COMPLETED)) & F.col("booking_id").isNotNull() & span.contains("created_at")
     ).select("ride_id", "booking_id", "vehicle_variant", "total_fare", "chargeable_distance", "created_at")
-    return windowed.join(booking_owners(bookings), "booking_id", "inner")
+    joined = windowed.join(booking_owners(bookings), "booking_id", "inner")
+    return joined.select(
+        "ride_id", "rider_id", "booking_id", "vehicle_variant", "total_fare", "chargeable_distance", "created_at"
+    ).distinct()
 
 
 def _fare_sum(value: Column) -> Column:
