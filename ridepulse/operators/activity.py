@@ -83,21 +83,33 @@ def cancellation_flags(cancellations: DataFrame) -> DataFrame:
     )
 
 
+def ride_rows(as_written: bool = False) -> Column:
+    """Booking rows that count as rides: status exactly ``COMPLETED``.
+
+    ``as_written=True`` selects the rows whose status is anything else (null
+    included), the inverted test the original job wrote; it changes the ride
+    span, the completed-booking count and the first-30-days count.
+    """
+    return ~_completed() if as_written else _completed()
+
+
 def booking_facts(
     bookings: DataFrame,
     cancellations: DataFrame,
     registered: DataFrame,
     span: Span,
+    as_written_rides: bool = False,
 ) -> DataFrame:
     """One row per ``(rider_id, booking_id)`` with rows in the window.
 
-    Carries the first and last booking time over all its rows, over its
-    ``COMPLETED`` rows, its cancellation classes and whether it is a completed
+    Carries the first and last booking time over all its rows, over its ride
+    rows (:func:`ride_rows`), its cancellation classes and whether it is a ride
     booking made within 30 whole days of the rider's registration (day 30
     counts, negative gaps count, an unregistered rider counts as day 0).
     ``registered`` is :func:`registrations` of the riders table.
     """
     t = F.col("booking_created_at")
+    done = ride_rows(as_written_rides)
     # Partitioning by booking first serves both the per-booking reduction and the
     # join with the cancellation classes, which saves one shuffle of the bookings.
     per_booking = (
@@ -107,8 +119,8 @@ def booking_facts(
         .agg(
             F.min(t).alias("first_t"),
             F.max(t).alias("last_t"),
-            F.min(F.when(_completed(), t)).alias("first_done_t"),
-            F.max(F.when(_completed(), t)).alias("last_done_t"),
+            F.min(F.when(done, t)).alias("first_done_t"),
+            F.max(F.when(done, t)).alias("last_done_t"),
         )
     )
     with_flags = per_booking.join(cancellation_flags(cancellations), "booking_id", "left")
@@ -182,8 +194,7 @@ def ride_span(bookings: DataFrame, span: Span, completed: bool = True) -> DataFr
     (null included), tested row by row: the selection as the original job
     wrote it.
     """
-    rows = windowed_bookings(bookings, span)
-    rows = rows.where(_completed() if completed else ~_completed())
+    rows = windowed_bookings(bookings, span).where(ride_rows(as_written=not completed))
     per_booking = rows.groupBy("rider_id", "booking_id").agg(
         F.min("booking_created_at").alias("first_t"), F.max("booking_created_at").alias("last_t")
     )

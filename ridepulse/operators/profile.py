@@ -21,8 +21,12 @@ from ridepulse.operators import activity
 from ridepulse.sources.tables import Sources
 
 
-def profile_parts(src: Sources, span: Span) -> list[DataFrame]:
-    """The rider-level parts of a batch profile, each with an ``in_batch`` flag."""
+def profile_parts(src: Sources, span: Span, as_written_rides: bool = False) -> list[DataFrame]:
+    """The rider-level parts of a batch profile, each with an ``in_batch`` flag.
+
+    ``as_written_rides`` switches the booking rows that count as rides to the
+    original job's inverted status test (see :func:`activity.ride_rows`).
+    """
     registered = activity.registrations(src.riders)
     regs = registered.select(
         "rider_id",
@@ -30,7 +34,7 @@ def profile_parts(src: Sources, span: Span) -> list[DataFrame]:
         span.contains("registered_on").alias("in_batch"),
     )
     searches = activity.search_stats(src.searches, span).withColumn("in_batch", F.lit(True))
-    facts = activity.booking_facts(src.bookings, src.cancellations, registered, span)
+    facts = activity.booking_facts(src.bookings, src.cancellations, registered, span, as_written_rides)
     bookings = activity.booking_summary(facts).drop("completed_bookings").withColumn("in_batch", F.lit(True))
     rides = (
         activity.completed_rides(src.rides, src.bookings, span)
@@ -69,7 +73,9 @@ def assemble(parts: list[DataFrame], as_of: datetime | str) -> DataFrame:
     return combined.select(*out)
 
 
-def build_profile(src: Sources, span: Span, as_of: datetime | str | None = None) -> DataFrame:
+def build_profile(
+    src: Sources, span: Span, as_of: datetime | str | None = None, as_written_rides: bool = False
+) -> DataFrame:
     """The batch profile of ``span``: one row per rider active in it.
 
     ``as_of`` measures ``days_since_reg``; it defaults to the window's end.
@@ -78,4 +84,4 @@ def build_profile(src: Sources, span: Span, as_of: datetime | str | None = None)
         if span.end is None:
             raise ValueError("as_of is required for a window without an end")
         as_of = span.end
-    return assemble(profile_parts(src, span), as_of)
+    return assemble(profile_parts(src, span, as_written_rides), as_of)

@@ -132,6 +132,9 @@ def model_registry(spark: SparkSession, tables_dir: str) -> ModelRegistry:
 def churn_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the stack on folds 1-4, save it, and return fold-0 predictions."""
     rows = training_rows(Sources(spark, tables_dir), LABEL_CUTOFF, HORIZON, K_FOLDS)
+    # Written once to the checkpoint folder: every fit below reads it, not the sources.
+    checkpoint_root(spark)
+    rows = rows.checkpoint(eager=True)
     model = fit_stack(rows)
     registry = model_registry(spark, tables_dir)
     path = registry.save(model, {"cutoff": LABEL_CUTOFF.isoformat(), "horizon_days": HORIZON.days})
@@ -154,4 +157,5 @@ def churn_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cross-validated area under the ROC curve per setting of the stack."""
     rows = training_rows(Sources(spark, tables_dir), LABEL_CUTOFF, HORIZON, K_FOLDS)
-    return select_settings(rows)
+    checkpoint_root(spark)
+    return select_settings(rows.checkpoint(eager=True))

@@ -49,9 +49,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs that keep state (profile snapshots, stream checkpoints, saved models)
     write below it, never to a machine-local temporary folder.
     """
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if root and not jdir.isDefined():
+        # DataFrame.checkpoint() writes below the context's checkpoint directory.
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
         if not spark.sparkContext.master.startswith("local"):

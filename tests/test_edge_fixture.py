@@ -59,3 +59,12 @@ def test_one_row_per_rider_and_variant_sums_bounded(spark, sf001):
         | (fare > F.col("total_fare_paid"))
     )
     assert bad.count() == 0
+
+
+def test_as_written_ride_rule_inverts_the_status_test(spark):
+    src = Sources(spark, None, fixtures.frames(spark))
+    rows = {r.rider_id: r for r in build_profile(src, Span.after(None, None), fixtures.AS_OF, as_written_rides=True).collect()}
+    # r1's ride rows become its two cancelled bookings b4 and b5.
+    assert (rows["r1"].first_ride_date.day, rows["r1"].last_ride_date.day) == (22, 22)
+    # Ride totals come from the rides table and do not change.
+    assert rows["r1"].total_rides_overall == 3
