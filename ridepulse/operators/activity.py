@@ -250,24 +250,28 @@ def _fare_sum(value: Column) -> Column:
 
 
 def ride_measures(variant_split: bool = True) -> list[Column]:
-    """Aggregates of ride count, distance and fare, overall and per variant."""
-    dist = F.coalesce(F.col("chargeable_distance"), F.lit(0).cast("long"))
-    fare = F.coalesce(F.col("total_fare"), F.lit(0).cast(FARE))
+    """Aggregates of ride count, distance and fare, overall and per variant.
+
+    Written as SQL expressions: one plan-building call per aggregate keeps the
+    cost of building this 30-column aggregate small.
+    """
+    dist = "coalesce(chargeable_distance, 0L)"
+    fare = f"coalesce(total_fare, CAST(0 AS {FARE.simpleString()}))"
     cols = [
-        F.count(F.lit(1)).alias("total_rides_overall"),
-        F.sum(dist).cast("long").alias("total_dist_travelled_overall"),
-        _fare_sum(fare).alias("total_fare_paid"),
+        "count(1) AS total_rides_overall",
+        f"CAST(sum({dist}) AS bigint) AS total_dist_travelled_overall",
+        f"CAST(sum({fare}) AS {FARE.simpleString()}) AS total_fare_paid",
     ]
     if variant_split:
         for short, value in VARIANTS:
-            is_v = F.coalesce(F.col("vehicle_variant") == F.lit(value), F.lit(False))
             n_rides, n_dist, n_fare = variant_columns(short)
+            is_v = f"coalesce(vehicle_variant = '{value}', false)"
             cols += [
-                F.count_if(is_v).alias(n_rides),
-                F.sum(F.when(is_v, dist).otherwise(F.lit(0).cast("long"))).cast("long").alias(n_dist),
-                _fare_sum(F.when(is_v, fare).otherwise(F.lit(0).cast(FARE))).alias(n_fare),
+                f"count_if({is_v}) AS {n_rides}",
+                f"CAST(sum(CASE WHEN {is_v} THEN {dist} ELSE 0L END) AS bigint) AS {n_dist}",
+                f"CAST(sum(CASE WHEN {is_v} THEN {fare} ELSE CAST(0 AS {FARE.simpleString()}) END) AS {FARE.simpleString()}) AS {n_fare}",
             ]
-    return cols
+    return [F.expr(c) for c in cols]
 
 
 def ride_totals(rides: DataFrame, bookings: DataFrame, span: Span) -> DataFrame:

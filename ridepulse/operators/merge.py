@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridepulse import schemas
-from ridepulse.functions.time import whole_days
+from ridepulse.functions.time import MICROS_PER_DAY
 from ridepulse.operators.versions import latest_version
 
 
@@ -50,50 +50,42 @@ def merge_profiles(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
     ``stored`` has the merged-profile columns (extra columns are ignored);
     ``batch`` has the batch-profile columns, including ``days_since_reg``.
-    Returns the merged-profile schema without ``updated_at``.
+    Returns the merged-profile schema without ``updated_at``.  The rules are
+    SQL expressions over the joined sides ``s`` and ``n``.
     """
-    s = stored.select(
-        *[F.col(f.name) for f in schemas.MERGED_PROFILE.fields], F.lit(True).alias("_present")
-    ).alias("s")
-    n = batch.select(*[F.col(f.name) for f in schemas.BATCH_PROFILE.fields], F.lit(True).alias("_present")).alias("n")
+    s = stored.select(*schemas.MERGED_PROFILE.fieldNames(), F.lit(True).alias("_present")).alias("s")
+    n = batch.select(*schemas.BATCH_PROFILE.fieldNames(), F.lit(True).alias("_present")).alias("n")
     joined = s.join(n, F.col("s.rider_id") == F.col("n.rider_id"), "full_outer")
-    has_s = F.coalesce(F.col("s._present"), F.lit(False))
-    has_n = F.coalesce(F.col("n._present"), F.lit(False))
-
-    def sv(c: str) -> Column:
-        return F.col(f"s.{c}")
-
-    def nv(c: str) -> Column:
-        return F.col(f"n.{c}")
-
+    has_s = "coalesce(s._present, false)"
+    has_n = "coalesce(n._present, false)"
     out = []
     for f in schemas.MERGED_PROFILE.fields:
-        c = f.name
-        if c == "rider_id":
-            col = F.coalesce(sv(c), nv(c))
-        elif c == "registered_on":
-            col = F.when(has_s, sv(c)).otherwise(nv(c))
-            col = F.coalesce(col, nv(c))
+        c, t = f.name, f.dataType.simpleString()
+        if c in ("rider_id", "registered_on"):
+            e = f"coalesce(s.{c}, n.{c})"
         elif c in schemas.FIRST_DATES:
-            col = F.least(sv(c), nv(c))
+            e = f"least(s.{c}, n.{c})"
         elif c in schemas.LAST_DATES:
-            col = F.greatest(sv(c), nv(c))
+            e = f"greatest(s.{c}, n.{c})"
         elif c == "rides_in_first_30_days":
-            col = first_30_day_rule(sv(c), nv(c), nv("days_since_reg"), has_s, has_n)
+            e = (
+                f"CASE WHEN NOT {has_s} THEN n.{c} WHEN NOT {has_n} THEN s.{c} "
+                f"WHEN n.days_since_reg <= 30 THEN greatest(s.{c}, n.{c}) ELSE s.{c} END"
+            )
         elif c in schemas.ADDITIVE_MEASURES:
-            zero = F.lit(0).cast(f.dataType)
-            col = F.coalesce(sv(c), zero) + F.coalesce(nv(c), zero)
+            e = f"coalesce(s.{c}, CAST(0 AS {t})) + coalesce(n.{c}, CAST(0 AS {t}))"
         elif c == "gap_in_first_n_last_booking":
-            merged = whole_days(
-                F.least(sv("first_booking_date"), nv("first_booking_date")),
-                F.greatest(sv("last_booking_date"), nv("last_booking_date")),
+            lo = "least(s.first_booking_date, n.first_booking_date)"
+            hi = "greatest(s.last_booking_date, n.last_booking_date)"
+            e = (
+                f"CASE WHEN {has_n} THEN CAST(floor((unix_micros({hi}) - unix_micros({lo})) / {MICROS_PER_DAY}) AS bigint) "
+                f"ELSE s.{c} END"
             )
-            col = F.when(has_n, merged).otherwise(sv(c))
         elif c in ("churn_status", "probability"):
-            col = sv(c)
+            e = f"s.{c}"
         else:
             raise AssertionError(f"no merge rule for {c}")
-        out.append(col.cast(f.dataType).alias(c))
+        out.append(F.expr(f"CAST({e} AS {t}) AS {c}"))
     return joined.select(*out)
 
 

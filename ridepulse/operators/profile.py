@@ -54,22 +54,22 @@ def assemble(parts: list[DataFrame], as_of: datetime | str) -> DataFrame:
     stacked = parts[0]
     for part in parts[1:]:
         stacked = stacked.unionByName(part, allowMissingColumns=True)
-    aggs = [F.bool_or("in_batch").alias("in_batch"), F.min("registered_on").alias("registered_on")]
-    aggs += [F.min(c).alias(c) for c in schemas.FIRST_DATES]
-    aggs += [F.max(c).alias(c) for c in schemas.LAST_DATES]
-    aggs += [F.sum(f.name).alias(f.name) for f in schemas.MEASURE_FIELDS]
-    combined = stacked.groupBy("rider_id").agg(*aggs).where(F.col("in_batch"))
+    aggs = ["bool_or(in_batch) AS in_batch", "min(registered_on) AS registered_on"]
+    aggs += [f"min({c}) AS {c}" for c in schemas.FIRST_DATES]
+    aggs += [f"max({c}) AS {c}" for c in schemas.LAST_DATES]
+    aggs += [f"sum({f.name}) AS {f.name}" for f in schemas.MEASURE_FIELDS]
+    combined = stacked.groupBy("rider_id").agg(*[F.expr(a) for a in aggs]).where(F.col("in_batch"))
     out = []
     for f in schemas.BATCH_PROFILE.fields:
         if f.name == "gap_in_first_n_last_booking":
-            col = whole_days("first_booking_date", "last_booking_date")
+            out.append(whole_days("first_booking_date", "last_booking_date").alias(f.name))
         elif f.name == "days_since_reg":
-            col = whole_days("registered_on", ts_lit(as_of))
+            out.append(whole_days("registered_on", ts_lit(as_of)).alias(f.name))
         elif f.name in ("rider_id", "registered_on") or f.name in schemas.DATE_COLUMNS:
-            col = F.col(f.name)
+            out.append(F.col(f.name))
         else:
-            col = F.coalesce(F.col(f.name).cast(f.dataType), F.lit(0).cast(f.dataType))
-        out.append(col.cast(f.dataType).alias(f.name))
+            t = f.dataType.simpleString()
+            out.append(F.expr(f"CAST(coalesce({f.name}, 0) AS {t}) AS {f.name}"))
     return combined.select(*out)
 
 
