@@ -27,10 +27,8 @@ def latest_version(df: DataFrame, key: str | Sequence[str], version: str | Seque
     versions = [version] if isinstance(version, str) else list(version)
     rest = [c for c in df.columns if c not in keys and c not in versions]
     ordered = versions + rest
-    packed = F.struct(*[F.col(c).alias(f"c{i}") for i, c in enumerate(ordered)])
-    cond = None
-    for k in keys:
-        cond = F.col(k).isNotNull() if cond is None else cond & F.col(k).isNotNull()
-    top = df.where(cond).groupBy(*keys).agg(F.max(packed).alias("_top"))
-    by_name = {c: F.col(f"_top.c{i}").alias(c) for i, c in enumerate(ordered)}
-    return top.select(*[F.col(c) if c in keys else by_name[c] for c in df.columns])
+    packed = ", ".join(f"`{c}` AS c{i}" for i, c in enumerate(ordered))
+    present = " AND ".join(f"`{k}` IS NOT NULL" for k in keys)
+    top = df.where(present).groupBy(*keys).agg(F.expr(f"max(struct({packed})) AS _top"))
+    position = {c: i for i, c in enumerate(ordered)}
+    return top.selectExpr(*[f"`{c}`" if c in keys else f"_top.c{position[c]} AS `{c}`" for c in df.columns])
