@@ -406,3 +406,35 @@ def _month_sql() -> str:
 
 MONTH_TO_DATE_PROFILE_SQL = _month_sql()
 
+
+
+def search_dispatch_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rider of the batch's searches: provider copies and dispatch attempts by repeat type."""
+    from ridepulse.operators.dispatch import search_dispatch_stats as dispatch
+
+    src = _src(spark, tables_dir)
+    return dispatch(src.searches, src.provider_searches, src.search_tries, BATCH)
+
+
+def _dispatch_sql() -> str:
+    from ridepulse.operators.dispatch import REPEAT_TYPES
+
+    by_type = ", ".join(
+        f"CAST(count(DISTINCT CASE WHEN t.search_repeat_type = '{value}' THEN t.bpp_st_id END) AS BIGINT) AS {name}"
+        for name, value in REPEAT_TYPES
+    )
+    return f"""
+SELECT s.rider_id,
+       CAST(count(DISTINCT s.bap_sr_id) AS BIGINT) AS total_searches,
+       CAST(count(DISTINCT p.bpp_sr_id) AS BIGINT) AS provider_copies,
+       CAST(count(DISTINCT t.bpp_st_id) AS BIGINT) AS dispatch_attempts,
+       {by_type},
+       CAST(count(DISTINCT CASE WHEN p.bpp_sr_id IS NULL THEN s.bap_sr_id END) AS BIGINT) AS searches_without_copy
+FROM (SELECT DISTINCT rider_id, bap_sr_id FROM searches
+      WHERE rider_id IS NOT NULL AND bap_sr_id IS NOT NULL AND {q.within('created_at', BATCH)}) s
+LEFT JOIN provider_searches p ON p.bap_sr_id = s.bap_sr_id
+LEFT JOIN search_tries t ON t.bpp_sr_id = p.bpp_sr_id AND t.bpp_st_id IS NOT NULL
+GROUP BY s.rider_id"""
+
+
+SEARCH_DISPATCH_STATS_SQL = _dispatch_sql()
