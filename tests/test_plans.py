@@ -24,3 +24,22 @@ def test_window_filters_are_pushed_to_the_scans(spark, sf001):
 def test_merge_plan_has_no_python(spark, sf001):
     plan = _plan(profile_merge(spark, sf001))
     assert "EvalPython" not in plan and "CartesianProduct" not in plan
+
+
+def test_distinct_counts_shuffle_on_the_pair_before_the_rider(spark, sf001):
+    import re
+
+    plan = _plan(build_profile(Sources(spark, sf001), BATCH, BATCH_END))
+    # Searches and bookings are spread by (rider, item) or by item, never gathered per rider first.
+    assert re.search(r"hashpartitioning\(rider_id#\d+, bap_sr_id#\d+", plan)
+    assert re.search(r"hashpartitioning\(booking_id#\d+", plan)
+    # No window operator: nothing gathers a whole rider's rows into one task.
+    assert "Window " not in plan and "WindowGroupLimit" not in plan
+
+
+def test_latest_version_is_an_aggregate_not_a_window(spark, sf001):
+    from ridepulse.plans.profile_queries import stored_profile_latest
+
+    plan = _plan(stored_profile_latest(spark, sf001))
+    assert "Window" not in plan
+    assert "partial_max" in plan
