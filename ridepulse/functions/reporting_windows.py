@@ -44,8 +44,8 @@ def yesterday(as_of: datetime | str, offset_minutes: int = IST_MINUTES) -> Span:
 
     ``u`` is the UTC midnight of ``as_of``'s UTC date shifted back by the
     offset; the window is ``[u - 1 day, u)``.  From local midnight until UTC
-    midnight this lags :func:`previous_local_day` by one day, as the original
-    schedule did.
+    midnight this lags :func:`previous_local_day` by one day, by design of
+    this schedule.
     """
     u = _utc_midnight(utc(as_of)) - _offset(offset_minutes)
     return Span.half_open(u - DAY, u)

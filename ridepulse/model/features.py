@@ -5,9 +5,9 @@ Features, in model order: ``total_searches``, ``cancelled_by_driver``,
 ``rides_in_first_30_days``, ``first_search_n_reg_gap``, ``average_fare``,
 ``booking_ride_rate``, ``avg_bookings_per_day``.
 
-Ratios follow the original job's pandas arithmetic: a ratio with a missing
-input or ``0/0`` becomes 0.0 and the rider stays; a nonzero numerator over
-zero (an infinity there) drops the rider.  One consequence, kept on purpose:
+Ratios are defined so that a ratio with a missing input or ``0/0`` becomes
+0.0 and the rider stays, while a nonzero numerator over zero (an infinite
+ratio) drops the rider.  One consequence, kept on purpose:
 every rider whose bookings span less than one whole day is dropped.
 """
 

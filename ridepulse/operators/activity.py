@@ -87,7 +87,7 @@ def ride_rows(as_written: bool = False) -> Column:
     """Booking rows that count as rides: status exactly ``COMPLETED``.
 
     ``as_written=True`` selects the rows whose status is anything else (null
-    included), the inverted test the original job wrote; it changes the ride
+    included), the inverted test kept to compare with profiles built that way; it changes the ride
     span, the completed-booking count and the first-30-days count.
     """
     return ~_completed() if as_written else _completed()
@@ -191,8 +191,7 @@ def ride_span(bookings: DataFrame, span: Span, completed: bool = True) -> DataFr
 
     The times are the booking's, not the ride's.  With ``completed=False`` the
     rows used are those whose status is anything but exactly ``COMPLETED``
-    (null included), tested row by row: the selection as the original job
-    wrote it.
+    (null included), tested row by row: the inverted selection.
     """
     rows = windowed_bookings(bookings, span).where(ride_rows(as_written=not completed))
     per_booking = rows.groupBy("rider_id", "booking_id").agg(

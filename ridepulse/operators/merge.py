@@ -35,7 +35,8 @@ def first_30_day_rule(stored: Column, new: Column, days_since_reg: Column, has_s
     The new value when there is no stored row; the stored value when there is no
     new row; otherwise the larger of the two while the rider is at most 30 days
     old, and the stored value after that or when the age is unknown.  The rule
-    takes a maximum, not a sum, as the original job did.
+    takes a maximum, not a sum, so a rider whose first 30 days span two
+    batches can be undercounted; stored profiles were built with this rule.
     """
     return (
         F.when(~has_stored, new)

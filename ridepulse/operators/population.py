@@ -20,8 +20,8 @@ def _ids(*frames: DataFrame) -> DataFrame:
 def rider_spine(riders: DataFrame, searches: DataFrame, span: Span) -> DataFrame:
     """Riders registered in the window or searching in it, one row each.
 
-    This is the narrow population of the original job; riders who only booked
-    or rode in the window are not in it (see :func:`refresh_population`).
+    This is the narrow population: riders who only booked or rode in the
+    window are not in it (see :func:`refresh_population`).
     """
     registered = riders.where(span.contains("registered_on"))
     return _ids(registered, windowed_searches(searches, span))

@@ -25,7 +25,7 @@ def profile_parts(src: Sources, span: Span, as_written_rides: bool = False) -> l
     """The rider-level parts of a batch profile, each with an ``in_batch`` flag.
 
     ``as_written_rides`` switches the booking rows that count as rides to the
-    original job's inverted status test (see :func:`activity.ride_rows`).
+    inverted status test (see :func:`activity.ride_rows`).
     """
     registered = activity.registrations(src.riders)
     regs = registered.select(

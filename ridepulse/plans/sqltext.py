@@ -1,4 +1,4 @@
-"""Building blocks for the reference SQL that states what a query returns.
+"""Building blocks for the SQL texts that state what a query returns.
 
 Each query module keeps, beside its code, a SQL text that computes the same
 result in a different way (plain joins and ``GROUP BY`` over the raw tables),
