@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridepulse import schemas
 from ridepulse.functions.time import Span, utc
@@ -167,3 +168,94 @@ def write_batch_table(spark: SparkSession, df: DataFrame, folder: str, span: Spa
         },
     )
     return spark.read.schema(df.schema).parquet(f"{folder}/rows")
+
+
+class BucketedVersions:
+    """Versions of a keyed table stored as hash buckets, rewritten bucket by bucket.
+
+    Rows go to bucket ``pmod(xxhash64(key), buckets)``.  A commit record maps
+    each non-empty bucket to the folder holding its rows; an upsert rewrites
+    only the buckets its keys fall in and carries the other folders over
+    unchanged, so the cost of a small upsert does not grow with the table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema, key: str, buckets: int = 64) -> None:
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.key = key
+        self.buckets = buckets
+
+    @property
+    def log_dir(self) -> str:
+        return f"{self.root}/_log"
+
+    def latest(self) -> dict | None:
+        names = [n for n in fs.list_names(self.spark, self.log_dir) if n.endswith(".json")]
+        if not names:
+            return None
+        return fs.read_json(self.spark, f"{self.log_dir}/{max(names)}")
+
+    def bucket_of(self, column: str | None = None):
+        return F.pmod(F.xxhash64(F.col(column or self.key)), F.lit(self.buckets)).cast("int")
+
+    def read(self, record: dict | None = None) -> DataFrame:
+        record = record or self.latest()
+        if record is None:
+            raise FileNotFoundError(f"nothing committed in {self.root}")
+        paths = [f"{self.root}/{p}" for p in record["buckets"].values()]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _write(self, rows: DataFrame, previous: dict | None, touched: list[int] | None, kind: str) -> dict:
+        version = 1 + (previous["version"] if previous else 0)
+        folder = f"data/{version:06d}-{uuid.uuid4().hex}"
+        rows = validate_schema(rows, self.schema, "bucketed table").withColumn("_bucket", self.bucket_of())
+        rows.write.mode("errorifexists").partitionBy("_bucket").parquet(f"{self.root}/{folder}")
+        written = {
+            int(n.split("=", 1)[1]): f"{folder}/{n}"
+            for n in fs.list_names(self.spark, f"{self.root}/{folder}")
+            if n.startswith("_bucket=")
+        }
+        carried = dict(previous["buckets"]) if previous else {}
+        if touched is None:
+            carried = {}
+        else:
+            for b in touched:
+                carried.pop(str(b), None)
+        buckets = {str(b): p for b, p in carried.items()}
+        buckets.update({str(b): p for b, p in written.items()})
+        record = {
+            "version": version,
+            "buckets": buckets,
+            "kind": kind,
+            "written_at": datetime.now(timezone.utc).isoformat(),
+        }
+        fs.create_exclusive(self.spark, f"{self.log_dir}/{version:06d}.json", record)
+        return record
+
+    def write_all(self, rows: DataFrame, kind: str = "write") -> dict:
+        """Commit ``rows`` as the whole next version."""
+        return self._write(rows, self.latest(), None, kind)
+
+    def upsert(self, fresh: DataFrame, keys: DataFrame, kind: str = "upsert") -> dict:
+        """Replace the rows of ``keys`` with ``fresh`` (rows of those keys), rewriting only their buckets.
+
+        The set of touched bucket numbers (at most ``buckets`` values) is the
+        only thing brought to the driver.
+        """
+        previous = self.latest()
+        if previous is None:
+            raise FileNotFoundError(f"nothing committed in {self.root}")
+        touched = sorted(r[0] for r in keys.select(self.bucket_of().alias("b")).distinct().collect())
+        if not touched:
+            return previous
+        old_paths = [f"{self.root}/{previous['buckets'][str(b)]}" for b in touched if str(b) in previous["buckets"]]
+        if old_paths:
+            old = self.spark.read.schema(self.schema).parquet(*old_paths)
+        else:
+            old = self.spark.createDataFrame([], self.schema)
+        kept = old.join(keys.select(self.key), self.key, "left_anti")
+        rows = kept.unionByName(fresh.select(*self.schema.fieldNames()))
+        return self._write(rows, previous, touched, kind)

@@ -12,8 +12,9 @@ streaming query with one checkpoint drives every micro-batch through
    the riders (through any landed booking) of the new rides and cancellations;
 3. **recompute** those riders' batch profile from all their landed facts with
    the batch operators, and merge it with their base stored row;
-4. **upsert**: the next profile version is the previous one without the
-   affected riders plus their recomputed rows, committed as a new version.
+4. **upsert**: the profile is kept as hash buckets of ``rider_id``; the next
+   version rewrites only the buckets of the affected riders (their old rows
+   out, recomputed rows in) and carries every other bucket over.
 
 Recomputing from landed facts keeps distinct counts exact across micro-batches,
 lets a ride that arrived before its booking reach the rider once the booking
@@ -38,7 +39,7 @@ from ridepulse.functions.time import Span, ts_lit, utc
 from ridepulse.operators.merge import latest_profile, merge_profiles
 from ridepulse.operators.profile import build_profile
 from ridepulse.sources import fs
-from ridepulse.sources.snapshots import VersionedTable
+from ridepulse.sources.snapshots import BucketedVersions
 from ridepulse.sources.tables import Sources
 
 STREAMED = ("searches", "bookings", "cancellations", "rides")
@@ -111,10 +112,11 @@ class ProfileUpserter:
     span: Span
     as_of: datetime
     folder: str
+    buckets: int = 64
 
     def __post_init__(self) -> None:
         self.as_of = utc(self.as_of)
-        self.profile = VersionedTable(self.spark, f"{self.folder}/profile", schemas.STORED_PROFILE)
+        self.profile = BucketedVersions(self.spark, f"{self.folder}/profile", schemas.STORED_PROFILE, "rider_id", self.buckets)
 
     def _landing(self, name: str) -> str:
         return f"{self.folder}/landing/{name}"
@@ -146,7 +148,7 @@ class ProfileUpserter:
             return
         batch = build_profile(self._sources(None), self.span, self.as_of)
         merged = merge_profiles(latest_profile(self.base), batch).withColumn("updated_at", ts_lit(refresh_time))
-        self.profile.write(merged, self.span.start, self.span.end, "stream-start")
+        self.profile.write_all(merged, "stream-start")
 
     def affected_riders(self, events: DataFrame) -> DataFrame:
         searches = _untagged(events, "searches").select("rider_id")
@@ -173,11 +175,7 @@ class ProfileUpserter:
             base_rows = latest_profile(self.base).join(affected, "rider_id", "left_semi")
             # Riders registered in the window keep their row even without facts.
             fresh = merge_profiles(base_rows, batch).join(affected, "rider_id", "left_semi")
-            previous = self.profile.latest()
-            current = self.profile.read(previous)
-            kept = current.join(affected, "rider_id", "left_anti")
-            upserted = kept.unionByName(fresh.withColumn("updated_at", ts_lit(refresh_time)))
-            self.profile.write(upserted, self.span.start, self.span.end, f"stream-batch-{batch_id}", previous.version)
+            self.profile.upsert(fresh.withColumn("updated_at", ts_lit(refresh_time)), affected, f"stream-batch-{batch_id}")
             affected.unpersist()
         finally:
             events.unpersist()

@@ -37,7 +37,7 @@ def test_many_micro_batches_match_the_batch_merge(spark, sf001):
     upserter = ProfileUpserter(spark, src.stored_profile, src.riders, pq.BATCH, pq.BATCH_END, os.path.join(scratch, "state"))
     stamp = datetime(2025, 4, 1, 1, 0, tzinfo=timezone.utc)
     result = run_stream(upserter, {k: os.path.join(v, "*") for k, v in paths.items()}, os.path.join(scratch, "ck"), stamp)
-    assert upserter.profile.latest().version > 2
+    assert upserter.profile.latest()["version"] > 2
     assert_same(result.drop("updated_at"), sf001, pq.PROFILE_MERGE_SQL)
 
     # A restart with the same checkpoint finds nothing new and keeps the result.
