@@ -42,6 +42,25 @@ def registrations(riders: DataFrame) -> DataFrame:
     )
 
 
+REGISTRATION_SALTS = 16
+
+
+def with_registration(rows: DataFrame, registered: DataFrame, salts: int = REGISTRATION_SALTS) -> DataFrame:
+    """Attach ``registered_on`` to booking-level rows without gathering a rider in one task.
+
+    The rows are spread over ``(rider_id, salt)`` with the salt taken from the
+    booking id, and each rider's registration is repeated once per salt, so a
+    rider holding a large share of the rows is split into ``salts`` groups.
+    Only riders present in ``rows`` are repeated: they are found by an
+    aggregate that combines map-side, then matched one row per rider.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(F.col("booking_id")), F.lit(salts)).cast("int"))
+    present = rows.groupBy("rider_id").agg(F.count(F.lit(1)).alias("_n")).select("rider_id")
+    regs = registered.join(present, "rider_id", "left_semi")
+    spread = regs.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(spread, ["rider_id", "_salt"], "left").drop("_salt")
+
+
 def windowed_searches(searches: DataFrame, span: Span) -> DataFrame:
     return searches.where(F.col("rider_id").isNotNull() & F.col("bap_sr_id").isNotNull() & span.contains("created_at"))
 
@@ -124,7 +143,7 @@ def booking_facts(
         )
     )
     with_flags = per_booking.join(cancellation_flags(cancellations), "booking_id", "left")
-    with_reg = with_flags.join(registered, "rider_id", "left")
+    with_reg = with_registration(with_flags, registered)
     # The earliest completed row has the smallest gap, so it decides the rule.
     gap = F.coalesce(whole_days("registered_on", "first_done_t"), F.lit(0))
     return with_reg.select(
@@ -208,7 +227,7 @@ def first_30_day_rides(bookings: DataFrame, riders: DataFrame, span: Span) -> Da
     """Completed bookings within 30 whole days of registration, per rider with a completed booking."""
     rows = windowed_bookings(bookings, span).where(_completed())
     per_booking = rows.groupBy("rider_id", "booking_id").agg(F.min("booking_created_at").alias("first_done_t"))
-    joined = per_booking.join(registrations(riders), "rider_id", "left")
+    joined = with_registration(per_booking, registrations(riders))
     gap = F.coalesce(whole_days("registered_on", "first_done_t"), F.lit(0))
     return joined.groupBy("rider_id").agg(F.count_if(gap <= 30).alias("rides_in_first_30_days"))
 
