@@ -45,17 +45,22 @@ def registrations(riders: DataFrame) -> DataFrame:
 REGISTRATION_SALTS = 16
 
 
-def with_registration(rows: DataFrame, registered: DataFrame, salts: int = REGISTRATION_SALTS) -> DataFrame:
+def with_registration(
+    rows: DataFrame, registered: DataFrame, riders: DataFrame | None = None, salts: int = REGISTRATION_SALTS
+) -> DataFrame:
     """Attach ``registered_on`` to booking-level rows without gathering a rider in one task.
 
     The rows are spread over ``(rider_id, salt)`` with the salt taken from the
     booking id, and each rider's registration is repeated once per salt, so a
     rider holding a large share of the rows is split into ``salts`` groups.
-    Only riders present in ``rows`` are repeated: they are found by an
-    aggregate that combines map-side, then matched one row per rider.
+    Only the registrations of ``riders`` (by default the riders of ``rows``)
+    are repeated; pass a cheaper frame holding the same riders when there is
+    one.  The riders are reduced by an aggregate that combines map-side, then
+    matched one row per rider.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(F.col("booking_id")), F.lit(salts)).cast("int"))
-    present = rows.groupBy("rider_id").agg(F.count(F.lit(1)).alias("_n")).select("rider_id")
+    source = rows if riders is None else riders
+    present = source.groupBy("rider_id").agg(F.count(F.lit(1)).alias("_n")).select("rider_id")
     regs = registered.join(present, "rider_id", "left_semi")
     spread = regs.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(spread, ["rider_id", "_salt"], "left").drop("_salt")
@@ -129,10 +134,11 @@ def booking_facts(
     """
     t = F.col("booking_created_at")
     done = ride_rows(as_written_rides)
+    windowed = windowed_bookings(bookings, span)
     # Partitioning by booking first serves both the per-booking reduction and the
     # join with the cancellation classes, which saves one shuffle of the bookings.
     per_booking = (
-        windowed_bookings(bookings, span)
+        windowed
         .repartition("booking_id")
         .groupBy("rider_id", "booking_id")
         .agg(
@@ -143,7 +149,7 @@ def booking_facts(
         )
     )
     with_flags = per_booking.join(cancellation_flags(cancellations), "booking_id", "left")
-    with_reg = with_registration(with_flags, registered)
+    with_reg = with_registration(with_flags, registered, windowed.select("rider_id"))
     # The earliest completed row has the smallest gap, so it decides the rule.
     gap = F.coalesce(whole_days("registered_on", "first_done_t"), F.lit(0))
     return with_reg.select(
