@@ -28,17 +28,18 @@ class ModelRegistry:
         names = [n for n in fs.list_names(self.spark, self.log_dir) if n.endswith(".json")]
         return [fs.read_json(self.spark, f"{self.log_dir}/{n}") for n in names]
 
+    def _newest(self) -> dict | None:
+        names = [n for n in fs.list_names(self.spark, self.log_dir) if n.endswith(".json")]
+        return fs.read_json(self.spark, f"{self.log_dir}/{max(names)}") if names else None
+
     def latest_path(self) -> str | None:
-        versions = self.versions()
-        if not versions:
-            return None
-        best = max(versions, key=lambda v: v["version"])
-        return f"{self.root}/{best['path']}"
+        best = self._newest()
+        return None if best is None else f"{self.root}/{best['path']}"
 
     def save(self, model: PipelineModel, info: dict | None = None) -> str:
         """Save ``model`` to a new folder and commit it as the newest version."""
-        versions = self.versions()
-        version = 1 + max((v["version"] for v in versions), default=0)
+        newest = self._newest()
+        version = 1 + (newest["version"] if newest else 0)
         rel = f"models/{version:06d}-{uuid.uuid4().hex}"
         model.save(f"{self.root}/{rel}")
         record = {

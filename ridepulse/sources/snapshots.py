@@ -78,8 +78,11 @@ class VersionedTable:
         return [Commit.from_json(fs.read_json(self.spark, f"{self.log_dir}/{n}")) for n in names]
 
     def latest(self) -> Commit | None:
-        commits = self.commits()
-        return max(commits, key=lambda c: c.version) if commits else None
+        """The newest commit; record names are zero-padded versions, so only one is read."""
+        names = [n for n in fs.list_names(self.spark, self.log_dir) if n.endswith(".json")]
+        if not names:
+            return None
+        return Commit.from_json(fs.read_json(self.spark, f"{self.log_dir}/{max(names)}"))
 
     def read(self, commit: Commit | None = None) -> DataFrame:
         """The rows of a version (the latest by default)."""
