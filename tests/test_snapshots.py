@@ -32,3 +32,26 @@ def test_store_refuses_batches_before_its_end(spark):
     with pytest.raises(BatchOverlap):
         store.check_batch(Span.after("2025-01-31 00:00:00", "2025-02-02 00:00:00"))
     assert store.check_batch(Span.half_open("2025-02-01 00:00:00", "2025-02-02 00:00:00")).version == 1
+
+
+def test_refresh_after_a_stop_gives_the_same_snapshot(spark, sf001):
+    from datetime import datetime, timezone
+
+    from ridepulse.plans.profile_queries import BATCH, BATCH_END, SNAPSHOT_END
+    from ridepulse.plans.refresh import refresh_profile, seed_store
+    from ridepulse.sources.tables import Sources
+
+    src = Sources(spark, sf001)
+    stamp = datetime(2025, 4, 1, 2, 0, tzinfo=timezone.utc)
+    base = tempfile.mkdtemp(prefix="ridepulse-restart-")
+    clean = seed_store(spark, os.path.join(base, "clean"), src.stored_profile, SNAPSHOT_END)
+    refresh_profile(clean, src, BATCH, os.path.join(base, "w1"), BATCH_END, stamp)
+
+    stopped = seed_store(spark, os.path.join(base, "stopped"), src.stored_profile, SNAPSHOT_END)
+    # A run that stopped after writing part of its data and before its commit.
+    src.stored_profile.limit(5).write.parquet(os.path.join(stopped.root, "data", "000002-stopped"))
+    refresh_profile(stopped, src, BATCH, os.path.join(base, "w2"), BATCH_END, stamp)
+
+    a, b = clean.read(), stopped.read()
+    assert stopped.latest().version == 2
+    assert a.count() == b.count() and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
