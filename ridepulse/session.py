@@ -19,6 +19,8 @@ RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Target shuffle partition size: adaptive execution merges small partitions up to it.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
 }
 
 
