@@ -438,3 +438,28 @@ GROUP BY s.rider_id"""
 
 
 SEARCH_DISPATCH_STATS_SQL = _dispatch_sql()
+
+
+def city_activity_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current stored profiles rolled up by the operating city and merchant of each rider."""
+    from ridepulse.operators.rollup import city_activity
+
+    src = _src(spark, tables_dir)
+    return city_activity(merge.latest_profile(src.stored_profile), scans.current_riders(src.riders))
+
+
+CITY_ACTIVITY_ROLLUP_SQL = f"""
+WITH st AS ({q.latest('stored_profile', 'rider_id', 'updated_at')}),
+cur AS ({q.latest('riders', 'rider_id', 'updated_at')})
+SELECT cur.mocid, cur.mid,
+       CAST(count(*) AS BIGINT) AS riders,
+       CAST(count(*) FILTER (WHERE st.total_bookings > 0) AS BIGINT) AS booking_riders,
+       CAST(sum(st.total_searches) AS BIGINT) AS total_searches,
+       CAST(sum(st.total_bookings) AS BIGINT) AS total_bookings,
+       CAST(sum(st.total_rides_overall) AS BIGINT) AS total_rides,
+       CAST(sum(st.total_dist_travelled_overall) AS BIGINT) AS total_distance,
+       CAST(sum(st.total_fare_paid) AS DECIMAL(18,2)) AS total_fare,
+       CAST(count(*) FILTER (WHERE st.churn_status IS NOT NULL) AS BIGINT) AS scored_riders,
+       CAST(count(*) FILTER (WHERE st.churn_status = 1) AS BIGINT) AS churn_flagged
+FROM st LEFT JOIN cur ON st.rider_id = cur.rider_id
+GROUP BY cur.mocid, cur.mid"""

@@ -31,6 +31,7 @@ CASES = [
     ("stored_profile_lookup", pq.STORED_PROFILE_LOOKUP_SQL),
     ("month_to_date_profile", pq.MONTH_TO_DATE_PROFILE_SQL),
     ("search_dispatch_stats", pq.SEARCH_DISPATCH_STATS_SQL),
+    ("city_activity_rollup", pq.CITY_ACTIVITY_ROLLUP_SQL),
     ("backfill_profile_rebuild", pq.BACKFILL_PROFILE_REBUILD_SQL),
     ("profile_csv_export", pq.PROFILE_CSV_EXPORT_SQL),
 ]
