@@ -52,11 +52,11 @@ class StackedChurnClassifier(Estimator, HasLabelCol, HasSeed):
         numTrees: int = 60,
         maxDepth: int = 2,
         gbtMaxIter: int = 10,
-        stackFolds: int = 3,
+        stackFolds: int = 2,
         regParam: float = 0.0,
     ) -> None:
         super().__init__()
-        self._setDefault(labelCol="label", seed=7, numTrees=60, maxDepth=2, gbtMaxIter=10, stackFolds=3, regParam=0.0)
+        self._setDefault(labelCol="label", seed=7, numTrees=60, maxDepth=2, gbtMaxIter=10, stackFolds=2, regParam=0.0)
         self._set(
             labelCol=labelCol,
             seed=seed,
