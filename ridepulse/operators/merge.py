@@ -111,3 +111,28 @@ def first_30_day_merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
 def stored_rows_of(stored_latest: DataFrame, riders: DataFrame) -> DataFrame:
     """Stored rows of the given riders, by a left-semi join; no ids reach the driver."""
     return stored_latest.join(riders.select("rider_id"), "rider_id", "left_semi")
+
+
+CHANGE_MEASURES = (
+    ("total_bookings", "bookings"),
+    ("total_rides_overall", "rides"),
+    ("total_fare_paid", "fare"),
+    ("last_booking_date", "last_booking"),
+)
+
+
+def profile_changes(stored_latest: DataFrame, merged: DataFrame) -> DataFrame:
+    """Riders whose merged row differs from their stored row (or who are new), with before and after.
+
+    Rows are compared null-safely on every profile column but the scores.
+    Both sides hold one row per rider, so this is one equi-join.
+    """
+    compared = [c for c in schemas.MERGED_PROFILE.fieldNames() if c not in ("rider_id", "churn_status", "probability")]
+    s = stored_latest.select("rider_id", *compared, F.lit(True).alias("_present")).alias("s")
+    m = merged.select("rider_id", *compared).alias("m")
+    joined = m.join(s, F.col("m.rider_id") == F.col("s.rider_id"), "left")
+    same = " AND ".join(f"(s.{c} <=> m.{c})" for c in compared)
+    cols = [F.col("m.rider_id").alias("rider_id"), F.expr("s._present IS NULL").alias("is_new")]
+    for c, short in CHANGE_MEASURES:
+        cols += [F.col(f"s.{c}").alias(f"{short}_before"), F.col(f"m.{c}").alias(f"{short}_after")]
+    return joined.where(F.expr(f"s._present IS NULL OR NOT ({same})")).select(*cols)

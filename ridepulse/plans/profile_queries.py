@@ -463,3 +463,29 @@ SELECT cur.mocid, cur.mid,
        CAST(count(*) FILTER (WHERE st.churn_status = 1) AS BIGINT) AS churn_flagged
 FROM st LEFT JOIN cur ON st.rider_id = cur.rider_id
 GROUP BY cur.mocid, cur.mid"""
+
+
+def profile_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Riders whose stored profile the batch changes, with key measures before and after."""
+    src = _src(spark, tables_dir)
+    stored = merge.latest_profile(src.stored_profile)
+    merged = merge.merge_profiles(stored, profile.build_profile(src, BATCH, BATCH_END))
+    return merge.profile_changes(stored, merged)
+
+
+def _change_log_sql() -> str:
+    compared = [c for c in schemas.MERGED_PROFILE.fieldNames() if c not in ("rider_id", "churn_status", "probability")]
+    same = " AND ".join(f"st.{c} IS NOT DISTINCT FROM m.{c}" for c in compared)
+    cols = ", ".join(
+        f"st.{c} AS {short}_before, m.{c} AS {short}_after" for c, short in merge.CHANGE_MEASURES
+    )
+    return (
+        f"WITH m AS ({q.merged_sql(BATCH, BATCH_END)}),\n"
+        f"st AS ({q.latest('stored_profile', 'rider_id', 'updated_at')})\n"
+        f"SELECT m.rider_id, st.rider_id IS NULL AS is_new, {cols}\n"
+        "FROM m LEFT JOIN st ON m.rider_id = st.rider_id\n"
+        f"WHERE st.rider_id IS NULL OR NOT ({same})"
+    )
+
+
+PROFILE_CHANGE_LOG_SQL = _change_log_sql()

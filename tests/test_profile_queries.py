@@ -32,6 +32,7 @@ CASES = [
     ("month_to_date_profile", pq.MONTH_TO_DATE_PROFILE_SQL),
     ("search_dispatch_stats", pq.SEARCH_DISPATCH_STATS_SQL),
     ("city_activity_rollup", pq.CITY_ACTIVITY_ROLLUP_SQL),
+    ("profile_change_log", pq.PROFILE_CHANGE_LOG_SQL),
     ("backfill_profile_rebuild", pq.BACKFILL_PROFILE_REBUILD_SQL),
     ("profile_csv_export", pq.PROFILE_CSV_EXPORT_SQL),
 ]
