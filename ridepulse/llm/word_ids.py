@@ -1,0 +1,42 @@
+"""Token ids of texts by way of their words.
+
+A tokenizer that never merges across white space gives a text the ids of its
+words in order.  Each task tokenizes a distinct word once and keeps its ids as
+bytes, so most of a text is put together by look-ups.
+"""
+
+from __future__ import annotations
+
+from ridepulse.llm.vocabulary import split_words
+
+#: Words whose ids a task keeps before it starts anew.
+REMEMBERED = 1 << 18
+
+
+class WordIds:
+    """Token ids as little-endian unsigned 32-bit numbers."""
+
+    def __init__(self, tokenizer_json: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.known: dict[bytes, bytes] = {}
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text; none for a null or empty one."""
+        found = []
+        for text in texts:
+            words = split_words(text)
+            new = list({word for word in words if word not in self.known})
+            if new:
+                if len(self.known) > REMEMBERED:
+                    self.known.clear()
+                    new = list(set(words))
+                self._learn(new)
+            found.append(b"".join(map(self.known.__getitem__, words)))
+        return found
+
+    def _learn(self, words: list[bytes]) -> None:
+        encoded = self.tokenizer.encode_batch([word.decode("utf-8") for word in words], add_special_tokens=False)
+        for word, one in zip(words, encoded, strict=True):
+            self.known[word] = b"".join(number.to_bytes(4, "little") for number in one.ids)
