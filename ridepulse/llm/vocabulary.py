@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructField, StructType
 
 #: Most words whose values are broadcast.
 FREQUENT = 1 << 17
@@ -79,7 +80,8 @@ def sums_over_words(
     kept = docs.select(*keep)
     sums = ", ".join(f"{name} double" for name in columns)
     schema = StructType(
-        StructType.fromDDL("row long, word binary, times long, n_words long, " + sums).fields + kept.schema.fields
+        StructType.fromDDL("row long, word binary, times long, n_words long, " + sums).fields
+        + [StructField(field.name, field.dataType) for field in kept.schema]
     )
     width = len(columns)
 
@@ -126,8 +128,6 @@ def sums_over_words(
                     names=schema.names,
                 )
 
-    from pyspark.sql.pandas.types import to_arrow_schema
-
     batch_fields = list(to_arrow_schema(schema))[3:]
     found = docs.select(*keep, F.col(text).alias("_text")).mapInArrow(look_up, schema)
     rest = values.select(F.col("word"), *(F.col(name).alias(f"_{name}") for name in columns))
