@@ -45,6 +45,11 @@ class CountFilter:
         return found
 
 
+    def may_have(self, keys: np.ndarray) -> np.ndarray:
+        """Whether each key can be among those put in; always so for a filter without slices."""
+        return self.levels(keys, 1) > 0 if self.slices else np.ones(len(keys), dtype=bool)
+
+
 def _slice_of(keys: np.ndarray, slices: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(np.int64)
 
@@ -103,3 +108,14 @@ def build(keys: DataFrame, pairs: int) -> CountFilter:
     for row in filled:
         bits[row["slice"]] = np.frombuffer(row["bits"], dtype=np.uint8)
     return CountFilter(bits.reshape(-1), slices)
+
+
+def key_filter(keys: DataFrame, most_bytes: int) -> CountFilter:
+    """A filter of the rows ``key``, a stored table; one without slices where it would be larger.
+
+    Such a filter only saves work: without it, callers look at every key.
+    """
+    pairs = keys.count()
+    if pairs * BITS_PER_PAIR > most_bytes * 8:
+        return CountFilter(np.zeros(0, dtype=np.uint8), 0)
+    return build(keys.select("key", F.lit(1).alias("level")), max(pairs, 1))

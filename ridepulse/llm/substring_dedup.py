@@ -28,9 +28,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ridepulse.llm.count_filter import BITS_PER_PAIR, CountFilter, build
+from ridepulse.llm.count_filter import CountFilter, key_filter
 from ridepulse.llm.frames import stored, table
-from ridepulse.llm.texts import Block, Words, blocks, sequence_hashes, text_rows, window_starts, words
+from ridepulse.llm.texts import Block, Words, blocks, sequence_hashes, window_starts, words
 
 WINDOW, SEED = 35, 18
 #: Largest filter of repeated anchors.  It only saves work: where it is too small
@@ -102,19 +102,17 @@ def repeated_anchors(docs: DataFrame, window: int, seed: int) -> CountFilter:
         .groupBy("anchor")
         .agg(F.sum("n").alias("n"))
         .where("n > 1")
-        .select(F.col("anchor").alias("key"), F.lit(1).alias("level"))
+        .select(F.col("anchor").alias("key"))
     )
-    again = stored(again, "repeated-anchors")
-    pairs = again.count()
-    return build(again, pairs) if pairs * BITS_PER_PAIR <= FILTER_BYTES * 8 else CountFilter(np.zeros(0, np.uint8), 0)
+    return key_filter(stored(again, "repeated-anchors"), FILTER_BYTES)
 
 
 def _extended(found: Words, anchors: CountFilter, window: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Starts and hashes of the windows whose anchor is in the filter; of all without a filter."""
     starts, at, hashes = anchored_windows(found, window, seed)
-    if anchors.slices and len(starts):
+    if len(starts):
         own, place = np.unique(at, return_inverse=True)
-        starts = starts[anchors.levels(hashes[own], 1)[place] > 0]
+        starts = starts[anchors.may_have(hashes[own])[place]]
     return starts, sequence_hashes(found.hashes, starts, starts + window)
 
 
