@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridepulse.llm.frames import table
+from ridepulse.llm.frames import table, with_plain_names
 
 #: Parts into which the copies of one text are dealt.
 SALTS = 32
@@ -68,13 +68,13 @@ def duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", s
 def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row of each distinct text: the one with the largest key.
 
-    Rows need distinct keys; of rows that share a key one is taken.
+    Of rows that repeat both key and text, one stays.
     """
-    groups = duplicate_groups(docs, key, text)
-    kept = groups.where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return (
-        docs.join(kept, F.col(key).eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates([key])
-    )
+    rows, (own_key, own_text) = with_plain_names(docs, key, text)
+    kept = duplicate_groups(rows, own_key, own_text).where("kept")
+    rows = rows.withColumn("_digest", F.sha2(F.coalesce(F.col(own_text), F.lit("")), 256))
+    same = F.col(own_key).eqNullSafe(F.col("doc_id")) & (F.col("_digest") == F.col("text_sha256"))
+    return rows.join(kept, same, "left_semi").dropDuplicates([own_key, "_digest"]).drop("_digest").toDF(*docs.columns)
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,6 +29,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_plain_names(docs: DataFrame, *names: str) -> tuple[DataFrame, list[str]]:
+    """``docs`` with columns ``c0``, ``c1``, ..., which clash with no others, and the new form of ``names``."""
+    return docs.toDF(*(f"c{i}" for i in range(len(docs.columns)))), [f"c{docs.columns.index(name)}" for name in names]
+
+
 def map_texts(
     docs: DataFrame, text: str, keep: list[str], made: str, work: Callable[[Block], list[np.ndarray]]
 ) -> DataFrame:

@@ -25,10 +25,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ridepulse.llm.components import connected_components
 from ridepulse.llm.count_filter import key_filter
-from ridepulse.llm.frames import stored, table
+from ridepulse.llm.frames import stored, table, with_plain_names
 from ridepulse.llm.texts import blocks, mix, sequence_hashes, words
 
 SHINGLE = 5
@@ -67,8 +68,6 @@ def set_name(own: np.ndarray) -> int:
 
 def set_names(docs: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
     """The columns ``keep`` of every row, the name of its set and the set's size."""
-    from pyspark.sql.types import StructType
-
     schema = StructType(docs.select(*keep).schema.fields + StructType.fromDDL("node long, n_shingles long").fields)
 
     def name(batches):
@@ -338,9 +337,13 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
 
 
 def drop_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one row of each component, the one with the smallest key."""
-    kept = similar_documents(docs, key, text).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return docs.join(kept.select(F.col("doc_id").alias("_kept")), F.col(key).eqNullSafe(F.col("_kept")), "left_semi")
+    """``docs`` with one row of each component, the one with the smallest key.
+
+    Keys should be distinct: rows that share a key that stays all stay.
+    """
+    rows, (own_key, own_text) = with_plain_names(docs, key, text)
+    kept = similar_documents(rows, own_key, own_text).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return rows.join(kept, F.col(own_key).eqNullSafe(F.col("doc_id")), "left_semi").toDF(*docs.columns)
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:

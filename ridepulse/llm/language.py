@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridepulse.llm.frames import map_texts, table
+from ridepulse.llm.frames import map_texts, table, with_plain_names
 from ridepulse.llm.texts import Block, blocks, sums_by_text, window_starts
 
 BUCKETS = 1 << 15
@@ -143,6 +143,18 @@ def predict(docs: DataFrame, model: LanguageModel, keep: list[str], text: str =
     return map_texts(docs, text, keep, "lang_pred string, score double", score)
 
 
+def drop_undetermined(docs: DataFrame, text: str = "text", language: str = "lang") -> DataFrame:
+    """``docs`` less the rows whose language can't be told, as their text is null or has no letter.
+
+    The model is learnt from the rows with a language; without any, all rows stay.
+    """
+    rows, (own_text, own_language) = with_plain_names(docs, text, language)
+    model = fit(rows, own_text, own_language)
+    if not model.languages:
+        return docs
+    return predict(rows, model, rows.columns, own_text).where(F.col("lang_pred") != UNDETERMINED).select(*rows.columns).toDF(*docs.columns)
+
+
 def held_out(key: Column, parts: int, part: int) -> Column:
     """Whether a row's key falls into the part that isn't learnt from; a null key doesn't."""
     return F.coalesce(F.crc32(key.cast("string")) % parts == part, F.lit(False))

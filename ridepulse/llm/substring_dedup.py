@@ -26,10 +26,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ridepulse.llm.count_filter import CountFilter, key_filter
-from ridepulse.llm.frames import stored, table
+from ridepulse.llm.frames import stored, table, with_plain_names
 from ridepulse.llm.texts import Block, Words, blocks, sequence_hashes, window_starts, words
 
 WINDOW, SEED = 35, 18
@@ -153,8 +154,6 @@ def with_repeats(
     schema = StructType(docs.select(*keep).schema.fields + StructType.fromDDL(made).fields)
 
     def finish(batches):
-        from pyspark.sql.pandas.types import to_arrow_schema
-
         types = [field.type for field in to_arrow_schema(schema)]
         for batch in batches:
             rows = []
@@ -222,10 +221,10 @@ def repeated_passages(docs: DataFrame, keep: list[str], key: str = "doc_id", tex
 
 def drop_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with the repeated passages cut from its texts; a null text becomes empty."""
-    others = [name for name in docs.columns if name != text]
-    return with_repeats(docs, others, "_rest string", _without_repeats, key, text).select(
-        *(F.col("_rest").alias(text) if name == text else F.col(name) for name in docs.columns)
-    )
+    rows, (own_key, own_text) = with_plain_names(docs, key, text)
+    others = [name for name in rows.columns if name != own_text]
+    cut = with_repeats(rows, others, "rest string", _without_repeats, own_key, own_text)
+    return cut.select(*(F.col("rest") if name == own_text else F.col(name) for name in rows.columns)).toDF(*docs.columns)
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -80,7 +80,7 @@ def sums_over_words(
     kept = docs.select(*keep)
     sums = ", ".join(f"{name} double" for name in columns)
     schema = StructType(
-        StructType.fromDDL("row long, word binary, times long, n_words long, " + sums).fields
+        StructType.fromDDL("_row long, _word binary, _times long, n_words long, " + sums).fields
         + [StructField(field.name, field.dataType) for field in kept.schema]
     )
     width = len(columns)
@@ -130,17 +130,17 @@ def sums_over_words(
 
     batch_fields = list(to_arrow_schema(schema))[3:]
     found = docs.select(*keep, F.col(text).alias("_text")).mapInArrow(look_up, schema)
-    rest = values.select(F.col("word"), *(F.col(name).alias(f"_{name}") for name in columns))
+    rest = values.select(F.col("word").alias("_word"), *(F.col(name).alias(f"_{name}") for name in columns))
     return (
-        found.join(rest, "word", "left")
-        .groupBy("row")
+        found.join(rest, "_word", "left")
+        .groupBy("_row")
         .agg(
             *(F.max(name).alias(name) for name in keep),
             F.max("n_words").alias("n_words"),
             *(
-                F.sum(F.coalesce(F.col(name), F.col("times") * F.col(f"_{name}"), F.lit(0.0))).alias(name)
+                F.sum(F.coalesce(F.col(name), F.col("_times") * F.col(f"_{name}"), F.lit(0.0))).alias(name)
                 for name in columns
             ),
         )
-        .drop("row")
+        .drop("_row")
     )
