@@ -51,7 +51,8 @@ class CountFilter:
 
 
 def _slice_of(keys: np.ndarray, slices: int) -> np.ndarray:
-    return ((keys >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(np.int64)
+    # Mixed first, as callers may choose keys for their small values.
+    return ((mix(keys) >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(np.int64)
 
 
 def _places(keys: np.ndarray, level: int, probe: int, slices: int) -> np.ndarray:

@@ -38,7 +38,7 @@ WINDOW, SEED = 35, 18
 #: for all of them, more windows are compared.
 FILTER_BYTES = 1 << 26
 #: Hashes a task gathers before it hands on their counts.
-GATHERED = 1 << 21
+GATHERED = 1 << 19
 
 
 def anchored_windows(found: Words, window: int = WINDOW, seed: int = SEED) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text looked at together; a longer text makes a block of its own.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -37,20 +37,20 @@ _FOLDED_CODES = _BYTE_CODES.copy()
 _FOLDED_CODES[ord("A") : ord("Z") + 1] = _BYTE_CODES[ord("a") : ord("z") + 1]
 
 
-@lru_cache(maxsize=4)
-def _power_table(size: int) -> tuple[np.ndarray, np.ndarray]:
-    tables = []
-    for base in (_BASE, _BASE_INVERSE):
-        steps = np.full(size, base, dtype=np.uint64)
-        steps[0] = 1
-        tables.append(np.cumprod(steps))
-    return tables[0], tables[1]
+@lru_cache(maxsize=1)
+def _power_tables() -> list[np.ndarray]:
+    return [np.ones(1, dtype=np.uint64)] * 2
 
 
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64, ``size`` of each."""
-    up, down = _power_table(1 << max(16, int(size - 1).bit_length()))
-    return up[:size], down[:size]
+    tables = _power_tables()
+    if len(tables[0]) < size:
+        for k, base in enumerate((_BASE, _BASE_INVERSE)):
+            steps = np.full(1 << int(size - 1).bit_length(), base, dtype=np.uint64)
+            steps[0] = 1
+            tables[k] = np.cumprod(steps)
+    return tables[0][:size], tables[1][:size]
 
 
 def sequence_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
