@@ -14,9 +14,10 @@ partitions left gives out single shingles too, the finest partition of all, its
 rare ones first.  Shared signatures only name candidates: every link is settled
 by comparing whole sets.
 
-Candidates from signatures that few sets share are compared pair by pair.  Sets
-that share a signature with many others are gathered in clusters, and these are
-compared in blocks of bounded size that return links alone, not pairs.
+Candidates from signatures that few sets share are first held against each other
+by sketches of a fixed size.  What these leave, and the sets that share a signature
+with many others, is gathered in clusters, and each cluster is compared in blocks
+of bounded size that return links alone, not pairs.
 """
 
 from __future__ import annotations
@@ -37,11 +38,16 @@ SHINGLE = 5
 BAND, PARTITION = 4, 2.5
 #: Most shingles that are left out of partitions, and how often a task must see them.
 FREQUENT, OFTEN = 1 << 16, 8
-#: Most sets with a common signature that are compared pair by pair, and sets in a block beyond.
-FEW, BLOCK = 16, 1024
+#: Most sets with a common signature that are paired with each other.
+FEW = 16
+#: Sets in a block, and shingles in it.
+BLOCK, BLOCK_SHINGLES = 1024, 1 << 21
 #: Largest filter of the sets to be compared; it only saves work.
 FILTER_BYTES = 1 << 26
 
+#: Parts of a sketch.
+SKETCH = 256
+
 _FINEST = np.uint64(0xA24BAED4963EE407)
 
 
@@ -66,17 +72,27 @@ def set_name(own: np.ndarray) -> int:
     return int(mix(np.array([total + np.uint64(len(own))], dtype=np.uint64)).view(np.int64)[0])
 
 
+def sketch(own: np.ndarray) -> bytes:
+    """How many shingles fall into each of ``SKETCH`` parts, 255 at most."""
+    return np.minimum(np.bincount(own % SKETCH, minlength=SKETCH), 255).astype(np.uint8).tobytes()
+
+
 def set_names(docs: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
-    """The columns ``keep`` of every row, the name of its set and the set's size."""
-    schema = StructType(docs.select(*keep).schema.fields + StructType.fromDDL("node long, n_shingles long").fields)
+    """The columns ``keep`` of every row, the name of its set, the set's size and its sketch."""
+    schema = StructType(docs.select(*keep).schema.fields + StructType.fromDDL("node long, n_shingles long, sketch binary").fields)
 
     def name(batches):
         for batch in batches:
-            found = [(set_name(own), len(own)) for own in shingle_sets(batch.column(len(keep)))]
+            found = [(set_name(own), len(own), sketch(own)) for own in shingle_sets(batch.column(len(keep)))]
             if found:
-                names, sizes = zip(*found, strict=True)
+                names, sizes, sketches = zip(*found, strict=True)
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.columns[: len(keep)], pa.array(names, pa.int64()), pa.array(sizes, pa.int64())],
+                    [
+                        *batch.columns[: len(keep)],
+                        pa.array(names, pa.int64()),
+                        pa.array(sizes, pa.int64()),
+                        pa.array(sketches, pa.binary()),
+                    ],
                     names=schema.names,
                 )
 
@@ -217,6 +233,28 @@ def _pairs(rows: np.ndarray, starts: np.ndarray, leader: int | None):
         )
 
 
+def plausible_pairs(pairs: DataFrame, names: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` less those whose sketches differ too much for similar sets.
+
+    The parts' counts differ in total by no more than the sets do, so no link is lost.
+    """
+
+    def compare(batches):
+        for batch in batches:
+            sizes = np.asarray(batch.column(2)) + np.asarray(batch.column(3))
+            first, second = (
+                np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, SKETCH).astype(np.int16)
+                for k in (4, 5)
+            )
+            chosen = pa.array(np.abs(first - second).sum(axis=1) <= sizes // 7)
+            yield pa.RecordBatch.from_arrays([batch.column(0).filter(chosen), batch.column(1).filter(chosen)], names=["a", "b"])
+
+    nodes = names.select("node", "n_shingles", "sketch").dropDuplicates(["node"])
+    ends = [nodes.select(F.col("node").alias(end), F.col("n_shingles").alias(f"n_{end}"), F.col("sketch").alias(f"s_{end}")) for end in ("a", "b")]
+    joined = pairs.join(ends[0], "a").join(ends[1], "b").select("a", "b", "n_a", "n_b", "s_a", "s_b")
+    return joined.mapInArrow(compare, "a long, b long")
+
+
 def chosen_sets(docs: DataFrame, nodes: DataFrame, text: str = "text") -> DataFrame:
     """``node`` and its ``shingles`` as bytes, for all of ``nodes`` and perhaps some others."""
     wanted = stored(nodes.select(F.col("node").alias("key")).distinct(), "compared-sets")
@@ -236,29 +274,11 @@ def chosen_sets(docs: DataFrame, nodes: DataFrame, text: str = "text") -> DataFr
     return docs.select(text).mapInArrow(pick, "node long, shingles binary").dropDuplicates(["node"])
 
 
-def _similar(shared, sizes):
-    """Whether sets with so many shared shingles and sizes are similar enough."""
+def _similar(shared: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether sets with so many shared shingles, and so many in both together, are similar enough."""
     return 100 * shared >= 75 * (sizes - shared)
 
 
-def linked_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the pairs ``a``, ``b`` whose sets are similar enough."""
-
-    def compare(batches):
-        for batch in batches:
-            first, second = batch.column(2).to_pylist(), batch.column(3).to_pylist()
-            linked = []
-            for one, other in zip(first, second, strict=True):
-                own = np.concatenate([np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)])
-                ranked = np.sort(own, kind="stable")
-                linked.append(_similar(int((ranked[1:] == ranked[:-1]).sum()), len(own)))
-            chosen = pa.array(linked, pa.bool_())
-            yield pa.RecordBatch.from_arrays([batch.column(0).filter(chosen), batch.column(1).filter(chosen)], names=["a", "b"])
-
-    ends = [sets.select(F.col("node").alias(end), F.col("shingles").alias(f"_{end}")) for end in ("a", "b")]
-    return pairs.join(ends[0], "a").join(ends[1], "b").select("a", "b", "_a", "_b").mapInArrow(compare, "a long, b long")
-
-
 def links_in_block(nodes: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect whatever is connected among some sets: each node and the first of its component."""
     sizes = np.array([len(own) for own in sets])
@@ -283,19 +303,19 @@ def links_in_block(nodes: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarra
     return nodes[heads[moved]], nodes[moved]
 
 
-def linked_clusters(pairs: DataFrame, docs: DataFrame, text: str = "text") -> DataFrame:
+def linked_clusters(pairs: DataFrame, docs: DataFrame, names: DataFrame, text: str = "text") -> DataFrame:
     """Links within each connected group of the pairs ``a``, ``b``, compared in blocks."""
-    clusters = stored(connected_components(pairs), "clusters")
-    members = stored(clusters.join(chosen_sets(docs, clusters, text), "node"), "cluster-sets")
-    sizes = members.groupBy("component").agg(
-        F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK), F.ceil(F.sum(F.octet_length("shingles")) / (BLOCK << 14))).alias("blocks")
+    sizes = names.select("node", "n_shingles").dropDuplicates(["node"])
+    clusters = stored(connected_components(pairs).join(sizes, "node"), "clusters")
+    blocks_of = clusters.groupBy("component").agg(
+        F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")
     )
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
     placed = (
-        members.join(sizes, "component")
-        .withColumn("block", block)
+        clusters.join(blocks_of, "component")
+        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "shingles")
+        .select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node")
+        .join(chosen_sets(docs, clusters, text), "node")
     )
 
     def compare(group: pa.Table) -> pa.Table:
@@ -315,14 +335,13 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     are connected, as they have equal sets.
     """
     docs = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
+    # Copies of one set are dealt out by salt, so that no key gathers very many rows.
+    names = stored(set_names(docs, ["doc_id"]).withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(32))), "set-names")
     pairs = stored(candidates(docs), "candidate-pairs")
-    few, many = pairs.where("not many"), pairs.where("many")
-    ends = few.select(F.col("a").alias("node")).union(few.select("b"))
-    links = linked_pairs(few.select("a", "b"), chosen_sets(docs, ends)).union(linked_clusters(many.select("a", "b"), docs))
+    few, many = (pairs.where(F.col("many") == flag).select("a", "b") for flag in (False, True))
+    links = linked_clusters(plausible_pairs(few, names).union(many), docs, names)
     components = connected_components(links)
 
-    # Copies of one set are dealt out by salt, so that no key gathers very many rows.
-    names = stored(set_names(docs, ["doc_id"]).withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(32))), "set-names")
     nodes = (
         names.groupBy("node")
         .agg(F.min("doc_id").alias("first"), F.collect_set("salt").alias("salts"))
