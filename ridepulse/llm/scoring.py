@@ -31,7 +31,7 @@ FILTER_BYTES = 1 << 26
 #: Weight of a word's own share, in occurrences of its predecessor.
 PRIOR = 2000.0
 #: Sequences a task gathers before it hands on their counts.
-GATHERED = 1 << 22
+GATHERED = 1 << 18
 
 _END = np.uint64(0x2545F4914F6CDD1D)
 _PAIR = np.uint64(0x9FB21C651E98DF25)
@@ -147,8 +147,10 @@ def language_model_scores(docs: DataFrame, training: str, keep: list[str], text:
     ends = learnt.count()
     sizes = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("distinct")).first()
     tokens, distinct = sizes["n"] + ends, sizes["distinct"] + (ends > 0)
-    scored = score(docs, fit(learnt, tokens, distinct, text), [*keep, text], text)
-    summed = sums_over_words(scored, [*keep, "score"], counts, ["known", "weight"], text, fold_case=True)
+    # Rows alike in these columns have one text and so one score.
+    named = docs.select(*keep, text, F.xxhash64(*keep, text).alias("_name"))
+    scored = score(named, fit(learnt, tokens, distinct, text), ["_name"], text).dropDuplicates(["_name"])
+    summed = sums_over_words(named, [*keep, "_name"], counts, ["known", "weight"], text, fold_case=True).join(scored, "_name")
     n_tokens = F.col("n_words") + 1
     return summed.select(
         *keep,

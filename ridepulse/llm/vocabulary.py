@@ -21,7 +21,7 @@ from pyspark.sql.types import StructField, StructType
 #: Most words whose values are broadcast.
 FREQUENT = 1 << 17
 #: Distinct words a task gathers before it hands on their counts.
-GATHERED = 1 << 18
+GATHERED = 1 << 16
 
 
 def split_words(text: str | None, fold_case: bool = False) -> list[bytes]:
