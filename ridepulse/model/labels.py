@@ -27,7 +27,7 @@ def churn_labels(bookings: DataFrame, cutoff: datetime | str, horizon: timedelta
     of a booking change nothing.
     """
     cutoff = utc(cutoff)
-    done = F.coalesce(F.col("booking_status") == F.lit("COMPLETED"), F.lit(False))
+    done = (F.col("booking_status") == F.lit("COMPLETED")) & Span.after(None, cutoff + horizon).contains("booking_created_at")
     before = Span.after(None, cutoff).contains("booking_created_at")
     after = Span.after(cutoff, cutoff + horizon).contains("booking_created_at")
     flags = (

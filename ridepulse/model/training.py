@@ -61,8 +61,8 @@ def area_under_roc(predictions: DataFrame) -> float:
 def model_selection(
     rows: DataFrame,
     max_depths: tuple[int, ...] = (2, 3),
-    num_trees: tuple[int, ...] = (40,),
-    cv_folds: int = 2,
+    num_trees: tuple[int, ...] = (60,),
+    cv_folds: int = 4,
     parallelism: int = 4,
 ) -> DataFrame:
     """Cross-validated area under the ROC curve of each setting of the stack.
@@ -81,7 +81,7 @@ def model_selection(
 
     def run(task):
         (depth, trees), fold = task
-        est = StackedChurnClassifier(maxDepth=depth, numTrees=trees, gbtMaxIter=8, stackFolds=2)
+        est = StackedChurnClassifier(maxDepth=depth, numTrees=trees)
         model = est.fit(train.where(F.col("cv_fold") != fold))
         held = train.where(F.col("cv_fold") == fold)
         scored = score(model, held).join(held.select("rider_id", "label"), "rider_id")

@@ -29,8 +29,8 @@ BY_APP_OR_MERCHANT = ("ByMerchant", "ByApplication")
 
 
 def _completed(status: str = "booking_status") -> Column:
-    # Null status is not completed.
-    return F.coalesce(F.col(status) == F.lit(COMPLETED), F.lit(False))
+    # For filters, which drop a null status; a bare comparison reaches the scan.
+    return F.col(status) == F.lit(COMPLETED)
 
 
 def registrations(riders: DataFrame) -> DataFrame:
@@ -114,7 +114,7 @@ def ride_rows(as_written: bool = False) -> Column:
     included), the inverted test kept to compare with profiles built that way; it changes the ride
     span, the completed-booking count and the first-30-days count.
     """
-    return ~_completed() if as_written else _completed()
+    return ~F.coalesce(_completed(), F.lit(False)) if as_written else _completed()
 
 
 def booking_facts(

@@ -122,6 +122,9 @@ SCALED_FEATURES_SQL = _scaled_sql()
 
 # --- training and scoring ----------------------------------------------------
 
+#: Partitions of the training rows.
+TRAINING_PARTS = 16
+
 
 def model_registry(spark: SparkSession, tables_dir: str) -> ModelRegistry:
     """The registry of models trained on ``tables_dir``, below the checkpoint root."""
@@ -129,12 +132,20 @@ def model_registry(spark: SparkSession, tables_dir: str) -> ModelRegistry:
     return ModelRegistry(spark, f"{checkpoint_root(spark)}/ridepulse/churn-models/{key}")
 
 
+def _fixed_layout(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """``rows`` written once to the checkpoint folder, in a layout that depends on the riders alone.
+
+    The forests draw their samples by partition and row, so a fixed layout makes
+    reruns equal whatever the session's shuffle settings are.
+    """
+    checkpoint_root(spark)
+    return rows.repartition(TRAINING_PARTS, "rider_id").sortWithinPartitions("rider_id").checkpoint(eager=True)
+
+
 def churn_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the stack on folds 1-4, save it, and return fold-0 predictions."""
     rows = training_rows(Sources(spark, tables_dir), LABEL_CUTOFF, HORIZON, K_FOLDS)
-    # Written once to the checkpoint folder: every fit below reads it, not the sources.
-    checkpoint_root(spark)
-    rows = rows.checkpoint(eager=True)
+    rows = _fixed_layout(spark, rows)
     model = fit_stack(rows)
     registry = model_registry(spark, tables_dir)
     path = registry.save(model, {"cutoff": LABEL_CUTOFF.isoformat(), "horizon_days": HORIZON.days})
@@ -157,5 +168,4 @@ def churn_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cross-validated area under the ROC curve per setting of the stack."""
     rows = training_rows(Sources(spark, tables_dir), LABEL_CUTOFF, HORIZON, K_FOLDS)
-    checkpoint_root(spark)
-    return select_settings(rows.checkpoint(eager=True))
+    return select_settings(_fixed_layout(spark, rows))

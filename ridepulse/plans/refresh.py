@@ -49,21 +49,24 @@ def refresh_profile(
     work_folder: str,
     as_of: datetime | str | None = None,
     refresh_time: datetime | None = None,
+    allow_gap: bool = False,
 ) -> RefreshResult:
     """Fold the activity of ``span`` into the latest snapshot and commit the next one.
 
     Raises :class:`~ridepulse.sources.snapshots.BatchOverlap` when ``span``
-    starts before the latest snapshot's covered end.  ``work_folder`` is a new
+    starts before the latest snapshot's covered end, and
+    :class:`~ridepulse.sources.snapshots.BatchGap` when it starts after it,
+    unless ``allow_gap``.  ``work_folder`` is a new
     folder for this run's batch table.
     """
     spark = store.spark
-    base = store.check_batch(span)
+    base = store.check_batch(span, allow_gap)
     as_of = utc(as_of) if as_of is not None else span.end
     batch = write_batch_table(spark, build_profile(src, span, as_of), f"{work_folder}/batch", span, as_of)
     stored = latest_profile(store.read(base))
     stamp = refresh_time or _now()
     merged = merge_profiles(stored, batch).withColumn("updated_at", ts_lit(stamp))
-    commit = store.write(merged, base.covered_start, span.end, "refresh", expect_version=base.version)
+    commit = store.write(merged, base.covered_start, span.end, "refresh", expect_version=base.version, end_inclusive=span.end_inclusive)
     return RefreshResult(commit, batch, store.read(commit))
 
 
@@ -102,7 +105,7 @@ def rebuild_profile(
         F.lit(None).cast("double").alias("probability"),
         ts_lit(stamp).alias("updated_at"),
     )
-    commit = store.write(snapshot, span.start, span.end, "rebuild")
+    commit = store.write(snapshot, span.start, span.end, "rebuild", end_inclusive=span.end_inclusive)
     return RefreshResult(commit, batch, store.read(commit))
 
 

@@ -61,7 +61,7 @@ def scoring_job(store: ProfileStore, model: PipelineModel, since: datetime | str
     stored = latest_profile(store.read(base))
     scores = score_profiles(stored, model, since)
     written = write_back_scores(stored, scores)
-    commit = store.write(written, base.covered_start, base.covered_end, "scores", expect_version=base.version)
+    commit = store.write(written, base.covered_start, base.covered_end, "scores", expect_version=base.version, end_inclusive=base.end_inclusive)
     snapshot = store.read(commit)
     scored_ids = churn_features(scoring_cohort(stored, since)).select("rider_id")
     result = snapshot.join(scored_ids, "rider_id", "left_semi").select("rider_id", "churn_status", "probability")

@@ -21,6 +21,7 @@ CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
     "timestampFormat": TIMESTAMP_FORMAT,
+    "timeZone": "UTC",
     "nullValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

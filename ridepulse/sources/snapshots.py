@@ -30,6 +30,10 @@ from ridepulse.sources import fs
 from ridepulse.sources.tables import validate_schema
 
 
+class BatchGap(ValueError):
+    """The batch leaves out activity after the end of what the stored snapshot covers."""
+
+
 class BatchOverlap(ValueError):
     """The batch starts before the end of what the stored snapshot covers."""
 
@@ -42,13 +46,15 @@ class Commit:
     covered_end: datetime | None
     kind: str
     written_at: datetime
+    #: Whether the covered end itself is covered; None where either may follow.
+    end_inclusive: bool | None = None
 
     @classmethod
     def from_json(cls, d: dict) -> "Commit":
         def t(v):
             return None if v is None else utc(v)
 
-        return cls(int(d["version"]), d["data"], t(d.get("covered_start")), t(d.get("covered_end")), d["kind"], utc(d["written_at"]))
+        return cls(int(d["version"]), d["data"], t(d.get("covered_start")), t(d.get("covered_end")), d["kind"], utc(d["written_at"]), d.get("end_inclusive"))
 
 
 def _iso(v: datetime | None) -> str | None:
@@ -107,6 +113,7 @@ class VersionedTable:
         covered_end: datetime | None = None,
         kind: str = "write",
         expect_version: int | None = None,
+        end_inclusive: bool | None = None,
     ) -> Commit:
         """Write ``df`` as the next version and commit it.
 
@@ -127,6 +134,7 @@ class VersionedTable:
             "covered_start": _iso(covered_start),
             "covered_end": _iso(covered_end),
             "kind": kind,
+            "end_inclusive": end_inclusive,
             "written_at": datetime.now(timezone.utc).isoformat(),
         }
         fs.create_exclusive(self.spark, f"{self.log_dir}/{version:06d}.json", record)
@@ -139,8 +147,11 @@ class ProfileStore(VersionedTable):
     def __init__(self, spark: SparkSession, root: str, schema=schemas.STORED_PROFILE) -> None:
         super().__init__(spark, root, schema, "parquet")
 
-    def check_batch(self, span: Span) -> Commit:
-        """The latest commit, after checking that ``span`` starts at or after its covered end."""
+    def check_batch(self, span: Span, allow_gap: bool = False) -> Commit:
+        """The latest commit, after checking that ``span`` continues exactly from its covered end.
+
+        Activity between the two would be lost for good, so a gap needs ``allow_gap``.
+        """
         latest = self.latest()
         if latest is None:
             raise FileNotFoundError(f"no snapshot committed in {self.root}")
@@ -149,6 +160,12 @@ class ProfileStore(VersionedTable):
                 raise BatchOverlap(
                     f"batch {span.describe()} starts before the snapshot's covered end {latest.covered_end.isoformat()}"
                 )
+            meets = span.start == latest.covered_end
+            if meets and latest.end_inclusive and span.start_inclusive:
+                raise BatchOverlap(f"batch {span.describe()} starts with an instant that the snapshot covers")
+            open_edge = meets and latest.end_inclusive is False and not span.start_inclusive
+            if (open_edge or not meets) and not allow_gap:
+                raise BatchGap(f"batch {span.describe()} leaves a gap after {latest.covered_end.isoformat()}")
         return latest
 
 

@@ -18,3 +18,16 @@ CASES = [
 def test_model_query_matches_sql(spark, request, which, name, fn, sql):
     tables = request.getfixturevalue(which)
     assert_same(fn(spark, tables), tables, sql)
+
+
+def test_training_does_not_depend_on_shuffle_settings(spark, sf001):
+    found = []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in ("3", "8"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            rows = mq.churn_model_training(spark, sf001).collect()
+            found.append(sorted((row.rider_id, round(row.probability, 9)) for row in rows))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] and found[0] == found[1]

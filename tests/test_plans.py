@@ -43,3 +43,15 @@ def test_latest_version_is_an_aggregate_not_a_window(spark, sf001):
     plan = _plan(stored_profile_latest(spark, sf001))
     assert "Window" not in plan
     assert "partial_max" in plan
+
+
+def test_status_filter_reaches_the_scan(spark, sf0001):
+    from ridepulse.plans import model_queries, profile_queries
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")  # else the list of filters is cut
+    try:
+        for query in (model_queries.churn_labels, profile_queries.ride_span):
+            plan = query(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+            assert "EqualTo(booking_status,COMPLETED)" in plan
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")

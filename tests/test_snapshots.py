@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridepulse.functions.time import Span, utc
-from ridepulse.sources.snapshots import BatchOverlap, BucketedVersions, ProfileStore
+from ridepulse.sources.snapshots import BatchGap, BatchOverlap, BucketedVersions, ProfileStore
 from ridepulse import schemas
 
 
@@ -34,6 +34,21 @@ def test_store_refuses_batches_before_its_end(spark):
     assert store.check_batch(Span.half_open("2025-02-01 00:00:00", "2025-02-02 00:00:00")).version == 1
 
 
+def test_batches_meet_at_the_edge_without_gap_or_repeat(spark):
+    empty = spark.createDataFrame([], schemas.STORED_PROFILE)
+    edge, later, latest = "2025-02-01 00:00:00", "2025-02-02 00:00:00", "2025-02-03 00:00:00"
+    cases = ((True, Span.after, Span.half_open, BatchOverlap), (False, Span.half_open, Span.after, BatchGap))
+    for inclusive, fits, wrong, error in cases:
+        store = ProfileStore(spark, os.path.join(tempfile.mkdtemp(prefix="ridepulse-edge-"), "s"))
+        store.write(empty, None, utc(edge), "refresh", end_inclusive=inclusive)
+        assert store.check_batch(fits(edge, later)).version == 1
+        with pytest.raises(error):
+            store.check_batch(wrong(edge, later))
+        with pytest.raises(BatchGap):
+            store.check_batch(fits(later, latest))
+        assert store.check_batch(fits(later, latest), allow_gap=True).version == 1
+
+
 def test_refresh_after_a_stop_gives_the_same_snapshot(spark, sf001):
     from datetime import datetime, timezone
 
