@@ -33,17 +33,20 @@ class CountFilter:
 
     def levels(self, keys: np.ndarray, most: int = 64) -> np.ndarray:
         """The quantised count of each key, 0 for keys that aren't there."""
+        keys, inverse = np.unique(keys, return_inverse=True)  # frequent keys take the most probes
         found = np.zeros(len(keys), dtype=np.int64)
         at = np.arange(len(keys)) if self.slices else np.zeros(0, dtype=np.int64)
+        first = _slice_of(keys[at], self.slices) * SLICE_BITS
         for level in range(1, most + 1):
+            seeds = _seeds(keys[at], level)
             for probe in range(PROBES):
-                places = _places(keys[at], level, probe, self.slices)
-                at = at[(self.bits[places >> 3] >> (places & 7).astype(np.uint8)) & 1 > 0]
-                if not len(at):
-                    return found
+                places = first + _inside(seeds, probe)
+                there = (self.bits[places >> 3] >> (places & 7).astype(np.uint8)) & 1 > 0
+                at, first, seeds = at[there], first[there], seeds[there]
+            if not len(at):
+                break
             found[at] = level
-        return found
-
+        return found[inverse]
 
     def may_have(self, keys: np.ndarray) -> np.ndarray:
         """Whether each key can be among those put in; always so for a filter without slices."""
@@ -55,12 +58,15 @@ def _slice_of(keys: np.ndarray, slices: int) -> np.ndarray:
     return ((mix(keys) >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(np.int64)
 
 
-def _places(keys: np.ndarray, level: int, probe: int, slices: int) -> np.ndarray:
-    """The bit that one probe for the pairs ``(key, level)`` looks at."""
-    seed = mix(keys + np.uint64(level * _LEVEL_STEP % (1 << 64)))
-    step = (seed >> np.uint64(32)) | np.uint64(1)
-    inside = (seed + np.uint64(probe) * step) % np.uint64(SLICE_BITS)
-    return _slice_of(keys, slices) * SLICE_BITS + inside.astype(np.int64)
+def _seeds(keys: np.ndarray, level: int) -> np.ndarray:
+    """What the probes for the pairs ``(key, level)`` start from."""
+    return mix(keys + np.uint64(level * _LEVEL_STEP % (1 << 64)))
+
+
+def _inside(seeds: np.ndarray, probe: int) -> np.ndarray:
+    """The bit within its slice that a probe looks at."""
+    step = (seeds >> np.uint64(32)) | np.uint64(1)
+    return ((seeds + np.uint64(probe) * step) % np.uint64(SLICE_BITS)).astype(np.int64)
 
 
 def build(keys: DataFrame, pairs: int) -> CountFilter:
@@ -88,11 +94,11 @@ def build(keys: DataFrame, pairs: int) -> CountFilter:
                 bits.setdefault(number, np.zeros(SLICE_BITS // 8, dtype=np.uint8))
             for level in range(1, int(levels.max(initial=0)) + 1):
                 high = levels >= level
-                for probe in range(PROBES):
-                    inside = _places(keys[high], level, probe, slices) % SLICE_BITS
-                    for number in np.unique(own[high]):
-                        chosen = inside[own[high] == number]
-                        np.bitwise_or.at(bits[number], chosen >> 3, (1 << (chosen & 7)).astype(np.uint8))
+                seeds, numbers = _seeds(keys[high], level), own[high]
+                places = np.stack([_inside(seeds, probe) for probe in range(PROBES)], axis=1)
+                for number in np.unique(numbers):
+                    chosen = places[numbers == number].ravel()
+                    np.bitwise_or.at(bits[number], chosen >> 3, (1 << (chosen & 7)).astype(np.uint8))
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(bits), pa.int64()), pa.array([own.tobytes() for own in bits.values()], pa.binary())],
             names=["slice", "bits"],
