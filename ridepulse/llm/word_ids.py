@@ -24,19 +24,13 @@ class WordIds:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; none for a null or empty one."""
-        found = []
-        for text in texts:
-            words = split_words(text)
-            new = list({word for word in words if word not in self.known})
-            if new:
-                if len(self.known) > REMEMBERED:
-                    self.known.clear()
-                    new = list(set(words))
-                self._learn(new)
-            found.append(b"".join(map(self.known.__getitem__, words)))
-        return found
+        split = [split_words(text) for text in texts]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        self._learn(list({word for words in split for word in words}.difference(self.known)))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
     def _learn(self, words: list[bytes]) -> None:
-        encoded = self.tokenizer.encode_batch([word.decode("utf-8") for word in words], add_special_tokens=False)
+        encoded = self.tokenizer.encode_batch_fast([word.decode("utf-8") for word in words], add_special_tokens=False)
         for word, one in zip(words, encoded, strict=True):
             self.known[word] = b"".join(number.to_bytes(4, "little") for number in one.ids)
