@@ -131,7 +131,7 @@ def smoothed(ratios: np.ndarray) -> np.ndarray:
 
 
 def main_text(html: str | None) -> str:
-    """The content blocks of a page in order, one a line; empty if there are none."""
+    """The content blocks of a page in order, with an empty line between them; empty if there are none."""
     parser = PageLines()
     parser.feed(html or "")
     parser.close()
@@ -144,7 +144,7 @@ def main_text(html: str | None) -> str:
         ratios.setdefault(holder, []).append(plain / max(tags, 1))
     best = {holder: smoothed(np.array(own)).max() for holder, own in ratios.items()}
     least = THRESHOLD * max(best.values(), default=0)
-    return "\n".join(text for holder, _, text, _, _ in lines if best[holder] >= least)
+    return "\n\n".join(text for holder, _, text, _, _ in lines if best[holder] >= least)
 
 
 def main_texts(pages: DataFrame, keep: list[str], html: str = "html") -> DataFrame:

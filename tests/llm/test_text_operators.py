@@ -170,7 +170,7 @@ def test_main_text():
         "<body><nav><a href=/>Home</a></nav><article><h1>Title</h1><p>Some &amp; more<br>text<p>End</article>"
         "<div class='comments'><p>Reader says</p></div><footer>Imprint</footer>"
     )
-    assert html_text.main_text(page) == "Title\nSome & more text\nEnd"
+    assert html_text.main_text(page) == "Title\n\nSome & more text\n\nEnd"
     assert html_text.main_text(None) == html_text.main_text("<script>var a</script>") == ""
 
 
