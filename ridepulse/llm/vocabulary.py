@@ -22,6 +22,8 @@ from pyspark.sql.types import StructField, StructType
 FREQUENT = 1 << 17
 #: Distinct words a task gathers before it hands on their counts.
 GATHERED = 1 << 16
+#: Texts whose words a task looks up together.
+TOGETHER = 256
 
 
 def split_words(text: str | None, fold_case: bool = False) -> list[bytes]:
@@ -88,9 +90,7 @@ def sums_over_words(
     def look_up(batches):
         known = shared.value
         row = TaskContext.get().partitionId() << 36
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (whole.slice(at, TOGETHER) for whole in batches for at in range(0, whole.num_rows, TOGETHER)):
             first, totals, lengths, rare = row, [], [], []
             for value in batch.column(len(keep)):
                 found = split_words(value.as_py(), fold_case)
