@@ -14,7 +14,14 @@ from ridepulse.llm.texts import Block, blocks
 from ridepulse.session import new_run_folder
 
 
+#: Bytes of rows handed to Python at a time.  Spark's own limit suits short rows: with
+#: whole texts, each task would hold several copies of up to 64 MB.
+BATCH_BYTES = "4m"
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table of the folder; the session hands its texts to Python in small batches from then on."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
