@@ -1,15 +1,20 @@
-"""Confusion matrix and classification report of churn predictions.
+"""Confusion matrix and classification report of churn predictions, and what scored riders did next.
 
-Both are small aggregates over ``(label, prediction)`` rows: one shuffle of
+The first two are small aggregates over ``(label, prediction)`` rows: one shuffle of
 four partial counts per task, whatever the number of riders.
 """
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridepulse.functions.time import Span, utc
+from ridepulse.model.labels import HORIZON
+
 CLASSES = (0, 1)
 
 
@@ -74,3 +79,32 @@ def classification_report(scored: DataFrame, label: str = "label", prediction: s
             )
         )
     return rows[0].unionByName(rows[1])
+
+
+def flag_outcomes(scored: DataFrame, bookings: DataFrame, scored_at: datetime | str, horizon: timedelta = HORIZON) -> DataFrame:
+    """What each scored rider did within ``horizon`` after the scoring at ``scored_at``.
+
+    ``scored`` has one row per rider with ``churn_status`` and ``probability``;
+    riders without a status weren't scored and are left out.  ``booked_again``
+    counts bookings of any status, ``completed_again`` only completed ones, and
+    ``next_booking_date`` is null for riders who didn't book.
+    """
+    scored_at = utc(scored_at)
+    later = bookings.where(Span.after(scored_at, scored_at + horizon).contains("booking_created_at"))
+    per_rider = later.groupBy("rider_id").agg(
+        F.min("booking_created_at").alias("next_booking_date"),
+        F.max(F.when(F.col("booking_status") == "COMPLETED", 1).otherwise(0)).alias("completed_again"),
+    )
+    return (
+        scored.where(F.col("churn_status").isNotNull())
+        .select("rider_id", "churn_status", "probability")
+        .join(per_rider, "rider_id", "left")
+        .select(
+            "rider_id",
+            "churn_status",
+            "probability",
+            F.col("next_booking_date").isNotNull().cast("int").alias("booked_again"),
+            F.coalesce("completed_again", F.lit(0)).alias("completed_again"),
+            "next_booking_date",
+        )
+    )

@@ -90,14 +90,16 @@ def search_stats(searches: DataFrame, span: Span) -> DataFrame:
     )
 
 
-def cancellation_flags(cancellations: DataFrame) -> DataFrame:
-    """One row per booking: which cancellation classes its reasons fall in.
+def cancellation_flags(cancellations: DataFrame, bookings: DataFrame) -> DataFrame:
+    """One row per cancelled booking of ``bookings``: which cancellation classes its reasons fall in.
 
     A reason's own time plays no part, so reasons recorded late still count.
+    Reasons of other bookings are dropped before the grouping, so a short window
+    doesn't group those of all time.
     """
     src = F.col("source")
     return (
-        cancellations.where(F.col("booking_id").isNotNull())
+        cancellations.join(bookings.select("booking_id"), "booking_id", "left_semi")
         .groupBy("booking_id")
         .agg(
             F.bool_or(F.coalesce(src.isin(*BY_DRIVER), F.lit(False))).alias("by_driver"),
@@ -148,7 +150,7 @@ def booking_facts(
             F.max(F.when(done, t)).alias("last_done_t"),
         )
     )
-    with_flags = per_booking.join(cancellation_flags(cancellations), "booking_id", "left")
+    with_flags = per_booking.join(cancellation_flags(cancellations, windowed), "booking_id", "left")
     with_reg = with_registration(with_flags, registered, windowed.select("rider_id"))
     # The earliest completed row has the smallest gap, so it decides the rule.
     gap = F.coalesce(whole_days("registered_on", "first_done_t"), F.lit(0))
@@ -202,8 +204,9 @@ def cancellation_counts(bookings: DataFrame, cancellations: DataFrame, span: Spa
     A booking with reasons in two classes counts in both; booking status plays
     no part.  Counts are 0 when nothing matches.
     """
-    per_booking = windowed_bookings(bookings, span).select("rider_id", "booking_id").distinct()
-    flagged = per_booking.join(cancellation_flags(cancellations), "booking_id", "left")
+    windowed = windowed_bookings(bookings, span)
+    per_booking = windowed.select("rider_id", "booking_id").distinct()
+    flagged = per_booking.join(cancellation_flags(cancellations, windowed), "booking_id", "left")
     return flagged.groupBy("rider_id").agg(
         F.count_if(F.coalesce("by_driver", F.lit(False))).alias("cancelled_by_driver"),
         F.count_if(F.coalesce("by_user", F.lit(False))).alias("cancelled_by_user"),

@@ -5,8 +5,9 @@ dispatch attempts of some repeat type.  The chain is a tree (an attempt has
 one copy, a copy serves one search), so distinct counts roll up by sums: count
 attempts per copy, add them up per search, then per rider.  Each step is an
 aggregate keyed by the item id, combined map-side; only the last is keyed by
-rider, on one row per search.  Searches are windowed by their own time; copies
-and attempts are looked up at any time.
+rider, on one row per search.  Searches are windowed by their own time; their
+copies and attempts may have any time, and those of other searches are dropped
+before anything is grouped.
 """
 
 from __future__ import annotations
@@ -42,17 +43,19 @@ def search_dispatch_stats(
     searches: DataFrame, provider_searches: DataFrame, search_tries: DataFrame, span: Span
 ) -> DataFrame:
     """Per rider with a search in ``span``: searches, provider copies, attempts by type, unserved searches."""
-    copies = (
-        provider_searches.where(F.col("bpp_sr_id").isNotNull() & F.col("bap_sr_id").isNotNull())
+    windowed = windowed_searches(searches, span)
+    own_copies = (
+        provider_searches.where(F.col("bpp_sr_id").isNotNull())
         .select("bpp_sr_id", "bap_sr_id")
-        .distinct()
+        .join(windowed.select("bap_sr_id"), "bap_sr_id", "left_semi")
     )
-    per_copy = copies.join(attempts_per_copy(search_tries), "bpp_sr_id", "left")
+    own_tries = search_tries.join(own_copies.select("bpp_sr_id"), "bpp_sr_id", "left_semi")
+    per_copy = own_copies.distinct().join(attempts_per_copy(own_tries), "bpp_sr_id", "left")
     per_search = per_copy.groupBy("bap_sr_id").agg(
         F.count(F.lit(1)).alias("provider_copies"),
         *[F.sum(F.coalesce(F.col(c), F.lit(0))).alias(c) for c in ATTEMPT_COLUMNS],
     )
-    rider_searches = windowed_searches(searches, span).select("rider_id", "bap_sr_id").distinct()
+    rider_searches = windowed.select("rider_id", "bap_sr_id").distinct()
     served = rider_searches.join(per_search, "bap_sr_id", "left")
     return served.groupBy("rider_id").agg(
         F.count(F.lit(1)).alias("total_searches"),

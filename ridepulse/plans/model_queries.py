@@ -14,6 +14,8 @@ import hashlib
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from ridepulse.functions.time import utc
+from ridepulse.model.evaluation import flag_outcomes
 from ridepulse.model.features import COHORT_COLUMNS, COPIED_COUNTS, FEATURES, SCORING_SINCE, churn_features as derive
 from ridepulse.model.features import scoring_cohort
 from ridepulse.model.labels import HORIZON, K_FOLDS, LABEL_CUTOFF, assign_folds, churn_labels as label_riders
@@ -102,6 +104,28 @@ TRAIN_TEST_FOLDS_SQL = (
 )
 
 
+#: When the scores in the stored profile were made.
+STORED_SCORES_AT = utc("2025-01-31 18:30:00")
+
+
+def churn_flag_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the riders scored in the stored profile booked again within the horizon."""
+    src = Sources(spark, tables_dir)
+    return flag_outcomes(latest_profile(src.stored_profile), src.bookings, STORED_SCORES_AT, HORIZON)
+
+
+CHURN_FLAG_OUTCOMES_SQL = f"""
+SELECT s.rider_id, s.churn_status, s.probability,
+       CAST(count(b.booking_created_at) > 0 AS INTEGER) AS booked_again,
+       CAST(coalesce(bool_or(b.booking_status = 'COMPLETED'), false) AS INTEGER) AS completed_again,
+       min(b.booking_created_at) AS next_booking_date
+FROM ({q.latest("stored_profile", "rider_id", "updated_at")}) s
+LEFT JOIN bookings b ON b.rider_id = s.rider_id
+  AND b.booking_created_at > {q.ts(STORED_SCORES_AT)} AND b.booking_created_at <= {q.ts(STORED_SCORES_AT + HORIZON)}
+WHERE s.churn_status IS NOT NULL
+GROUP BY s.rider_id, s.churn_status, s.probability"""
+
+
 def scaled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nine churn features standardised over all cohort riders."""
     return standardise(churn_features(spark, tables_dir))

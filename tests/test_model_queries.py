@@ -9,6 +9,7 @@ CASES = [
     ("churn_features", mq.churn_features, mq.CHURN_FEATURES_SQL),
     ("churn_labels", mq.churn_labels, mq.CHURN_LABELS_SQL),
     ("train_test_folds", mq.train_test_folds, mq.TRAIN_TEST_FOLDS_SQL),
+    ("churn_flag_outcomes", mq.churn_flag_outcomes, mq.CHURN_FLAG_OUTCOMES_SQL),
     ("scaled_features", mq.scaled_features, mq.SCALED_FEATURES_SQL),
 ]
 

@@ -55,3 +55,22 @@ def test_status_filter_reaches_the_scan(spark, sf0001):
             assert "EqualTo(booking_status,COMPLETED)" in plan
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
+def test_a_short_window_narrows_other_tables_before_grouping_them(spark, sf0001):
+    from ridepulse.functions.time import Span
+    from ridepulse.operators.activity import cancellation_counts
+    from ridepulse.operators.dispatch import search_dispatch_stats
+
+    src, hour = Sources(spark, sf0001), Span.after("2025-02-10 10:00:00", "2025-02-10 11:00:00")
+    for df, semi_joins in (
+        (cancellation_counts(src.bookings, src.cancellations, hour), 1),
+        (search_dispatch_stats(src.searches, src.provider_searches, src.search_tries, hour), 2),
+    ):
+        lines = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        depths = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+        found = [place for place, line in enumerate(lines) if "Join LeftSemi" in line]
+        assert len(found) >= semi_joins
+        for place in found:
+            below = next((k for k in range(place + 1, len(lines)) if depths[k] <= depths[place]), len(lines))
+            assert not any("Aggregate" in line for line in lines[place:below])
