@@ -125,6 +125,7 @@ def booking_facts(
     registered: DataFrame,
     span: Span,
     as_written_rides: bool = False,
+    cancellation_span: Span | None = None,
 ) -> DataFrame:
     """One row per ``(rider_id, booking_id)`` with rows in the window.
 
@@ -132,7 +133,8 @@ def booking_facts(
     rows (:func:`ride_rows`), its cancellation classes and whether it is a ride
     booking made within 30 whole days of the rider's registration (day 30
     counts, negative gaps count, an unregistered rider counts as day 0).
-    ``registered`` is :func:`registrations` of the riders table.
+    ``registered`` is :func:`registrations` of the riders table.  With a
+    ``cancellation_span``, only bookings made in it have cancellation classes.
     """
     t = F.col("booking_created_at")
     done = ride_rows(as_written_rides)
@@ -150,7 +152,8 @@ def booking_facts(
             F.max(F.when(done, t)).alias("last_done_t"),
         )
     )
-    with_flags = per_booking.join(cancellation_flags(cancellations, windowed), "booking_id", "left")
+    cancellable = windowed.where(cancellation_span.contains("booking_created_at")) if cancellation_span else windowed
+    with_flags = per_booking.join(cancellation_flags(cancellations, cancellable), "booking_id", "left")
     with_reg = with_registration(with_flags, registered, windowed.select("rider_id"))
     # The earliest completed row has the smallest gap, so it decides the rule.
     gap = F.coalesce(whole_days("registered_on", "first_done_t"), F.lit(0))

@@ -21,23 +21,41 @@ from ridepulse.operators import activity
 from ridepulse.sources.tables import Sources
 
 
-def profile_parts(src: Sources, span: Span, as_written_rides: bool = False) -> list[DataFrame]:
+#: Sources that may have a window of their own.
+WINDOWED_SOURCES = ("riders", "searches", "bookings", "cancellations", "rides")
+
+
+def profile_parts(
+    src: Sources, span: Span, as_written_rides: bool = False, spans: dict[str, Span] | None = None
+) -> list[DataFrame]:
     """The rider-level parts of a batch profile, each with an ``in_batch`` flag.
 
     ``as_written_rides`` switches the booking rows that count as rides to the
-    inverted status test (see :func:`activity.ride_rows`).
+    inverted status test (see :func:`activity.ride_rows`).  ``spans`` gives single
+    sources another window than ``span``; that of cancellations selects, among
+    the profile's bookings, those whose cancellations count.
     """
+    spans = spans or {}
+    if unknown := set(spans).difference(WINDOWED_SOURCES):
+        raise ValueError(f"no such source: {', '.join(sorted(unknown))}")
     registered = activity.registrations(src.riders)
     regs = registered.select(
         "rider_id",
         "registered_on",
-        span.contains("registered_on").alias("in_batch"),
+        spans.get("riders", span).contains("registered_on").alias("in_batch"),
+    )
+    searches = activity.search_stats(src.searches, spans.get("searches", span)).withColumn("in_batch", F.lit(True))
+    facts = activity.booking_facts(
+        src.bookings,
+        src.cancellations,
+        registered,
+        spans.get("bookings", span),
+        as_written_rides,
+        spans.get("cancellations"),
     )
-    searches = activity.search_stats(src.searches, span).withColumn("in_batch", F.lit(True))
-    facts = activity.booking_facts(src.bookings, src.cancellations, registered, span, as_written_rides)
     bookings = activity.booking_summary(facts).drop("completed_bookings").withColumn("in_batch", F.lit(True))
     rides = (
-        activity.completed_rides(src.rides, src.bookings, span)
+        activity.completed_rides(src.rides, src.bookings, spans.get("rides", span))
         .groupBy("rider_id")
         .agg(*activity.ride_measures(True))
         .withColumn("in_batch", F.lit(True))
@@ -74,14 +92,19 @@ def assemble(parts: list[DataFrame], as_of: datetime | str) -> DataFrame:
 
 
 def build_profile(
-    src: Sources, span: Span, as_of: datetime | str | None = None, as_written_rides: bool = False
+    src: Sources,
+    span: Span,
+    as_of: datetime | str | None = None,
+    as_written_rides: bool = False,
+    spans: dict[str, Span] | None = None,
 ) -> DataFrame:
     """The batch profile of ``span``: one row per rider active in it.
 
     ``as_of`` measures ``days_since_reg``; it defaults to the window's end.
+    ``spans`` holds other windows for single sources (see :func:`profile_parts`).
     """
     if as_of is None:
         if span.end is None:
             raise ValueError("as_of is required for a window without an end")
         as_of = span.end
-    return assemble(profile_parts(src, span, as_written_rides), as_of)
+    return assemble(profile_parts(src, span, as_written_rides, spans), as_of)

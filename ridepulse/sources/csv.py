@@ -29,6 +29,9 @@ CSV_OPTIONS = {
     "multiLine": "true",
 }
 
+#: Rows after which a new file begins, as one task reads each file back.
+ROWS_PER_FILE = 1_000_000
+
 # An empty string is written as a quoted empty field, so it stays apart from null.
 WRITE_OPTIONS = dict(CSV_OPTIONS, emptyValue='""')
 # Spark's reader turns a quoted empty field into ``emptyValue`` and then into null
@@ -48,14 +51,19 @@ def restore_empty_strings(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV files with a header under ``schema``; a header that does not match fails."""
-    return restore_empty_strings(spark.read.schema(schema).options(**READ_OPTIONS).csv(path))
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
+    """Read CSV files with a header under ``schema``; a header that does not match fails.
+
+    A field may hold line breaks, so one task reads each file.  Where none does,
+    ``multi_line=False`` lets many tasks share a large file.
+    """
+    options = dict(READ_OPTIONS, multiLine=str(multi_line).lower())
+    return restore_empty_strings(spark.read.schema(schema).options(**options).csv(path))
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write ``df`` as CSV files with one header line each into a new folder."""
-    df.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(**WRITE_OPTIONS, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def export_csv(spark: SparkSession, df: DataFrame, export_root: str) -> tuple[Commit, DataFrame]:

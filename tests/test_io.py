@@ -30,6 +30,15 @@ def test_csv_round_trip_is_exact(spark, odd):
     assert _same(rows, back)
 
 
+def test_csv_of_plain_lines_is_split(spark, sf0001):
+    folder = os.path.join(tempfile.mkdtemp(prefix="ridepulse-csv-"), "bookings")
+    bookings = Sources(spark, sf0001).bookings.coalesce(1)
+    total = bookings.count()
+    csv_io.write_csv(bookings, folder, rows_per_file=total // 2 + 1)
+    assert len([name for name in os.listdir(folder) if name.endswith(".csv")]) == 2
+    assert _same(bookings, csv_io.read_csv(spark, folder, schemas.BOOKINGS, multi_line=False))
+
+
 def test_csv_header_must_match(spark, sf0001):
     folder = os.path.join(tempfile.mkdtemp(prefix="ridepulse-csv-"), "b")
     bookings = Sources(spark, sf0001).bookings
