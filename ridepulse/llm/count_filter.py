@@ -36,7 +36,7 @@ class CountFilter:
         keys, inverse = np.unique(keys, return_inverse=True)  # frequent keys take the most probes
         found = np.zeros(len(keys), dtype=np.int64)
         at = np.arange(len(keys)) if self.slices else np.zeros(0, dtype=np.int64)
-        first = _slice_of(keys[at], self.slices) * SLICE_BITS
+        first = slice_of(keys[at], self.slices) * SLICE_BITS
         for level in range(1, most + 1):
             seeds = _seeds(keys[at], level)
             for probe in range(PROBES):
@@ -53,7 +53,8 @@ class CountFilter:
         return self.levels(keys, 1) > 0 if self.slices else np.ones(len(keys), dtype=bool)
 
 
-def _slice_of(keys: np.ndarray, slices: int) -> np.ndarray:
+def slice_of(keys: np.ndarray, slices: int) -> np.ndarray:
+    """The slice of each key; with another number of slices, the keys keep their order by slice."""
     # Mixed first, as callers may choose keys for their small values.
     return ((mix(keys) >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(np.int64)
 
@@ -82,7 +83,7 @@ def build(keys: DataFrame, pairs: int) -> CountFilter:
         for batch in batches:
             own = np.asarray(batch.column(0)).view(np.uint64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(_slice_of(own, slices)), *batch.columns], names=["slice", "key", "level"]
+                [pa.array(slice_of(own, slices)), *batch.columns], names=["slice", "key", "level"]
             )
 
     def fill(batches):
@@ -117,6 +118,56 @@ def build(keys: DataFrame, pairs: int) -> CountFilter:
     return CountFilter(bits.reshape(-1), slices)
 
 
+def build_dealt(parts: DataFrame, pairs: int, least: int) -> CountFilter:
+    """A filter of the keys with a level of ``least`` or more, whose levels sum to ``pairs``.
+
+    Each row of ``parts`` has ``keys`` (64-bit values one after the other) and their
+    ``levels`` (a byte each), all from one slice of many.  So a row fills few slices
+    of the filter, and only bits are dealt out.
+    """
+    if not pairs:
+        return CountFilter(np.zeros(0, dtype=np.uint8), 0)
+    slices = -(-pairs * BITS_PER_PAIR // SLICE_BITS)
+
+    def fill(batches):
+        for batch in batches:
+            for keys, levels in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                keys, levels = np.frombuffer(keys, dtype=np.uint64), np.frombuffer(levels, dtype=np.uint8)
+                keys, levels = keys[levels >= least], levels[levels >= least]
+                if not len(keys):
+                    continue
+                own = slice_of(keys, slices)
+                numbers = np.arange(own.min(), own.max() + 1)
+                bits = np.zeros(len(numbers) * SLICE_BITS, dtype=bool)
+                for level in range(1, int(levels.max()) + 1):
+                    keys, own, levels = keys[levels >= level], own[levels >= level], levels[levels >= level]
+                    seeds, first = _seeds(keys, level), (own - numbers[0]) * SLICE_BITS
+                    for probe in range(PROBES):
+                        bits[first + _inside(seeds, probe)] = True
+                packed = np.packbits(bits, bitorder="little").reshape(len(numbers), -1)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(numbers), pa.array([row.tobytes() for row in packed], pa.binary())], names=["slice", "bits"]
+                )
+
+    def unite(batches):
+        united: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for number, bits in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                united.setdefault(number, np.zeros(SLICE_BITS // 8, dtype=np.uint8))
+                united[number] |= np.frombuffer(bits, dtype=np.uint8)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(united), pa.int64()), pa.array([own.tobytes() for own in united.values()], pa.binary())],
+            names=["slice", "bits"],
+        )
+
+    schema = "slice long, bits binary"
+    filled = parts.select("keys", "levels").mapInArrow(fill, schema).repartition("slice").mapInArrow(unite, schema)
+    bits = np.zeros((slices, SLICE_BITS // 8), dtype=np.uint8)
+    for row in filled.collect():
+        bits[row["slice"]] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return CountFilter(bits.reshape(-1), slices)
+
+
 def key_filter(keys: DataFrame, most_bytes: int) -> CountFilter:
     """A filter of the rows ``key``, a stored table; one without slices where it would be larger.
 

@@ -1,53 +1,56 @@
 """Language-model scores of texts from word n-gram counts in a log-frequency Bloom filter.
 
 Spark counts all sequences of one and two words in the training texts.  Their
-quantised counts go into a Bloom filter of bounded size, which every task gets.
-The model is a bigram model with Dirichlet smoothing: the count of a word after
-its predecessor is mixed with the word's own share, both found by repeated probes
-of the filter, so every word has a probability above 0.
+quantised counts go into a Bloom filter, which every task gets.  Where the filter
+would be too large for that, it has the more frequent sequences, and the texts'
+other sequences are looked up in the table of counts by a shuffle.  The model is a
+bigram model with Dirichlet smoothing: the count of a word after its predecessor
+is mixed with the word's own share, so every word has a probability above 0.
+
+Sequences are dealt out by their hashes into parts.  A row of a table holds many
+sequences of one part, as most of them are rare and would each cost a row.
 """
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridepulse.llm.count_filter import BITS_PER_PAIR, CountFilter, build
-from ridepulse.llm.frames import map_texts, stored, table
+from ridepulse.llm.count_filter import BITS_PER_PAIR, CountFilter, build_dealt, slice_of
+from ridepulse.llm.frames import map_texts, shuffles_freed, stored, table
 from ridepulse.llm.language import held_out
 from ridepulse.llm.texts import Block, blocks, mix, sums_by_text, words
 from ridepulse.llm.vocabulary import sums_over_words, word_counts
 
 #: Ratio of neighbouring quantised counts.
 LEVEL_BASE = 1.5
-#: Fewest occurrences for which a sequence is put into the filter.
-LEAST_COUNT = 2
-#: Largest filter.  A corpus with more sequences keeps its most frequent ones.
+#: Largest filter that is broadcast.
 FILTER_BYTES = 1 << 26
 #: Weight of a word's own share, in occurrences of its predecessor.
 PRIOR = 2000.0
 #: Sequences a task gathers before it hands on their counts.
-GATHERED = 1 << 18
+GATHERED = 1 << 21
+#: Fewest parts, and the training tokens from which there are more.
+LEAST_PARTS, PART_TOKENS = 1 << 10, 1 << 20
+
+#: The least count of each level from 1 on.
+_EDGES = np.ceil(LEVEL_BASE ** np.arange(65) - 1e-9)
+#: The mean of the whole counts of each level; 0 for level 0.
+_COUNTS = np.concatenate([[0.0], (_EDGES[:-1] + _EDGES[1:] - 1) / 2])
 
 _END = np.uint64(0x2545F4914F6CDD1D)
 _PAIR = np.uint64(0x9FB21C651E98DF25)
 
 
-def level_of(count: Column) -> Column:
-    """The quantised count: 1 for ``LEAST_COUNT``, one more for each factor of ``LEVEL_BASE``."""
-    return (F.floor(F.log(count / F.lit(LEAST_COUNT)) / F.log(F.lit(LEVEL_BASE)) + 1e-9) + 1).cast("int")
-
-
-def _counts_by_level() -> np.ndarray:
-    """The mean of the whole counts of each level; 0 for level 0."""
-    edges = np.ceil(LEAST_COUNT * LEVEL_BASE ** np.arange(0, 65) - 1e-9)
-    return np.concatenate([[0.0], np.maximum((edges[:-1] + edges[1:] - 1) / 2, edges[:-1])])
-
-
 def _tokens(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words and ends of each text, and their bounds by text."""
     found = words(block, fold_case=True)
@@ -62,72 +65,234 @@ def _pairs(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(before * _PAIR + tokens)
 
 
-def sequence_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``key`` and ``n``: the occurrences of every token and every pair of neighbouring tokens."""
+def _dealt(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order of the keys by part, the parts that have any, and their bounds in that order."""
+    own = slice_of(keys, parts)
+    order = np.argsort(own.astype(np.uint16) if parts <= 1 << 16 else own, kind="stable")
+    own = own[order]
+    starts = np.flatnonzero(np.diff(own, prepend=-1))
+    return order, own[starts], np.append(starts, len(own))
+
+
+def _cut(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the values between neighbouring bounds."""
+    offsets = (bounds * values.strides[0]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def _short(keys: np.ndarray) -> np.ndarray:
+    """The low 6 bytes of each key, which tell the keys of one part from each other."""
+    return np.ascontiguousarray(keys.view(np.uint8).reshape(-1, 8)[:, :6])
+
+
+def _from_short(data: bytes) -> np.ndarray:
+    keys = np.zeros((len(data) // 6, 8), dtype=np.uint8)
+    keys[:, :6] = np.frombuffer(data, dtype=np.uint8).reshape(-1, 6)
+    return keys.view(np.uint64).ravel()
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[tuple]]]:
+    """Neighbouring rows with the same value in their first column."""
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns), strict=True))
+    return groupby(rows, itemgetter(0))
+
+
+def sequence_counts(docs: DataFrame, parts: int, text: str = "text") -> DataFrame:
+    """The quantised count of every token and every pair of neighbouring tokens.
 
-    def rows(parts):
-        keys, counts = np.unique(np.concatenate(parts), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
+    A row for each part: its ``keys`` in rising order, their ``levels``, and how
+    many keys have each level.
+    """
+
+    def rows(held):
+        keys, counts = np.unique(np.concatenate(held), return_counts=True)
+        order, numbers, bounds = _dealt(keys, parts)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(numbers), _cut(keys[order], bounds), _cut(counts[order].astype(np.uint32), bounds)],
+            names=["part", "keys", "counts"],
+        )
 
     def count(batches):
-        parts, size = [], 0
+        held, size = [], 0
         for batch in batches:
             for block in blocks(batch.column(0)):
                 tokens, bounds = _tokens(block)
-                parts += [tokens, _pairs(tokens, bounds)]
+                held += [tokens, _pairs(tokens, bounds)]
                 size += 2 * len(tokens)
                 if size > GATHERED:
-                    yield rows(parts)
-                    parts, size = [], 0
-        if parts:
-            yield rows(parts)
-
-    return docs.select(text).mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+                    yield rows(held)
+                    held, size = [], 0
+        if held:
+            yield rows(held)
+
+    def add_up(batches):
+        for part, found in _runs(batches):
+            _, keys, counts = zip(*found, strict=True)
+            keys, counts = np.frombuffer(b"".join(keys), np.uint64), np.frombuffer(b"".join(counts), np.uint32)
+            order = np.argsort(keys)
+            keys = keys[order]
+            firsts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+            levels = np.searchsorted(_EDGES, np.add.reduceat(counts[order].astype(np.int64), firsts), side="right")
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([part], pa.int64()),
+                    pa.array([keys[firsts].tobytes()], pa.binary()),
+                    pa.array([levels.astype(np.uint8).tobytes()], pa.binary()),
+                    pa.array([np.bincount(levels).tolist()], pa.list_(pa.int64())),
+                ],
+                names=["part", "keys", "levels", "sizes"],
+            )
+
+    return (
+        docs.select(text)
+        .mapInArrow(count, "part long, keys binary, counts binary")
+        .repartition("part")
+        .sortWithinPartitions("part")
+        .mapInArrow(add_up, "part long, keys binary, levels binary, sizes array<long>")
+    )
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """Counts by n-gram; ``tokens`` in training, of which ``distinct`` different ones."""
+    """Counts by n-gram; ``tokens`` in training, of which ``distinct`` different ones.
 
-    counts: CountFilter
+    ``frequent`` has the n-grams with a level of ``least`` or more, and ``counts``
+    all of them, in ``parts`` parts.
+    """
+
+    frequent: CountFilter
+    least: int
+    counts: DataFrame
+    parts: int
     tokens: int
     distinct: int
 
 
 def fit(docs: DataFrame, tokens: int, distinct: int, text: str = "text") -> NgramModel:
     """Learn from every text, given the numbers of its tokens."""
-    repeated = sequence_counts(docs, text).where(F.col("n") >= LEAST_COUNT).select("key", level_of(F.col("n")).alias("level"))
-    repeated = stored(repeated, "sequence-counts")
-    most, pairs, least = FILTER_BYTES * 8 // BITS_PER_PAIR, 0, 65
-    for row in sorted(repeated.groupBy("level").count().collect(), key=lambda row: -row["level"]):
-        if pairs + row["level"] * row["count"] > most:
+    parts = max(LEAST_PARTS, tokens // PART_TOKENS)
+    counts = stored(sequence_counts(docs, parts, text), "sequence-counts")
+    sizes = counts.select(F.posexplode("sizes").alias("level", "n")).where("level > 0").groupBy("level").agg(F.sum("n").alias("n"))
+    most, pairs, least = FILTER_BYTES * 8 // BITS_PER_PAIR, 0, len(_EDGES)
+    for row in sorted(sizes.collect(), key=lambda row: -row["level"]):
+        if pairs + row["level"] * row["n"] > most:
             break
-        pairs, least = pairs + row["level"] * row["count"], row["level"]
-    return NgramModel(build(repeated.where(F.col("level") >= least), pairs), tokens, distinct)
+        pairs, least = pairs + row["level"] * row["n"], row["level"]
+    else:
+        least = 1
+    return NgramModel(build_dealt(counts, pairs, least), least, counts, parts, tokens, distinct)
+
+
+def _scores(own: np.ndarray, both: np.ndarray, bounds: np.ndarray, vocabulary: int) -> np.ndarray:
+    """The score of each text from the levels of its tokens, alone and with their predecessors."""
+    own, both = _COUNTS[own], _COUNTS[both]
+    before = np.empty_like(own)
+    before[1:] = own[:-1]
+    before[bounds[:-1]] = own[bounds[1:] - 1]  # every text ends with an end
+    share = (own + 1) / (vocabulary + 1)
+    # Both counts are rounded, so a pair can seem more frequent than its first token.
+    return sums_by_text(np.log10((np.minimum(both, before) + PRIOR * share) / (before + PRIOR)), bounds)
 
 
-def score(docs: DataFrame, model: NgramModel, keep: list[str], text: str = "text") -> DataFrame:
-    """The columns ``keep`` of every row and ``score``, the log10 probability of its text.
+def score(docs: DataFrame, model: NgramModel, name: str, text: str = "text") -> DataFrame:
+    """The long column ``name`` of every row and ``score``, the log10 probability of its text.
 
-    A null or empty text is an end alone; repeated rows get the same score each.
+    A null or empty text is an end alone.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    values = _counts_by_level()
+    shared = docs.sparkSession.sparkContext.broadcast(model.frequent)
+    vocabulary = model.tokens + model.distinct
+    if model.least > 1:
+        return _looked_up(docs, model, shared, name, text)
 
     def probability(block: Block) -> list[np.ndarray]:
-        known = shared.value
         tokens, bounds = _tokens(block)
-        own = values[known.counts.levels(tokens)]
-        both = values[known.counts.levels(_pairs(tokens, bounds))]
-        before = np.empty_like(own)
-        before[1:] = own[:-1]
-        before[bounds[:-1]] = values[known.counts.levels(np.array([_END]))]
-        share = (own + 1) / (known.tokens + known.distinct + 1)
-        # Both counts are rounded, so a pair can seem more frequent than its first token.
-        found = (np.minimum(both, before) + PRIOR * share) / (before + PRIOR)
-        return [sums_by_text(np.log10(found), bounds)]
+        return [_scores(shared.value.levels(tokens), shared.value.levels(_pairs(tokens, bounds)), bounds, vocabulary)]
 
-    return map_texts(docs, text, keep, "score double", probability)
+    return map_texts(docs, text, [name], "score double", probability)
+
+
+def _looked_up(docs: DataFrame, model: NgramModel, shared, name: str, text: str) -> DataFrame:
+    """``score`` where the filter lacks the rarer n-grams.
+
+    Each batch of texts sends the keys that the filter lacks to their parts, where
+    the table of counts answers them, and the levels found so far to the place
+    where the answers meet.
+    """
+    parts, least, vocabulary = model.parts, model.least, model.tokens + model.distinct
+    schema = "part long, batch long, keys binary, levels binary"
+
+    def rows(numbers, batch, keys, levels):
+        return pa.RecordBatch.from_arrays(
+            [pa.array(numbers, pa.int64()), pa.array([batch] * len(numbers), pa.int64()), keys, levels],
+            names=["part", "batch", "keys", "levels"],
+        )
+
+    def rarer(batches):
+        for part, found in _runs(batches):
+            for _, keys, levels in found:
+                keys, levels = np.frombuffer(keys, dtype=np.uint64), np.frombuffer(levels, dtype=np.uint8)
+                lacking = levels < least
+                own = _short(keys[lacking]).tobytes()
+                yield rows([part], -1, pa.array([own], pa.binary()), pa.array([levels[lacking].tobytes()], pa.binary()))
+
+    def ask(batches):
+        number = TaskContext.get().partitionId() << 36
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            held = [_tokens(block) for block in blocks(batch.column(1))]
+            sizes = np.concatenate([np.diff(bounds) for _, bounds in held])
+            keys = np.concatenate([*(tokens for tokens, _ in held), *(_pairs(*block) for block in held)])
+            levels = shared.value.levels(keys).astype(np.uint8)
+            missing, places = np.unique(keys[levels == 0], return_inverse=True)
+            order, numbers, bounds = _dealt(missing, parts)
+            ranks = np.empty(len(order), dtype=np.int32)
+            ranks[order] = np.arange(len(order), dtype=np.int32)
+            known = pickle.dumps((np.asarray(batch.column(0)), sizes, levels, ranks[places]))
+            yield rows([number % parts], number, pa.nulls(1, pa.binary()), pa.array([known], pa.binary()))
+            if len(missing):
+                yield rows(numbers, number, _cut(_short(missing[order]), bounds), pa.nulls(len(numbers), pa.binary()))
+            number += 1
+
+    def answer(batches):
+        for part, found in _runs(batches):
+            keys, levels = np.zeros(1, dtype=np.uint64), np.zeros(1, dtype=np.uint8)
+            for _, batch, own, known in found:
+                if batch < 0:  # the counts of the part come first
+                    if own:
+                        keys, levels = _from_short(own), np.frombuffer(known, dtype=np.uint8)
+                        order = np.argsort(keys)
+                        keys, levels = keys[order], levels[order]
+                elif own is None:
+                    yield rows([-1], batch, pa.nulls(1, pa.binary()), pa.array([known], pa.binary()))
+                else:
+                    asked = _from_short(own)
+                    at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
+                    given = np.where(keys[at] == asked, levels[at], 0).astype(np.uint8)
+                    yield rows([part], batch, pa.nulls(1, pa.binary()), pa.array([given.tobytes()], pa.binary()))
+
+    def finish(batches):
+        for _, found in _runs(batches):
+            names, sizes, levels, places = pickle.loads(next(found)[1])
+            given = np.frombuffer(b"".join(own for _, own in found), dtype=np.uint8)
+            levels[levels == 0] = given[places]
+            own, both = np.split(levels, 2)
+            scores = _scores(own, both, np.concatenate([[0], np.cumsum(sizes)]), vocabulary)
+            yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(scores)], names=[name, "score"])
+
+    asked = docs.select(F.col(name).cast("long"), text).mapInArrow(ask, schema)
+    return (
+        model.counts.select("part", "keys", "levels")
+        .mapInArrow(rarer, schema)
+        .unionByName(asked)
+        .repartition("part")
+        .sortWithinPartitions("part", "batch")
+        .mapInArrow(answer, schema)
+        .repartition("batch")
+        .sortWithinPartitions("batch", "part")
+        .select("batch", "levels")
+        .mapInArrow(finish, f"`{name}` long, score double")
+    )
 
 
 def language_model_scores(docs: DataFrame, training: str, keep: list[str], text: str = "text") -> DataFrame:
@@ -138,18 +303,20 @@ def language_model_scores(docs: DataFrame, training: str, keep: list[str], text:
     one to every token's count, and ``score``.
     """
     learnt = docs.where(F.col(training))
-    counts = stored(
-        word_counts(learnt, text, fold_case=True).select(
-            "word", "n", F.lit(1.0).alias("known"), F.log10(F.col("n") + 1.0).alias("weight")
-        ),
-        "word-counts",
-    )
-    ends = learnt.count()
-    sizes = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("distinct")).first()
-    tokens, distinct = sizes["n"] + ends, sizes["distinct"] + (ends > 0)
+    with shuffles_freed(docs.sparkSession):
+        counts = stored(
+            word_counts(learnt, text, fold_case=True).select(
+                "word", "n", F.lit(1.0).alias("known"), F.log10(F.col("n") + 1.0).alias("weight")
+            ),
+            "word-counts",
+        )
+        ends = learnt.count()
+        sizes = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("distinct")).first()
+        tokens, distinct = sizes["n"] + ends, sizes["distinct"] + (ends > 0)
+        model = fit(learnt, tokens, distinct, text)
     # Rows alike in these columns have one text and so one score.
     named = docs.select(*keep, text, F.xxhash64(*keep, text).alias("_name"))
-    scored = score(named, fit(learnt, tokens, distinct, text), ["_name"], text).dropDuplicates(["_name"])
+    scored = score(named, model, "_name", text).dropDuplicates(["_name"])
     summed = sums_over_words(named, [*keep, "_name"], counts, ["known", "weight"], text, fold_case=True).join(scored, "_name")
     n_tokens = F.col("n_words") + 1
     return summed.select(

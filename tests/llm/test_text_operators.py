@@ -1,6 +1,7 @@
 """The text operators on small rows made up for these tests, odd ones included."""
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter
@@ -165,6 +166,32 @@ def test_scores(docs, rows):
         assert found[key].score < 0
 
 
+@pytest.mark.parametrize("filter_bytes", [0, 60, 1 << 26])
+def test_scores_count_every_sequence(docs, rows, monkeypatch, filter_bytes):
+    from pyspark.sql import functions as F
+
+    monkeypatch.setattr(scoring, "FILTER_BYTES", filter_bytes)
+    found = _by_id(scoring.language_model_scores(docs.withColumn("training", F.col("doc_id") < 10), "training", ["doc_id"]))
+    fold = lambda text: [None, *WORD.findall("".join(c.lower() if c.isascii() else c for c in text or "")), None]
+    counts, pairs = Counter(), Counter()
+    for _, text, *_ in rows[:10]:
+        counts.update(fold(text)[1:])
+        pairs.update(zip(fold(text), fold(text)[1:]))
+    edges = [math.ceil(1.5**k - 1e-9) for k in range(40)]
+
+    def rounded(n):
+        return next(((a + b - 1) / 2 for a, b in zip(edges, edges[1:]) if a <= n < b), 0)
+
+    for key, text, *_ in rows:
+        score = 0
+        for a, b in zip(fold(text), fold(text)[1:]):
+            share = (rounded(counts[b]) + 1) / (counts.total() + len(counts) + 1)
+            before = rounded(counts[a])
+            score += math.log10((min(rounded(pairs[a, b]), before) + 2000 * share) / (before + 2000))
+        # A filter takes a few unseen sequences for seen ones.
+        assert found[key].score == pytest.approx(score, rel=0.005 if filter_bytes else 1e-9)
+
+
 def test_main_text():
     page = (
         "<body><nav><a href=/>Home</a></nav><article><h1>Title</h1><p>Some &amp; more<br>text<p>End</article>"
