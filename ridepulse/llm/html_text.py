@@ -3,10 +3,10 @@
 The standard library's parser streams a page's events.  Text gathers in lines,
 one for each block of the page, and each line belongs to the element that holds
 its block.  Menus, footers, adverts, comments and other parts that say what they
-are add no lines.  Within each element the lines' text-to-tag ratios are smoothed
-with a Gaussian, so headings and short paragraphs share in the text around them.
-A threshold then parts the elements with content from the rest, and every line
-of an element with content is kept.
+are add no lines.  The lines' text-to-tag ratios are smoothed with a Gaussian, and
+a threshold finds the dense lines.  The element around them is the content, with
+every line in it: short paragraphs, lists and tables have low ratios of their own.
+Elements that say that they hold content are kept whole as well.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ OTHER = re.compile(
 )
 #: Width of the smoothing in lines.
 SIGMA = 1.0
-#: Share of the page's best smoothed ratio from which an element has content.
+#: Share of the page's best smoothed ratio from which a line is dense.
 THRESHOLD = 0.25
 
 _REACH = np.arange(-3, 4)
@@ -57,7 +57,7 @@ class PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[int, bool, str, int, int]] = []
         self.open: list[tuple[str, int, bool]] = [("", 0, False)]  # element, its number, whether in content
-        self.holders = 0
+        self.parents = [0]  # the number of the element around each one
         self.skipping: list[str] = []
         self.in_link = False
         self.parts: list[str] = []
@@ -88,10 +88,8 @@ class PageLines(HTMLParser):
             self.end_line()
             self.tags = 1
         if tag in HOLDERS:
-            # What lies within an article belongs to it.
-            if not in_content:
-                self.holders += 1
-            self.open.append((tag, self.holders if not in_content else self.open[-1][1], in_content or tag in CONTENT))
+            self.parents.append(self.open[-1][1])
+            self.open.append((tag, len(self.parents) - 1, in_content or tag in CONTENT))
         elif tag == "a":
             self.in_link = True
         elif tag == "br":
@@ -130,6 +128,26 @@ def smoothed(ratios: np.ndarray) -> np.ndarray:
     return np.convolve(ratios, _KERNEL)[3:-3] / np.convolve(np.ones(len(ratios)), _KERNEL)[3:-3]
 
 
+def region(dense: list[int], lines: list[tuple[int, bool, str, int, int]], parents: list[int]) -> range:
+    """The numbers of the elements in the smallest one around the ``dense`` ones.
+
+    It grows to the next element around it while that adds more text than links.
+    """
+    last = list(range(len(parents)))
+    surplus = [0] * len(parents)  # plain characters less those in links
+    for holder, _, text, plain, _ in lines:
+        surplus[holder] += 2 * plain - len(text)
+    for number in range(len(parents) - 1, 0, -1):  # elements come after those around them
+        last[parents[number]] = max(last[parents[number]], last[number])
+        surplus[parents[number]] += surplus[number]
+    around = min(dense)
+    while last[around] < max(dense):
+        around = parents[around]
+    while around and surplus[parents[around]] >= surplus[around]:
+        around = parents[around]
+    return range(around, last[around] + 1)
+
+
 def main_text(html: str | None) -> str:
     """The content blocks of a page in order, with an empty line between them; empty if there are none."""
     parser = PageLines()
@@ -137,14 +155,15 @@ def main_text(html: str | None) -> str:
     parser.close()
     parser.end_line()
     lines = parser.lines
-    if any(in_content for _, in_content, _, _, _ in lines):
-        lines = [line for line in lines if line[1]]
-    ratios: dict[int, list[float]] = {}
-    for holder, _, _, plain, tags in lines:
-        ratios.setdefault(holder, []).append(plain / max(tags, 1))
-    best = {holder: smoothed(np.array(own)).max() for holder, own in ratios.items()}
-    least = THRESHOLD * max(best.values(), default=0)
-    return "\n\n".join(text for holder, _, text, _, _ in lines if best[holder] >= least)
+    if not lines:
+        return ""
+    ratios = np.array([plain / max(tags, 1) for _, _, _, plain, tags in lines])
+    even = smoothed(ratios)
+    # Smoothing also lifts the menu line next to a long paragraph, so its own ratio counts too.
+    is_dense = np.minimum(even, ratios) >= THRESHOLD * even.max()
+    dense = [line[0] for line, chosen in zip(lines, is_dense, strict=True) if chosen and not line[1]]
+    content = region(dense, lines, parser.parents) if dense else range(0)
+    return "\n\n".join(text for holder, in_content, text, _, _ in lines if in_content or holder in content)
 
 
 def main_texts(pages: DataFrame, keep: list[str], html: str = "html") -> DataFrame:

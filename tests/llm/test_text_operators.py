@@ -201,6 +201,17 @@ def test_main_text():
     assert html_text.main_text(None) == html_text.main_text("<script>var a</script>") == ""
 
 
+def test_main_text_keeps_short_blocks():
+    long, links = "many words " * 50, "<div><a href=/a>First</a></div><div><a href=/b>Second</a></div>"
+    short = "<ul><li>short item</ul><table><tr><td>7</table><div><p>brief</div>"
+    kept = f"{long.strip()}\n\nshort item\n\n7\n\nbrief"
+    assert html_text.main_text(f"<body><div>{links}</div><div><p>{long}</p>{short}</div>") == kept
+    assert html_text.main_text(f"<body><div>{links}</div><div><div><p>{long}</div>{short}</div>") == kept
+    assert html_text.main_text(f"<div>{links}</div><article>{long}</article><article>{short}</article>") == kept
+    # Long text beside a teaser that is an article.
+    assert html_text.main_text(f"<div>{links}</div><div><p>{long}</div><article>teaser</article>") == f"{long.strip()}\n\nteaser"
+
+
 @pytest.mark.parametrize("work", [
     exact_dedup.duplicate_groups, jaccard_join.similar_documents, quality.repetition_quality, packing.pack_documents,
     substring_dedup.drop_passages, language.drop_undetermined,
