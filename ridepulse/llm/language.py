@@ -146,13 +146,15 @@ def predict(docs: DataFrame, model: LanguageModel, keep: list[str], text: str =
 def drop_undetermined(docs: DataFrame, text: str = "text", language: str = "lang") -> DataFrame:
     """``docs`` less the rows whose language can't be told, as their text is null or has no letter.
 
-    The model is learnt from the rows with a language; without any, all rows stay.
+    The model is learnt from the rows with a language; without any, the letters alone decide.
     """
     rows, (own_text, own_language) = with_plain_names(docs, text, language)
     model = fit(rows, own_text, own_language)
-    if not model.languages:
-        return docs
-    return predict(rows, model, rows.columns, own_text).where(F.col("lang_pred") != UNDETERMINED).select(*rows.columns).toDF(*docs.columns)
+    if model.languages:
+        found = predict(rows, model, rows.columns, own_text).where(F.col("lang_pred") != UNDETERMINED)
+    else:
+        found = map_texts(rows, own_text, rows.columns, "letters long", lambda block: [_grams(block)[1]]).where("letters > 0")
+    return found.select(*rows.columns).toDF(*docs.columns)
 
 
 def held_out(key: Column, parts: int, part: int) -> Column:

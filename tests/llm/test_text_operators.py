@@ -142,6 +142,16 @@ def test_language(spark, docs):
     assert all(own[i].lang_pred == lang for i, _, lang, _ in made)
 
 
+def test_texts_without_letters_go_with_and_without_labels(docs, rows):
+    from pyspark.sql import functions as F
+
+    lettered = [key for key, text, *_ in rows if any(c.isalpha() for c in text or "")]
+    for given in (docs, docs.withColumn("lang", F.lit(None).cast("string"))):
+        kept = language.drop_undetermined(given)
+        assert kept.columns == docs.columns
+        assert sorted(row.doc_id for row in kept.collect()) == lettered
+
+
 def test_quality(docs, rows):
     found = _by_id(quality.repetition_quality(docs))
     for key, text, *_ in rows:
