@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ridepulse.functions import reporting_windows as rw
 from ridepulse.functions.time import Span, ts_lit, utc
-from ridepulse.operators.merge import latest_profile, merge_profiles
+from ridepulse.operators.merge import merge_profiles
 from ridepulse.operators.profile import build_profile
 from ridepulse.sources.snapshots import Commit, ProfileStore, write_batch_table
 from ridepulse.sources.tables import Sources
@@ -56,17 +56,24 @@ def refresh_profile(
     Raises :class:`~ridepulse.sources.snapshots.BatchOverlap` when ``span``
     starts before the latest snapshot's covered end, and
     :class:`~ridepulse.sources.snapshots.BatchGap` when it starts after it,
-    unless ``allow_gap``.  ``work_folder`` is a new
-    folder for this run's batch table.
+    unless ``allow_gap``.  The batch table goes below ``work_folder``; a run that
+    stopped can be repeated with the same one.
     """
     spark = store.spark
     base = store.check_batch(span, allow_gap)
     as_of = utc(as_of) if as_of is not None else span.end
     batch = write_batch_table(spark, build_profile(src, span, as_of), f"{work_folder}/batch", span, as_of)
-    stored = latest_profile(store.read(base))
     stamp = refresh_time or _now()
-    merged = merge_profiles(stored, batch).withColumn("updated_at", ts_lit(stamp))
-    commit = store.write(merged, base.covered_start, span.end, "refresh", expect_version=base.version, end_inclusive=span.end_inclusive)
+    merged = merge_profiles(store.current(base), batch).withColumn("updated_at", ts_lit(stamp))
+    commit = store.write(
+        merged,
+        base.covered_start,
+        span.end,
+        "refresh",
+        expect_version=base.version,
+        end_inclusive=span.end_inclusive,
+        one_row_per_key=True,
+    )
     return RefreshResult(commit, batch, store.read(commit))
 
 
@@ -105,7 +112,9 @@ def rebuild_profile(
         F.lit(None).cast("double").alias("probability"),
         ts_lit(stamp).alias("updated_at"),
     )
-    commit = store.write(snapshot, span.start, span.end, "rebuild", end_inclusive=span.end_inclusive)
+    commit = store.write(
+        snapshot, span.start, span.end, "rebuild", end_inclusive=span.end_inclusive, one_row_per_key=True, progress={}
+    )
     return RefreshResult(commit, batch, store.read(commit))
 
 

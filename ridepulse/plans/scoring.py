@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from ridepulse import schemas
 from ridepulse.model.features import churn_features, scoring_cohort
 from ridepulse.model.stacking import score
-from ridepulse.operators.merge import latest_profile
 from ridepulse.sources.snapshots import Commit, ProfileStore
 
 
@@ -58,10 +57,18 @@ def scoring_job(store: ProfileStore, model: PipelineModel, since: datetime | str
     base = store.latest()
     if base is None:
         raise FileNotFoundError(f"no snapshot committed in {store.root}")
-    stored = latest_profile(store.read(base))
+    stored = store.current(base)
     scores = score_profiles(stored, model, since)
     written = write_back_scores(stored, scores)
-    commit = store.write(written, base.covered_start, base.covered_end, "scores", expect_version=base.version, end_inclusive=base.end_inclusive)
+    commit = store.write(
+        written,
+        base.covered_start,
+        base.covered_end,
+        "scores",
+        expect_version=base.version,
+        end_inclusive=base.end_inclusive,
+        one_row_per_key=True,
+    )
     snapshot = store.read(commit)
     scored_ids = churn_features(scoring_cohort(stored, since)).select("rider_id")
     result = snapshot.join(scored_ids, "rider_id", "left_semi").select("rider_id", "churn_status", "probability")

@@ -63,3 +63,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder; callers pass only what they made themselves in this run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)

@@ -1,31 +1,32 @@
 """Versioned snapshots of the stored profile.
 
-Plain Parquet has no ``MERGE INTO``, so every refresh writes a whole new
-snapshot and never overwrites the one it read.  A store is a folder::
+Plain Parquet has no ``MERGE INTO``, so nothing is ever changed in place.  A
+table is a folder::
 
-    <root>/data/<version>-<attempt>/   Parquet files of one snapshot
+    <root>/data/<version>-<attempt>/   Parquet files
     <root>/_log/<version>.json         the commit record of that version
 
 Writing data and committing are separate steps.  The data goes to a fresh
-attempt folder; the commit record, created exclusively, names that folder and
-the time range the snapshot covers.  A run stopped before its commit leaves
-an unreferenced attempt folder that readers ignore; rerunning writes a new
-attempt and commits it, so the result is the same.  A batch is refused when it
-starts before the covered end of the latest snapshot, so activity cannot be
-counted twice.
+attempt folder; the commit record, created exclusively, names the folders that
+make up the version and the time range it covers.  A refresh writes the whole
+profile anew; a stream or a load appends, so its version has the folders of the
+one before and one more.  A run stopped before its commit leaves an unreferenced
+attempt folder that readers ignore; rerunning writes a new attempt and commits
+it, so the result is the same.  A batch is refused when it starts before the
+covered end of the latest snapshot, so activity cannot be counted twice.
 """
 
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ridepulse import schemas
 from ridepulse.functions.time import Span, utc
+from ridepulse.operators.merge import latest_profile
 from ridepulse.sources import fs
 from ridepulse.sources.tables import validate_schema
 
@@ -41,20 +42,35 @@ class BatchOverlap(ValueError):
 @dataclass(frozen=True)
 class Commit:
     version: int
-    data: str
+    #: Folders whose rows together are this version.
+    parts: tuple[str, ...]
     covered_start: datetime | None
     covered_end: datetime | None
     kind: str
     written_at: datetime
     #: Whether the covered end itself is covered; None where either may follow.
     end_inclusive: bool | None = None
+    #: Whether no key can have more than one row.
+    one_row_per_key: bool = False
+    #: How far each recurring writer has come, by its name; handed on from version to version.
+    progress: dict[str, dict] = field(default_factory=dict)
 
     @classmethod
     def from_json(cls, d: dict) -> "Commit":
         def t(v):
             return None if v is None else utc(v)
 
-        return cls(int(d["version"]), d["data"], t(d.get("covered_start")), t(d.get("covered_end")), d["kind"], utc(d["written_at"]), d.get("end_inclusive"))
+        return cls(
+            version=int(d["version"]),
+            parts=tuple(d["parts"]),
+            covered_start=t(d.get("covered_start")),
+            covered_end=t(d.get("covered_end")),
+            kind=d["kind"],
+            written_at=utc(d["written_at"]),
+            end_inclusive=d.get("end_inclusive"),
+            one_row_per_key=d.get("one_row_per_key", False),
+            progress=d.get("progress", {}),
+        )
 
 
 def _iso(v: datetime | None) -> str | None:
@@ -74,6 +90,7 @@ class VersionedTable:
         self.schema = schema
         self.fmt = fmt
         self.csv_options = dict(csv_options or {})
+        self._made: set[str] = set()
 
     @property
     def log_dir(self) -> str:
@@ -90,15 +107,18 @@ class VersionedTable:
             return None
         return Commit.from_json(fs.read_json(self.spark, f"{self.log_dir}/{max(names)}"))
 
+    def commit(self, version: int) -> Commit:
+        return Commit.from_json(fs.read_json(self.spark, f"{self.log_dir}/{version:06d}.json"))
+
     def read(self, commit: Commit | None = None) -> DataFrame:
         """The rows of a version (the latest by default)."""
         commit = commit or self.latest()
         if commit is None:
             raise FileNotFoundError(f"nothing committed in {self.root}")
-        path = f"{self.root}/{commit.data}"
+        paths = [f"{self.root}/{part}" for part in commit.parts]
         if self.fmt == "csv":
-            return self.spark.read.schema(self.schema).options(**self.csv_options).csv(path)
-        return self.spark.read.schema(self.schema).parquet(path)
+            return self.spark.read.schema(self.schema).options(**self.csv_options).csv(paths)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _write_data(self, df: DataFrame, path: str) -> None:
         if self.fmt == "csv":
@@ -114,11 +134,15 @@ class VersionedTable:
         kind: str = "write",
         expect_version: int | None = None,
         end_inclusive: bool | None = None,
+        one_row_per_key: bool = False,
+        progress: dict[str, dict] | None = None,
+        append: bool = False,
     ) -> Commit:
-        """Write ``df`` as the next version and commit it.
+        """Write ``df`` as the next version, or with ``append`` add it to the latest one, and commit.
 
         ``expect_version`` is the version the new one follows; the commit fails
-        when another run has committed in between.
+        when another run has committed in between.  ``progress`` adds to what the
+        latest version records of its writers; an empty one clears that.
         """
         df = validate_schema(df, self.schema, "versioned table")
         latest = self.latest()
@@ -128,25 +152,61 @@ class VersionedTable:
         version = current + 1
         data = f"data/{version:06d}-{uuid.uuid4().hex}"
         self._write_data(df, f"{self.root}/{data}")
+        known = latest.progress if latest and progress != {} else {}
         record = {
             "version": version,
-            "data": data,
+            "parts": [*(latest.parts if latest and append else ()), data],
             "covered_start": _iso(covered_start),
             "covered_end": _iso(covered_end),
             "kind": kind,
             "end_inclusive": end_inclusive,
+            "one_row_per_key": one_row_per_key,
+            "progress": {**known, **(progress or {})},
             "written_at": datetime.now(timezone.utc).isoformat(),
         }
-        fs.create_exclusive(self.spark, f"{self.log_dir}/{version:06d}.json", record)
+        log = f"{version:06d}.json"
+        fs.create_exclusive(self.spark, f"{self.log_dir}/{log}", record)
+        self._made |= {data, log}
         return Commit.from_json(record)
 
+    def expire(self, keep: int) -> list[int]:
+        """Delete all but the newest ``keep`` versions and return the numbers of those deleted.
+
+        Only versions that this object wrote are deleted, and only data that no
+        version kept still needs; one that a writer started from stays as well.  The record goes first, so a stop halfway leaves
+        no version that can't be read.
+        """
+        if keep < 1:
+            raise ValueError("the newest version always stays")
+        commits = self.commits()
+        bases = {writer.get("base") for writer in commits[-1].progress.values()} if commits else set()
+        old = [c for c in commits[:-keep] if f"{c.version:06d}.json" in self._made and c.version not in bases]
+        gone = {commit.version for commit in old}
+        needed = {part for commit in commits if commit.version not in gone for part in commit.parts}
+        for commit in old:
+            fs.remove(self.spark, f"{self.log_dir}/{commit.version:06d}.json")
+            for part in set(commit.parts) & self._made - needed:
+                fs.remove(self.spark, f"{self.root}/{part}")
+                self._made.remove(part)
+        return sorted(gone)
+
 
 class ProfileStore(VersionedTable):
-    """Snapshots of the stored profile; batches must start where the latest ends."""
+    """Snapshots of the stored profile; batches must start where the latest ends.
+
+    A version can have several rows of one rider, of which the newest counts:
+    :meth:`current` is what refresh, scoring and other readers take.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema=schemas.STORED_PROFILE) -> None:
         super().__init__(spark, root, schema, "parquet")
 
+    def current(self, commit: Commit | None = None) -> DataFrame:
+        """The current row of each rider in a version (the latest by default)."""
+        commit = commit or self.latest()
+        rows = self.read(commit)
+        return rows if commit.one_row_per_key else latest_profile(rows)
+
     def check_batch(self, span: Span, allow_gap: bool = False) -> Commit:
         """The latest commit, after checking that ``span`` continues exactly from its covered end.
 
@@ -172,9 +232,11 @@ class ProfileStore(VersionedTable):
 def write_batch_table(spark: SparkSession, df: DataFrame, folder: str, span: Span, as_of: datetime) -> DataFrame:
     """Write a batch profile with its bounds recorded beside it, and read it back.
 
-    The bounds go to ``<folder>/_batch.json``; the returned DataFrame reads the
+    The bounds go to ``_batch.json`` in a new folder below ``folder``, so a run that
+    stopped can be repeated with the same one.  The returned DataFrame reads the
     written files, so later steps do not recompute the batch.
     """
+    folder = f"{folder}/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(f"{folder}/rows")
     fs.create_exclusive(
         spark,
@@ -188,94 +250,3 @@ def write_batch_table(spark: SparkSession, df: DataFrame, folder: str, span: Spa
         },
     )
     return spark.read.schema(df.schema).parquet(f"{folder}/rows")
-
-
-class BucketedVersions:
-    """Versions of a keyed table stored as hash buckets, rewritten bucket by bucket.
-
-    Rows go to bucket ``pmod(xxhash64(key), buckets)``.  A commit record maps
-    each non-empty bucket to the folder holding its rows; an upsert rewrites
-    only the buckets its keys fall in and carries the other folders over
-    unchanged, so the cost of a small upsert does not grow with the table.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema, key: str, buckets: int = 64) -> None:
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.key = key
-        self.buckets = buckets
-
-    @property
-    def log_dir(self) -> str:
-        return f"{self.root}/_log"
-
-    def latest(self) -> dict | None:
-        names = [n for n in fs.list_names(self.spark, self.log_dir) if n.endswith(".json")]
-        if not names:
-            return None
-        return fs.read_json(self.spark, f"{self.log_dir}/{max(names)}")
-
-    def bucket_of(self, column: str | None = None):
-        return F.pmod(F.xxhash64(F.col(column or self.key)), F.lit(self.buckets)).cast("int")
-
-    def read(self, record: dict | None = None) -> DataFrame:
-        record = record or self.latest()
-        if record is None:
-            raise FileNotFoundError(f"nothing committed in {self.root}")
-        paths = [f"{self.root}/{p}" for p in record["buckets"].values()]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def _write(self, rows: DataFrame, previous: dict | None, touched: list[int] | None, kind: str) -> dict:
-        version = 1 + (previous["version"] if previous else 0)
-        folder = f"data/{version:06d}-{uuid.uuid4().hex}"
-        rows = validate_schema(rows, self.schema, "bucketed table").withColumn("_bucket", self.bucket_of())
-        rows.write.mode("errorifexists").partitionBy("_bucket").parquet(f"{self.root}/{folder}")
-        written = {
-            int(n.split("=", 1)[1]): f"{folder}/{n}"
-            for n in fs.list_names(self.spark, f"{self.root}/{folder}")
-            if n.startswith("_bucket=")
-        }
-        carried = dict(previous["buckets"]) if previous else {}
-        if touched is None:
-            carried = {}
-        else:
-            for b in touched:
-                carried.pop(str(b), None)
-        buckets = {str(b): p for b, p in carried.items()}
-        buckets.update({str(b): p for b, p in written.items()})
-        record = {
-            "version": version,
-            "buckets": buckets,
-            "kind": kind,
-            "written_at": datetime.now(timezone.utc).isoformat(),
-        }
-        fs.create_exclusive(self.spark, f"{self.log_dir}/{version:06d}.json", record)
-        return record
-
-    def write_all(self, rows: DataFrame, kind: str = "write") -> dict:
-        """Commit ``rows`` as the whole next version."""
-        return self._write(rows, self.latest(), None, kind)
-
-    def upsert(self, fresh: DataFrame, keys: DataFrame, kind: str = "upsert") -> dict:
-        """Replace the rows of ``keys`` with ``fresh`` (rows of those keys), rewriting only their buckets.
-
-        The set of touched bucket numbers (at most ``buckets`` values) is the
-        only thing brought to the driver.
-        """
-        previous = self.latest()
-        if previous is None:
-            raise FileNotFoundError(f"nothing committed in {self.root}")
-        touched = sorted(r[0] for r in keys.select(self.bucket_of().alias("b")).distinct().collect())
-        if not touched:
-            return previous
-        old_paths = [f"{self.root}/{previous['buckets'][str(b)]}" for b in touched if str(b) in previous["buckets"]]
-        if old_paths:
-            old = self.spark.read.schema(self.schema).parquet(*old_paths)
-        else:
-            old = self.spark.createDataFrame([], self.schema)
-        kept = old.join(keys.select(self.key), self.key, "left_anti")
-        rows = kept.unionByName(fresh.select(*self.schema.fieldNames()))
-        return self._write(rows, previous, touched, kind)

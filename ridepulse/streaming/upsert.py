@@ -11,17 +11,19 @@ streaming query with one checkpoint drives every micro-batch through
 2. find the **affected riders**: riders of the new searches and bookings, and
    the riders (through any landed booking) of the new rides and cancellations;
 3. **recompute** those riders' batch profile from all their landed facts with
-   the batch operators, and merge it with their base stored row;
-4. **upsert**: the profile is kept as hash buckets of ``rider_id``; the next
-   version rewrites only the buckets of the affected riders (their old rows
-   out, recomputed rows in) and carries every other bucket over.
-
-Recomputing from landed facts keeps distinct counts exact across micro-batches,
-lets a ride that arrived before its booking reach the rider once the booking
-lands, and merges ``rides_in_first_30_days`` with the base exactly once.
-Landed rows are de-duplicated on read, so a micro-batch replayed after a
-restart (``foreachBatch`` is at-least-once) changes nothing; the stream's
-checkpoint records which files were consumed, so none is lost.
+   the batch operators, and merge it with their row in the snapshot that the
+   stream started from;
+4. **commit** the recomputed rows to the profile store, added to its latest
+   version together with the number of the micro-batch.
+
+So the stream keeps the one stored profile current that refreshes and scoring
+read.  Recomputing from landed facts keeps distinct counts exact across
+micro-batches, lets a ride that arrived before its booking reach the rider once
+the booking lands, and merges ``rides_in_first_30_days`` with the base exactly once.
+A micro-batch replayed after a restart (``foreachBatch`` is at-least-once) finds its
+number in the store and is skipped; rows that it landed twice count once, as all
+measures are of distinct items.  The stream's checkpoint records which files
+were consumed, so none is lost.
 """
 
 from __future__ import annotations
@@ -39,7 +41,7 @@ from ridepulse.functions.time import Span, ts_lit, utc
 from ridepulse.operators.merge import latest_profile, merge_profiles
 from ridepulse.operators.profile import build_profile
 from ridepulse.sources import fs
-from ridepulse.sources.snapshots import BucketedVersions
+from ridepulse.sources.snapshots import Commit, ProfileStore
 from ridepulse.sources.tables import Sources
 
 STREAMED = ("searches", "bookings", "cancellations", "rides")
@@ -56,7 +58,8 @@ def _event_schema() -> T.StructType:
 EVENTS = _event_schema()
 
 
-def _tagged(df: DataFrame, name: str) -> DataFrame:
+def tagged(df: DataFrame, name: str) -> DataFrame:
+    """Rows of a source as events."""
     cols = []
     for f in EVENTS.fields:
         if f.name == "kind":
@@ -91,64 +94,109 @@ def event_stream(spark: SparkSession, paths: dict[str, str], max_files_per_trigg
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(stream_path(paths[name]))
         )
-        tagged = _tagged(s, name)
-        out = tagged if out is None else out.unionByName(tagged)
+        events = tagged(s, name)
+        out = events if out is None else out.unionByName(events)
     return out
 
 
+class StreamSuperseded(RuntimeError):
+    """The stored profile has gone on without the stream, which can't add to it any more."""
+
+
+#: Folders of a profile version beyond which a micro-batch writes the whole profile anew.
+MOST_PARTS = 32
+
+
 @dataclass
 class ProfileUpserter:
-    """Folds micro-batches of source rows into a versioned profile.
+    """Folds micro-batches of source rows into the stored profile.
 
-    ``base`` is the stored profile the stream starts from (any rows per rider;
-    the latest is used), ``riders`` the riders table, ``span`` the window of
-    facts to count and ``as_of`` the instant ``days_since_reg`` is measured at.
-    ``folder`` is a new folder for this stream's landed rows and profile versions.
+    ``store`` holds the profile, which must end where ``span``, the window of facts
+    to count, begins; ``riders`` is the riders table and ``as_of`` the instant
+    ``days_since_reg`` is measured at.  ``folder`` holds this stream's landed rows
+    and names it in the store; a restart takes the same one.
     """
 
-    spark: SparkSession
-    base: DataFrame
+    store: ProfileStore
     riders: DataFrame
     span: Span
     as_of: datetime
     folder: str
-    buckets: int = 64
 
     def __post_init__(self) -> None:
         self.as_of = utc(self.as_of)
-        self.profile = BucketedVersions(self.spark, f"{self.folder}/profile", schemas.STORED_PROFILE, "rider_id", self.buckets)
+        self.spark = self.store.spark
+
+    @property
+    def name(self) -> str:
+        return f"stream {self.folder}"
 
     def _landing(self, name: str) -> str:
         return f"{self.folder}/landing/{name}"
 
     def landed(self, name: str) -> DataFrame:
-        """All landed rows of a source, exact repeats removed."""
+        """All landed rows of a source, repeats included."""
         path = self._landing(name)
         declared = schemas.SOURCES[name]
         if not fs.exists(self.spark, path):
             return self.spark.createDataFrame([], declared)
-        return self.spark.read.schema(declared).parquet(path).dropDuplicates()
-
-    def _sources(self, riders_filter: DataFrame | None) -> Sources:
-        tables = {name: self.landed(name) for name in STREAMED}
-        if riders_filter is not None:
-            ids = riders_filter.select("rider_id")
-            tables["searches"] = tables["searches"].join(ids, "rider_id", "left_semi")
-            bookings = tables["bookings"].join(ids, "rider_id", "left_semi")
+        return self.spark.read.schema(declared).parquet(path)
+
+    def _sources(self, riders: DataFrame | None) -> Sources:
+        """The landed facts of ``riders``; with none given, no facts at all."""
+        if riders is None:
+            tables = {name: self.spark.createDataFrame([], schemas.SOURCES[name]) for name in STREAMED}
+        else:
+            ids = riders.select("rider_id")
+            bookings = self.landed("bookings").join(ids, "rider_id", "left_semi")
             booking_ids = bookings.select("booking_id").distinct()
-            tables["bookings"] = bookings
-            tables["cancellations"] = tables["cancellations"].join(booking_ids, "booking_id", "left_semi")
-            tables["rides"] = tables["rides"].join(booking_ids, "booking_id", "left_semi")
-        tables["riders"] = self.riders
-        return Sources(self.spark, None, tables)
+            tables = {
+                "searches": self.landed("searches").join(ids, "rider_id", "left_semi"),
+                "bookings": bookings,
+                "cancellations": self.landed("cancellations").join(booking_ids, "booking_id", "left_semi"),
+                "rides": self.landed("rides").join(booking_ids, "booking_id", "left_semi"),
+            }
+        return Sources(self.spark, None, {**tables, "riders": self.riders})
 
     def start(self, refresh_time: datetime) -> None:
-        """The first version: the base merged with riders registered in the window."""
-        if self.profile.latest() is not None:
+        """Give riders registered in the window their row; a restarted stream goes on as it was."""
+        latest = self.store.latest()
+        if latest is not None and self.name in latest.progress:
             return
+        if fs.exists(self.spark, f"{self.folder}/landing"):
+            raise StreamSuperseded(self.folder)
+        base = self.store.check_batch(self.span)
         batch = build_profile(self._sources(None), self.span, self.as_of)
-        merged = merge_profiles(latest_profile(self.base), batch).withColumn("updated_at", ts_lit(refresh_time))
-        self.profile.write_all(merged, "stream-start")
+        self._commit(batch, batch.select("rider_id"), base, {"base": base.version, "batch": -1}, refresh_time)
+
+    def _commit(self, batch: DataFrame, riders: DataFrame, latest: Commit, progress: dict, refresh_time: datetime) -> None:
+        """Replace the rows of ``riders``, given their batch profile of everything landed so far."""
+        base = self.store.read(self.store.commit(progress["base"])).join(riders, "rider_id", "left_semi")
+        # Scores written since the stream began stay, and the new row must be the newest of its rider.
+        current = latest_profile(self.store.read(latest).join(riders, "rider_id", "left_semi")).select(
+            "rider_id", "churn_status", "probability", (F.col("updated_at") + F.expr("INTERVAL 1 MICROSECOND")).alias("later")
+        )
+        fresh = (
+            merge_profiles(latest_profile(base), batch)
+            .drop("churn_status", "probability")
+            .join(current, "rider_id", "left")
+            .withColumn("updated_at", F.greatest(ts_lit(refresh_time), "later"))
+            .select(*schemas.STORED_PROFILE.fieldNames())
+        )
+        append = len(latest.parts) < MOST_PARTS
+        if not append:
+            fresh = self.store.current(latest).join(riders, "rider_id", "left_anti").unionByName(fresh)
+        self.store.write(
+            fresh,
+            latest.covered_start,
+            self.span.end,
+            "stream",
+            expect_version=latest.version,
+            end_inclusive=self.span.end_inclusive,
+            one_row_per_key=not append,
+            progress={self.name: progress},
+            append=append,
+        )
 
     def affected_riders(self, events: DataFrame) -> DataFrame:
         searches = _untagged(events, "searches").select("rider_id")
@@ -163,26 +211,24 @@ class ProfileUpserter:
         return searches.unionByName(bookings).unionByName(via).where(F.col("rider_id").isNotNull()).distinct()
 
     def fold(self, events: DataFrame, batch_id: int, refresh_time: datetime) -> None:
-        """Land one micro-batch and upsert the riders it touches."""
+        """Land one micro-batch and commit the riders it touches; one committed before changes nothing."""
+        latest = self.store.latest()
+        progress = latest.progress.get(self.name)
+        if progress is None or latest.covered_end != self.span.end:
+            raise StreamSuperseded(self.folder)
+        if batch_id <= progress["batch"]:
+            return
         events = events.persist()
         try:
             for name in STREAMED:
-                rows = _untagged(events, name)
-                rows.write.mode("append").parquet(self._landing(name))
-            affected = self.affected_riders(events)
-            affected = affected.persist()
-            batch = build_profile(self._sources(affected), self.span, self.as_of)
-            base_rows = latest_profile(self.base).join(affected, "rider_id", "left_semi")
-            # Riders registered in the window keep their row even without facts.
-            fresh = merge_profiles(base_rows, batch).join(affected, "rider_id", "left_semi")
-            self.profile.upsert(fresh.withColumn("updated_at", ts_lit(refresh_time)), affected, f"stream-batch-{batch_id}")
+                _untagged(events, name).write.mode("append").parquet(self._landing(name))
+            affected = self.affected_riders(events).persist()
+            batch = build_profile(self._sources(affected), self.span, self.as_of).join(affected, "rider_id", "left_semi")
+            self._commit(batch, affected, latest, {**progress, "batch": batch_id}, refresh_time)
             affected.unpersist()
         finally:
             events.unpersist()
 
-    def result(self) -> DataFrame:
-        return self.profile.read()
-
 
 def run_stream(
     upserter: ProfileUpserter,
@@ -191,7 +237,7 @@ def run_stream(
     refresh_time: datetime,
     max_files_per_trigger: int = 1,
 ) -> DataFrame:
-    """Process every available file of the four streams and return the upserted profile."""
+    """Process every available file of the four streams and return the stored profile."""
     upserter.start(refresh_time)
     events = event_stream(upserter.spark, paths, max_files_per_trigger)
     query = (
@@ -203,4 +249,4 @@ def run_stream(
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
-    return upserter.result()
+    return upserter.store.current()

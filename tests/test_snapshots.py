@@ -2,27 +2,39 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from ridepulse.functions.time import Span, utc
-from ridepulse.sources.snapshots import BatchGap, BatchOverlap, BucketedVersions, ProfileStore
+from ridepulse.sources.snapshots import BatchGap, BatchOverlap, ProfileStore
 from ridepulse import schemas
 
 
-def test_bucketed_upsert_rewrites_only_touched_buckets(spark):
-    root = os.path.join(tempfile.mkdtemp(prefix="ridepulse-buckets-"), "t")
-    schema = "rider_id string, n long"
-    table = BucketedVersions(spark, root, spark.createDataFrame([], schema).schema, "rider_id", buckets=8)
-    rows = spark.range(200).select(F.concat(F.lit("r"), F.col("id").cast("string")).alias("rider_id"), F.col("id").alias("n"))
-    first = table.write_all(rows)
-    keys = spark.createDataFrame([("r7",), ("new",)], "rider_id string")
-    fresh = spark.createDataFrame([("r7", 700), ("new", 1)], schema)
-    second = table.upsert(fresh, keys)
-    changed = {b for b, p in second["buckets"].items() if first["buckets"].get(b) != p}
-    assert 1 <= len(changed) <= 2
-    assert len(second["buckets"]) >= len(first["buckets"])
-    got = {r.rider_id: r.n for r in table.read().collect()}
-    assert len(got) == 201 and got["r7"] == 700 and got["new"] == 1 and got["r8"] == 8
+def _profile(spark, rows):
+    """Stored rows of the given riders, all other values null."""
+    wide = spark.createDataFrame(rows, "rider_id string, total_bookings long, updated_at timestamp")
+    return spark.createDataFrame([], schemas.STORED_PROFILE).unionByName(wide, allowMissingColumns=True)
+
+
+def test_appended_rows_replace_older_ones_of_their_rider(spark):
+    store = ProfileStore(spark, os.path.join(tempfile.mkdtemp(prefix="ridepulse-append-"), "s"))
+    store.write(_profile(spark, [("a", 1, utc("2025-02-01")), ("b", 1, utc("2025-02-01"))]), progress={"job": {"n": 1}})
+    second = store.write(_profile(spark, [("b", 2, utc("2025-02-02"))]), append=True)
+    assert len(second.parts) == 2 and second.progress == {"job": {"n": 1}}
+    assert {row.rider_id: row.total_bookings for row in store.current().collect()} == {"a": 1, "b": 2}
+    assert store.read(store.commit(1)).count() == 2
+    assert store.write(_profile(spark, []), progress={}).progress == {}
+
+
+def test_expiry_keeps_the_newest_versions_and_what_they_need(spark):
+    store = ProfileStore(spark, os.path.join(tempfile.mkdtemp(prefix="ridepulse-expiry-"), "s"))
+    for day in (1, 2):
+        store.write(_profile(spark, [("a", day, utc(f"2025-02-0{day}"))]))
+    third = store.write(_profile(spark, [("b", 3, utc("2025-02-03"))]), append=True)
+    # Another object didn't write these versions, so it deletes none.
+    assert ProfileStore(spark, store.root).expire(1) == []
+    assert store.expire(1) == [1, 2] and store.expire(1) == []
+    assert store.latest() == third and sorted(row.rider_id for row in store.current().collect()) == ["a", "b"]
+    with pytest.raises(ValueError):
+        store.expire(0)
 
 
 def test_store_refuses_batches_before_its_end(spark):
@@ -63,7 +75,14 @@ def test_refresh_after_a_stop_gives_the_same_snapshot(spark, sf001):
     refresh_profile(clean, src, BATCH, os.path.join(base, "w1"), BATCH_END, stamp)
 
     stopped = seed_store(spark, os.path.join(base, "stopped"), src.stored_profile, SNAPSHOT_END)
-    # A run that stopped after writing part of its data and before its commit.
+
+    # A run that stops after its batch table is written and before its commit.
+    class Stopped(ProfileStore):
+        def write(self, *args, **kwargs):
+            raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError, match="stopped"):
+        refresh_profile(Stopped(spark, stopped.root), src, BATCH, os.path.join(base, "w2"), BATCH_END, stamp)
     src.stored_profile.limit(5).write.parquet(os.path.join(stopped.root, "data", "000002-stopped"))
     refresh_profile(stopped, src, BATCH, os.path.join(base, "w2"), BATCH_END, stamp)
 

@@ -5,11 +5,15 @@ import tempfile
 import time
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
+from ridepulse import schemas
+from ridepulse.functions.time import Span
 from ridepulse.plans import profile_queries as pq
+from ridepulse.plans.refresh import refresh_profile, seed_store
 from ridepulse.sources.tables import Sources
-from ridepulse.streaming.upsert import STREAMED, ProfileUpserter, run_stream
+from ridepulse.streaming.upsert import STREAMED, ProfileUpserter, StreamSuperseded, event_stream, run_stream, tagged
 from tests.oracle import assert_same
 
 
@@ -34,12 +38,29 @@ def test_many_micro_batches_match_the_batch_merge(spark, sf001):
     # The same search rows again in a later file: duplicates across micro-batches.
     searches.limit(200).coalesce(1).write.parquet(os.path.join(paths["searches"], "again"))
 
-    upserter = ProfileUpserter(spark, src.stored_profile, src.riders, pq.BATCH, pq.BATCH_END, os.path.join(scratch, "state"))
+    store = seed_store(spark, os.path.join(scratch, "store"), src.stored_profile, pq.SNAPSHOT_END)
+    upserter = ProfileUpserter(store, src.riders, pq.BATCH, pq.BATCH_END, os.path.join(scratch, "stream"))
     stamp = datetime(2025, 4, 1, 1, 0, tzinfo=timezone.utc)
-    result = run_stream(upserter, {k: os.path.join(v, "*") for k, v in paths.items()}, os.path.join(scratch, "ck"), stamp)
-    assert upserter.profile.latest()["version"] > 2
+    patterns = {name: os.path.join(path, "*") for name, path in paths.items()}
+    result = run_stream(upserter, patterns, os.path.join(scratch, "ck"), stamp)
+    version = store.latest().version
+    assert version > 3
     assert_same(result.drop("updated_at"), sf001, pq.PROFILE_MERGE_SQL)
 
-    # A restart with the same checkpoint finds nothing new and keeps the result.
-    again = run_stream(upserter, {k: os.path.join(v, "*") for k, v in paths.items()}, os.path.join(scratch, "ck"), stamp)
+    # A restart with the same checkpoint finds nothing new, and a replayed micro-batch changes nothing.
+    again = run_stream(upserter, patterns, os.path.join(scratch, "ck"), stamp)
+    upserter.fold(event_stream(spark, patterns), 0, stamp)
+    assert store.latest().version == version
+    # A stream that lost its checkpoint reads all files again, and counts nothing twice.
+    progress = store.latest().progress[upserter.name]
+    replay = spark.read.schema(schemas.SEARCHES).parquet(patterns["searches"])
+    upserter.fold(tagged(replay, "searches"), progress["batch"] + 1, stamp)
+    assert store.latest().version == version + 1
+    assert_same(store.current().drop("updated_at"), sf001, pq.PROFILE_MERGE_SQL)
     assert_same(again.drop("updated_at"), sf001, pq.PROFILE_MERGE_SQL)
+
+    # Later batches go on from the streamed profile; then the stream can't add to it any more.
+    later = Span.after(pq.BATCH_END, "2025-04-02 00:00:00")
+    refresh_profile(store, src, later, os.path.join(scratch, "work"))
+    with pytest.raises(StreamSuperseded):
+        upserter.fold(tagged(replay, "searches"), progress["batch"] + 2, stamp)
