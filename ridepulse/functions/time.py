@@ -34,6 +34,12 @@ def ts_lit(value: datetime | str) -> Column:
     return F.lit(utc(value))
 
 
+def local_time(column: Column | str, offset_minutes: int) -> Column:
+    """The clock time ``offset_minutes`` east of UTC, as a timestamp of the UTC session."""
+    column = F.col(column) if isinstance(column, str) else column
+    return column + F.expr(f"INTERVAL '{offset_minutes}' MINUTE")
+
+
 def whole_days(start: Column | str, end: Column | str) -> Column:
     """Elapsed whole days from ``start`` to ``end``, rounded down.
 

@@ -1,11 +1,13 @@
 """Build one activity profile row per rider from a batch window.
 
-The profile is assembled without joins: each part (registration, searches,
-bookings, rides) is reduced to at most one row per rider, the parts are stacked
-with ``unionByName`` and one final aggregate grouped by ``rider_id`` combines
-them.  That is one shuffle of rider-level rows with map-side combining, and it
-yields exactly one row per rider by construction.  The population is every
-rider with a registration, search, booking or completed ride in the window.
+Each part (registrations in the window, searches, bookings, rides) is reduced to
+at most one row per rider, the parts are stacked with ``unionByName`` and one
+final aggregate grouped by ``rider_id`` combines them.  That is one shuffle of
+rider-level rows with map-side combining, and it yields exactly one row per rider
+by construction.  The population is every rider with a registration, search,
+booking or completed ride in the window; only these pass through the aggregate.
+When they registered, whenever that was, is joined to the result, which is
+partitioned by rider already.
 """
 
 from __future__ import annotations
@@ -26,10 +28,11 @@ WINDOWED_SOURCES = ("riders", "searches", "bookings", "cancellations", "rides")
 
 
 def profile_parts(
-    src: Sources, span: Span, as_written_rides: bool = False, spans: dict[str, Span] | None = None
+    src: Sources, registered: DataFrame, span: Span, as_written_rides: bool = False, spans: dict[str, Span] | None = None
 ) -> list[DataFrame]:
-    """The rider-level parts of a batch profile, each with an ``in_batch`` flag.
+    """The rider-level parts of a batch profile.
 
+    ``registered`` is :func:`activity.registrations` of the riders table.
     ``as_written_rides`` switches the booking rows that count as rides to the
     inverted status test (see :func:`activity.ride_rows`).  ``spans`` gives single
     sources another window than ``span``; that of cancellations selects, among
@@ -38,13 +41,8 @@ def profile_parts(
     spans = spans or {}
     if unknown := set(spans).difference(WINDOWED_SOURCES):
         raise ValueError(f"no such source: {', '.join(sorted(unknown))}")
-    registered = activity.registrations(src.riders)
-    regs = registered.select(
-        "rider_id",
-        "registered_on",
-        spans.get("riders", span).contains("registered_on").alias("in_batch"),
-    )
-    searches = activity.search_stats(src.searches, spans.get("searches", span)).withColumn("in_batch", F.lit(True))
+    regs = registered.where(spans.get("riders", span).contains("registered_on")).select("rider_id")
+    searches = activity.search_stats(src.searches, spans.get("searches", span))
     facts = activity.booking_facts(
         src.bookings,
         src.cancellations,
@@ -53,18 +51,17 @@ def profile_parts(
         as_written_rides,
         spans.get("cancellations"),
     )
-    bookings = activity.booking_summary(facts).drop("completed_bookings").withColumn("in_batch", F.lit(True))
+    bookings = activity.booking_summary(facts).drop("completed_bookings")
     rides = (
         activity.completed_rides(src.rides, src.bookings, spans.get("rides", span))
         .groupBy("rider_id")
         .agg(*activity.ride_measures(True))
-        .withColumn("in_batch", F.lit(True))
     )
     return [regs, searches, bookings, rides]
 
 
-def assemble(parts: list[DataFrame], as_of: datetime | str) -> DataFrame:
-    """Combine rider-level parts into the batch profile schema.
+def assemble(parts: list[DataFrame], registered: DataFrame, as_of: datetime | str) -> DataFrame:
+    """Combine rider-level parts and registrations into the batch profile schema.
 
     Riders missing from a part get 0 in its counts, distances and fares and
     null timestamps and day gaps.
@@ -72,11 +69,11 @@ def assemble(parts: list[DataFrame], as_of: datetime | str) -> DataFrame:
     stacked = parts[0]
     for part in parts[1:]:
         stacked = stacked.unionByName(part, allowMissingColumns=True)
-    aggs = ["bool_or(in_batch) AS in_batch", "min(registered_on) AS registered_on"]
+    aggs = []
     aggs += [f"min({c}) AS {c}" for c in schemas.FIRST_DATES]
     aggs += [f"max({c}) AS {c}" for c in schemas.LAST_DATES]
     aggs += [f"sum({f.name}) AS {f.name}" for f in schemas.MEASURE_FIELDS]
-    combined = stacked.groupBy("rider_id").agg(*[F.expr(a) for a in aggs]).where(F.col("in_batch"))
+    combined = stacked.groupBy("rider_id").agg(*[F.expr(a) for a in aggs]).join(registered, "rider_id", "left")
     out = []
     for f in schemas.BATCH_PROFILE.fields:
         if f.name == "gap_in_first_n_last_booking":
@@ -107,4 +104,5 @@ def build_profile(
         if span.end is None:
             raise ValueError("as_of is required for a window without an end")
         as_of = span.end
-    return assemble(profile_parts(src, span, as_written_rides, spans), as_of)
+    registered = activity.registrations(src.riders)
+    return assemble(profile_parts(src, registered, span, as_written_rides, spans), registered, as_of)

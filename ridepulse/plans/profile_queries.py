@@ -332,6 +332,20 @@ def rider_profile_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 RIDER_PROFILE_BUILD_SQL = q.profile_sql(BATCH, BATCH_END)
 
 
+#: Activity counts from the first instant on, cancellations for bookings from the second on.
+ACTIVITY_SINCE = Span.after("2024-11-18 18:30:00")
+CANCELLATIONS_SINCE = Span.after("2024-12-01 18:30:00")
+
+
+def profile_build_source_cutoffs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profiles with a later start for cancellations than for the other sources."""
+    spans = {"cancellations": CANCELLATIONS_SINCE}
+    return profile.build_profile(_src(spark, tables_dir), ACTIVITY_SINCE, BATCH_END, spans=spans)
+
+
+PROFILE_BUILD_SOURCE_CUTOFFS_SQL = q.profile_sql(ACTIVITY_SINCE, BATCH_END, {"cancellations": CANCELLATIONS_SINCE})
+
+
 def backfill_profile_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profiles rebuilt from scratch over the backfill dates, committed as a new snapshot."""
     folder = new_run_folder(spark, "profile-rebuild")

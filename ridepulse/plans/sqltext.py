@@ -49,8 +49,15 @@ def latest(table: str, key: str, version: str) -> str:
     )
 
 
-def profile_ctes(span: Span) -> str:
-    """CTEs ``regs, s, pb, cf, b, rr, r, pop`` of the batch profile over ``span``."""
+def profile_ctes(span: Span, spans: dict[str, Span] | None = None) -> str:
+    """CTEs ``regs, s, pb, cf, b, rr, r, pop`` of the batch profile over ``span``.
+
+    ``spans`` has other windows for single sources.
+    """
+
+    def own(source: str, column: str) -> str:
+        return within(column, (spans or {}).get(source, span))
+
     variant_aggs = []
     for short, value in VARIANTS:
         n_rides, n_dist, n_fare = variant_columns(short)
@@ -67,7 +74,7 @@ s AS (
   SELECT rider_id, min(created_at) AS first_search_date, max(created_at) AS last_search_date,
          count(DISTINCT bap_sr_id) AS total_searches
   FROM searches
-  WHERE rider_id IS NOT NULL AND bap_sr_id IS NOT NULL AND {within('created_at', span)}
+  WHERE rider_id IS NOT NULL AND bap_sr_id IS NOT NULL AND {own('searches', 'created_at')}
   GROUP BY rider_id),
 pb AS (
   SELECT rider_id, booking_id,
@@ -75,14 +82,16 @@ pb AS (
          min(CASE WHEN booking_status = 'COMPLETED' THEN booking_created_at END) AS fd,
          max(CASE WHEN booking_status = 'COMPLETED' THEN booking_created_at END) AS ld
   FROM bookings
-  WHERE rider_id IS NOT NULL AND booking_id IS NOT NULL AND {within('booking_created_at', span)}
+  WHERE rider_id IS NOT NULL AND booking_id IS NOT NULL AND {own('bookings', 'booking_created_at')}
   GROUP BY rider_id, booking_id),
 cf AS (
   SELECT booking_id,
          bool_or(source = 'ByDriver') AS d,
          bool_or(source = 'ByUser') AS u,
          bool_or(source IN ('ByMerchant', 'ByApplication')) AS m
-  FROM cancellations GROUP BY booking_id),
+  FROM cancellations
+  WHERE booking_id IN (SELECT booking_id FROM bookings WHERE {own('cancellations', 'booking_created_at')})
+  GROUP BY booking_id),
 b AS (
   SELECT pb.rider_id,
          count(*) AS total_bookings,
@@ -106,14 +115,14 @@ rr AS (
          coalesce(x.chargeable_distance, 0) AS dist,
          coalesce(x.total_fare, 0) AS fare
   FROM rides x JOIN owners o ON x.booking_id = o.booking_id
-  WHERE x.status = 'COMPLETED' AND {within('x.created_at', span)}),
+  WHERE x.status = 'COMPLETED' AND {own('rides', 'x.created_at')}),
 r AS (
   SELECT rider_id, count(*) AS total_rides_overall,
          sum(dist) AS total_dist_travelled_overall, sum(fare) AS total_fare_paid,
          {', '.join(variant_aggs)}
   FROM rr GROUP BY rider_id),
 pop AS (
-  SELECT rider_id FROM regs WHERE {within('registered_on', span)}
+  SELECT rider_id FROM regs WHERE {own('riders', 'registered_on')}
   UNION SELECT rider_id FROM s
   UNION SELECT rider_id FROM b
   UNION SELECT rider_id FROM r)"""
@@ -157,9 +166,9 @@ LEFT JOIN b ON pop.rider_id = b.rider_id
 LEFT JOIN r ON pop.rider_id = r.rider_id"""
 
 
-def profile_sql(span: Span, as_of) -> str:
+def profile_sql(span: Span, as_of, spans: dict[str, Span] | None = None) -> str:
     """The whole batch profile query."""
-    return "WITH " + profile_ctes(span).lstrip() + profile_select(as_of)
+    return "WITH " + profile_ctes(span, spans).lstrip() + profile_select(as_of)
 
 
 def merged_sql(span: Span, as_of) -> str:

@@ -84,6 +84,10 @@ RIDES = T.StructType(
     ]
 )
 
+SEARCH_CITIES = T.StructType([T.StructField("bap_sr_id", T.StringType()), T.StructField("mocid", T.StringType())])
+
+BOOKING_SEARCHES = T.StructType([T.StructField("booking_id", T.StringType()), T.StructField("bap_sr_id", T.StringType())])
+
 # Vehicle variants that get their own profile columns: short column name and
 # the exact vehicle_variant value it counts.
 VARIANTS: tuple[tuple[str, str], ...] = (
@@ -185,5 +189,7 @@ SOURCES: dict[str, T.StructType] = {
     "bookings": BOOKINGS,
     "cancellations": CANCELLATIONS,
     "rides": RIDES,
+    "search_cities": SEARCH_CITIES,
+    "booking_searches": BOOKING_SEARCHES,
     "stored_profile": STORED_PROFILE,
 }

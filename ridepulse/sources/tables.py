@@ -117,6 +117,14 @@ class Sources:
     def rides(self) -> DataFrame:
         return self.table("rides")
 
+    @property
+    def search_cities(self) -> DataFrame:
+        return self.table("search_cities")
+
+    @property
+    def booking_searches(self) -> DataFrame:
+        return self.table("booking_searches")
+
     @property
     def stored_profile(self) -> DataFrame:
         return self.table("stored_profile")
