@@ -8,9 +8,10 @@ and given a fold.  Fold 0 is held out; folds 1..k-1 train.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
-
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timedelta
+from functools import reduce
 from statistics import mean, stdev
 
 from pyspark import StorageLevel
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridepulse.functions.time import Span, utc
+from ridepulse.functions.time import Span, ts_lit, utc
 from ridepulse.model.features import churn_features
 from ridepulse.model.labels import HORIZON, K_FOLDS, TEST_FOLD, assign_folds, churn_labels
 from ridepulse.model.stacking import StackedChurnClassifier, score
@@ -28,11 +29,15 @@ from ridepulse.operators.profile import build_profile
 from ridepulse.sources.tables import Sources
 
 
+def features_as_of(src: Sources, cutoff: datetime | str) -> DataFrame:
+    """The nine features of every rider from all activity up to ``cutoff``."""
+    return churn_features(build_profile(src, Span.after(None, cutoff), cutoff))
+
+
 def training_rows(src: Sources, cutoff: datetime | str, horizon: timedelta = HORIZON, k: int = K_FOLDS) -> DataFrame:
     """``rider_id``, the nine features, ``label`` and ``fold`` as of ``cutoff``."""
     cutoff = utc(cutoff)
-    profile = build_profile(src, Span.after(None, cutoff), cutoff)
-    features = churn_features(profile)
+    features = features_as_of(src, cutoff)
     labels = churn_labels(src.bookings, cutoff, horizon)
     return assign_folds(features.join(labels, "rider_id", "inner"), k)
 
@@ -43,6 +48,27 @@ def fit_stack(rows: DataFrame, estimator: StackedChurnClassifier | None = None)
     return estimator.fit(rows.where(F.col("fold") != TEST_FOLD))
 
 
+def walk_forward(
+    src: Sources,
+    dates: Sequence[datetime],
+    horizon: timedelta = HORIZON,
+    prepared: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    estimator: StackedChurnClassifier | None = None,
+) -> DataFrame:
+    """Scores as of each date by a model of its own, beside the labels of the horizon after it.
+
+    The model learns from all riders labelled one horizon earlier, so no activity
+    after the date enters it.  ``prepared`` lays the training rows out before the
+    many passes over them.  Returns ``cutoff, rider_id, label, churn_status, probability``.
+    """
+    tests = []
+    for date in dates:
+        model = (estimator or StackedChurnClassifier()).fit(prepared(training_rows(src, date - horizon, horizon)))
+        scored = score(model, features_as_of(src, date)).join(churn_labels(src.bookings, date, horizon), "rider_id")
+        tests.append(scored.select(ts_lit(date).alias("cutoff"), "rider_id", "label", "churn_status", "probability"))
+    return reduce(DataFrame.unionByName, tests)
+
+
 def holdout_predictions(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """``rider_id, label, churn_status, probability`` for the held-out fold."""
     test = rows.where(F.col("fold") == TEST_FOLD)
@@ -107,3 +133,9 @@ def model_selection(
         ]
     )
     return rows.sparkSession.createDataFrame(out, schema)
+
+
+def selected_estimator(selection: DataFrame) -> StackedChurnClassifier:
+    """The stack with the best setting of a :func:`model_selection`; of equal ones the smallest."""
+    best = selection.orderBy(F.col("mean_auc").desc(), "max_depth", "num_trees").first()
+    return StackedChurnClassifier(maxDepth=best.max_depth, numTrees=best.num_trees)

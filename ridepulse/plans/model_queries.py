@@ -14,15 +14,17 @@ import hashlib
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from ridepulse.functions.time import utc
+from ridepulse.functions.time import Span, utc
+from ridepulse.model.drift import feature_drift
 from ridepulse.model.evaluation import flag_outcomes
 from ridepulse.model.features import COHORT_COLUMNS, COPIED_COUNTS, FEATURES, SCORING_SINCE, churn_features as derive
 from ridepulse.model.features import scoring_cohort
 from ridepulse.model.labels import HORIZON, K_FOLDS, LABEL_CUTOFF, assign_folds, churn_labels as label_riders
 from ridepulse.model.registry import ModelRegistry
 from ridepulse.model.scaling import scaled_features as standardise
-from ridepulse.model.stacking import score
-from ridepulse.model.training import fit_stack, holdout_predictions, model_selection as select_settings, training_rows
+from ridepulse.model.stacking import StackedChurnClassifier, score
+from ridepulse.model.training import fit_stack, holdout_predictions, training_rows, walk_forward
+from ridepulse.model.training import model_selection as select_settings
 from ridepulse.operators.merge import latest_profile
 from ridepulse.plans import sqltext as q
 from ridepulse.session import checkpoint_root
@@ -49,7 +51,7 @@ def _cohort_sql() -> str:
 SCORING_COHORT_SQL = _cohort_sql()
 
 
-def _features_sql() -> str:
+def _features_sql(cohort: str) -> str:
     counts = ", ".join(f"CAST({c} AS BIGINT) AS {c}" for c in COPIED_COUNTS)
 
     def ratio(n: str, d: str) -> str:
@@ -59,7 +61,7 @@ def _features_sql() -> str:
         return f"coalesce({d} = 0 AND {n} <> 0, false)"
 
     return f"""
-WITH c AS ({SCORING_COHORT_SQL}),
+WITH c AS ({cohort}),
 f AS (
   SELECT rider_id, {counts},
          coalesce({q.days('registered_on', 'first_search_date')}, 0) AS first_search_n_reg_gap,
@@ -75,7 +77,7 @@ FROM f
 WHERE NOT {drops('n1', 'd1')} AND NOT {drops('n2', 'd2')} AND NOT {drops('n3', 'd3')}"""
 
 
-CHURN_FEATURES_SQL = _features_sql()
+CHURN_FEATURES_SQL = _features_sql(SCORING_COHORT_SQL)
 
 
 def churn_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,10 +146,46 @@ def _scaled_sql() -> str:
 SCALED_FEATURES_SQL = _scaled_sql()
 
 
+def churn_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the features of the riders to score lie from those that the model learned from."""
+    learned = training_rows(Sources(spark, tables_dir), LABEL_CUTOFF, HORIZON, K_FOLDS)
+    return feature_drift(learned, churn_features(spark, tables_dir))
+
+
+def _drift_sql() -> str:
+    cases = " UNION ALL ".join(
+        f"SELECT '{name}' AS feature, CAST({name} AS DOUBLE) AS value, side FROM sides" for name in FEATURES
+    )
+    learned = _features_sql(q.profile_sql(Span.after(None, LABEL_CUTOFF), LABEL_CUTOFF))
+    names = ", ".join(f"('{name}')" for name in FEATURES)
+    return f"""
+WITH sides AS (
+  SELECT *, 'l' AS side FROM ({learned}) WHERE rider_id IN (SELECT rider_id FROM ({CHURN_LABELS_SQL}))
+  UNION ALL SELECT *, 's' AS side FROM ({CHURN_FEATURES_SQL})),
+v AS ({cases}),
+t AS (
+  SELECT feature, count(*) FILTER (WHERE side = 'l') AS l, count(*) FILTER (WHERE side = 's') AS s,
+         avg(value) FILTER (WHERE side = 'l') AS lm, avg(value) FILTER (WHERE side = 's') AS sm
+  FROM v GROUP BY feature),
+c AS (
+  SELECT DISTINCT feature, value,
+         count(*) FILTER (WHERE side = 'l') OVER w AS l, count(*) FILTER (WHERE side = 's') OVER w AS s
+  FROM v WINDOW w AS (PARTITION BY feature ORDER BY value)),
+d AS (
+  SELECT feature, max(abs(c.l / nullif(t.l, 0) - c.s / nullif(t.s, 0))) AS distance
+  FROM c JOIN t USING (feature) GROUP BY feature)
+SELECT n.feature, CAST(coalesce(t.l, 0) AS BIGINT) AS learned_riders, CAST(coalesce(t.s, 0) AS BIGINT) AS scored_riders,
+       t.lm AS learned_mean, t.sm AS scored_mean, d.distance
+FROM (VALUES {names}) n(feature) LEFT JOIN t USING (feature) LEFT JOIN d USING (feature)"""
+
+
+CHURN_FEATURE_DRIFT_SQL = _drift_sql()
+
+
 # --- training and scoring ----------------------------------------------------
 
-#: Partitions of the training rows.
-TRAINING_PARTS = 16
+#: Riders for each partition of the training rows, and the least number of partitions.
+RIDERS_PER_PART, LEAST_PARTS = 500_000, 16
 
 
 def model_registry(spark: SparkSession, tables_dir: str) -> ModelRegistry:
@@ -156,26 +194,44 @@ def model_registry(spark: SparkSession, tables_dir: str) -> ModelRegistry:
     return ModelRegistry(spark, f"{checkpoint_root(spark)}/ridepulse/churn-models/{key}")
 
 
-def _fixed_layout(spark: SparkSession, rows: DataFrame) -> DataFrame:
+def _fixed_layout(src: Sources, rows: DataFrame) -> DataFrame:
     """``rows`` written once to the checkpoint folder, in a layout that depends on the riders alone.
 
     The forests draw their samples by partition and row, so a fixed layout makes
-    reruns equal whatever the session's shuffle settings are.
+    reruns equal whatever the session's shuffle settings are.  The number of
+    partitions follows that of the rows in the riders table, which needs no scan.
     """
-    checkpoint_root(spark)
-    return rows.repartition(TRAINING_PARTS, "rider_id").sortWithinPartitions("rider_id").checkpoint(eager=True)
+    checkpoint_root(src.spark)
+    parts = max(LEAST_PARTS, src.riders.count() // RIDERS_PER_PART)
+    return rows.repartition(parts, "rider_id").sortWithinPartitions("rider_id").checkpoint(eager=True)
 
 
-def churn_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train the stack on folds 1-4, save it, and return fold-0 predictions."""
-    rows = training_rows(Sources(spark, tables_dir), LABEL_CUTOFF, HORIZON, K_FOLDS)
-    rows = _fixed_layout(spark, rows)
-    model = fit_stack(rows)
+def churn_model_training(
+    spark: SparkSession, tables_dir: str, estimator: StackedChurnClassifier | None = None
+) -> DataFrame:
+    """Train the stack on folds 1-4, save it, and return fold-0 predictions.
+
+    ``estimator`` has other settings than the usual ones, such as those that
+    :func:`~ridepulse.model.training.selected_estimator` takes from a selection.
+    """
+    src = Sources(spark, tables_dir)
+    rows = _fixed_layout(src, training_rows(src, LABEL_CUTOFF, HORIZON, K_FOLDS))
+    model = fit_stack(rows, estimator)
     registry = model_registry(spark, tables_dir)
     path = registry.save(model, {"cutoff": LABEL_CUTOFF.isoformat(), "horizon_days": HORIZON.days})
     return holdout_predictions(PipelineModel.load(path), rows)
 
 
+#: The dates of the forward test.
+TEST_DATES = (utc("2025-02-01 00:00:00"), utc("2025-03-01 00:00:00"))
+
+
+def churn_walk_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each test date, a model from what was known then, and its scores beside what came after."""
+    src = Sources(spark, tables_dir)
+    return walk_forward(src, TEST_DATES, HORIZON, lambda rows: _fixed_layout(src, rows))
+
+
 def saved_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
     """The newest model trained on ``tables_dir``, training one when none is saved."""
     registry = model_registry(spark, tables_dir)
@@ -191,5 +247,5 @@ def churn_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cross-validated area under the ROC curve per setting of the stack."""
-    rows = training_rows(Sources(spark, tables_dir), LABEL_CUTOFF, HORIZON, K_FOLDS)
-    return select_settings(_fixed_layout(spark, rows))
+    src = Sources(spark, tables_dir)
+    return select_settings(_fixed_layout(src, training_rows(src, LABEL_CUTOFF, HORIZON, K_FOLDS)))
