@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridepulse.sources.snapshots import Commit, VersionedTable
+from ridepulse.sources.tables import SchemaMismatch
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -77,3 +78,36 @@ def export_csv(spark: SparkSession, df: DataFrame, export_root: str) -> tuple[Co
     commit = table.write(df, kind="csv-export")
     reader = VersionedTable(spark, export_root, df.schema, fmt="csv", csv_options=READ_OPTIONS)
     return commit, restore_empty_strings(reader.read(commit))
+
+
+def load_csv(table: VersionedTable, path: str, delivery: str | None = None, multi_line: bool = True) -> Commit:
+    """Append the CSV files at ``path`` to ``table``, matching columns by their names in the header.
+
+    All files have the same header.  A column that the table lacks raises
+    :class:`~ridepulse.sources.tables.SchemaMismatch` before anything is written;
+    one that the files lack becomes null.  The rows become visible in one step at the
+    end: a load that fails raises and leaves the table as it was, so it can be
+    repeated.  With the name of a ``delivery``, one loaded before isn't loaded again,
+    also where the earlier run stopped only after its commit.
+    """
+    latest = table.latest()
+    if latest and delivery is not None and f"delivery {delivery}" in latest.progress:
+        return latest
+    header = table.spark.read.options(header="true", sep=",", escape='"', multiLine="true").csv(path).columns
+    types = {field.name: field for field in table.schema.fields}
+    if unknown := [name for name in header if name not in types]:
+        raise SchemaMismatch(f"{path}: the table has no column {', '.join(unknown)}")
+    rows = read_csv(table.spark, path, T.StructType([types[name] for name in header]), multi_line)
+    columns = [
+        F.col(name) if name in header else F.lit(None).cast(field.dataType).alias(name) for name, field in types.items()
+    ]
+    return table.write(
+        rows.select(*columns),
+        latest.covered_start if latest else None,
+        latest.covered_end if latest else None,
+        "load",
+        expect_version=latest.version if latest else 0,
+        end_inclusive=latest.end_inclusive if latest else None,
+        progress={f"delivery {delivery}": {}} if delivery is not None else None,
+        append=True,
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ridepulse import schemas
 from ridepulse.sources import csv as csv_io
 from ridepulse.sources import jdbc
+from ridepulse.sources.snapshots import VersionedTable
 from ridepulse.sources.tables import SchemaMismatch, Sources, read_source
 
 DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
@@ -47,6 +48,31 @@ def test_csv_header_must_match(spark, sf0001):
         csv_io.read_csv(spark, folder, schemas.BOOKINGS).collect()
 
 
+def test_csv_load_matches_names_and_is_all_or_nothing(spark, odd):
+    scratch = tempfile.mkdtemp(prefix="ridepulse-load-")
+    rows = Sources(spark, odd).cancellations
+    # Made-up free text with everything that CSV has to protect.
+    extra = spark.createDataFrame([("c-1", "b", None, "", ' a "b",\r\n c\n', None)], schemas.CANCELLATIONS)
+    table = VersionedTable(spark, os.path.join(scratch, "table"), schemas.CANCELLATIONS)
+    table.write(rows)
+
+    bad = os.path.join(scratch, "bad")
+    csv_io.write_csv(extra.withColumn("colour", F.lit("red")), bad)
+    with pytest.raises(SchemaMismatch, match="colour"):
+        csv_io.load_csv(table, bad)
+    broken = os.path.join(scratch, "broken")
+    csv_io.write_csv(extra.withColumn("created_at", F.lit("yesterday")), broken)
+    with pytest.raises(Exception):
+        csv_io.load_csv(table, broken, "monday")
+    assert table.latest().version == 1 and _same(rows, table.read())
+
+    good = os.path.join(scratch, "good")
+    csv_io.write_csv(extra.drop("reason_code").select("source", "created_at", "additional_info", "booking_id", "cancellation_id"), good)
+    csv_io.load_csv(table, good, "monday")
+    csv_io.load_csv(table, good, "monday")  # loaded before
+    assert _same(rows.unionByName(extra.withColumn("reason_code", F.lit(None).cast("string"))), table.read())
+
+
 def test_profile_export_replaces_the_earlier_one(spark):
     root = os.path.join(tempfile.mkdtemp(prefix="ridepulse-export-"), "export")
     first = spark.createDataFrame([("a", 1)], "rider_id string, n long")
