@@ -32,7 +32,7 @@ from ridepulse.llm.texts import Block, blocks, sequence_hashes, text_rows, words
 #: Words of the longest phrases.
 DEPTH = 3
 #: Words after which a shard is full.
-SHARD_WORDS = 1 << 20
+SHARD_WORDS = 1 << 19
 #: Rows handed to Spark at a time.
 ROWS = 1 << 17
 #: Largest filter of frequent phrases.  It only saves work.
@@ -209,7 +209,9 @@ def frequent_phrases(texts: DataFrame, least: int, shard_words: int = SHARD_WORD
             keys, counts = np.concatenate([keys, codes]), np.concatenate([counts, all_words])
             yield from _in_parts([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
 
-    frequent = texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    # A shard has each phrase once, so nothing is left to combine before the rows are dealt out.
+    counts = texts.mapInArrow(count, "key long, n long").repartition("key")
+    frequent = counts.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     frequent = stored(frequent, "frequent-phrases")
     wanted = texts.sparkSession.sparkContext.broadcast(key_filter(frequent.select("key"), FILTER_BYTES))
 
