@@ -33,6 +33,8 @@ from ridepulse.llm.texts import Block, blocks, sequence_hashes, text_rows, words
 DEPTH = 3
 #: Words after which a shard is full.
 SHARD_WORDS = 1 << 19
+#: Named phrases that a task remembers, so as not to name them again.
+REMEMBERED = 1 << 21
 #: Rows handed to Spark at a time.
 ROWS = 1 << 17
 #: Largest filter of frequent phrases.  It only saves work.
@@ -217,10 +219,13 @@ def frequent_phrases(texts: DataFrame, least: int, shard_words: int = SHARD_WORD
 
     def name(batches):
         names: list[str] = []
+        known = np.zeros(0, dtype=np.uint64)
         for shard in shards(batches, names, shard_words):
             keys, at, sizes, _ = shard_phrases(shard)
             chosen = np.flatnonzero(wanted.value.may_have(keys))
+            chosen = chosen[~np.isin(keys[chosen], known)]
             keys, at, sizes = keys[chosen], at[chosen], sizes[chosen]
+            known = np.concatenate([known if len(known) < REMEMBERED else known[:0], keys])
             langs = [names[number] for number in shard.langs[at]]
             own = [names[number] for number in np.unique(shard.langs[shard.langs >= 0])]
             codes = np.array([language_code(lang) for lang in own], dtype=np.uint64)
@@ -235,7 +240,8 @@ def frequent_phrases(texts: DataFrame, least: int, shard_words: int = SHARD_WORD
                 ["key", "lang", "phrase", "words"],
             )
 
-    named = texts.mapInArrow(name, "key long, lang string, phrase string, words long").dropDuplicates(["key"])
+    named = texts.mapInArrow(name, "key long, lang string, phrase string, words long")
+    named = named.repartition("key").dropDuplicates(["key"])
     return named.join(frequent, "key").select("lang", "phrase", "words", "n")
 
 
