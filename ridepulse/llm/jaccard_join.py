@@ -17,20 +17,23 @@ by comparing whole sets.
 Candidates from signatures that few sets share are first held against each other
 by sketches of a fixed size.  What these leave, and the sets that share a signature
 with many others, is gathered in clusters, and each cluster is compared in blocks
-of bounded size that return links alone, not pairs.
+of bounded size that return links alone, not pairs.  In a cluster of many blocks
+these hold sets of like size, and only blocks whose sizes can match meet.  They
+meet twice: first with a quarter of each set's shingles, which already tells most
+unlike sets apart and splits the clusters, then with all.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridepulse.llm.components import connected_components
 from ridepulse.llm.count_filter import key_filter
-from ridepulse.llm.frames import stored, table, with_plain_names
+from ridepulse.llm.frames import shuffles_freed, stored, table, with_plain_names
 from ridepulse.llm.texts import blocks, mix, sequence_hashes, words
 
 SHINGLE = 5
@@ -42,6 +45,9 @@ FREQUENT, OFTEN = 1 << 16, 8
 FEW = 16
 #: Sets in a block, and shingles in it.
 BLOCK, BLOCK_SHINGLES = 1024, 1 << 21
+#: Ratio of the largest to the smallest size in a size class.  Similar sets lie in one class or
+#: in neighbouring ones, as their ratio is 4 / 3 at most; the rest allows for rounding.
+SIZE_CLASS = 4 / 3 + 1e-6
 #: Largest filter of the sets to be compared; it only saves work.
 FILTER_BYTES = 1 << 26
 
@@ -255,8 +261,16 @@ def plausible_pairs(pairs: DataFrame, names: DataFrame) -> DataFrame:
     return joined.mapInArrow(compare, "a long, b long")
 
 
-def chosen_sets(docs: DataFrame, nodes: DataFrame, text: str = "text") -> DataFrame:
-    """``node`` and its ``shingles`` as bytes, for all of ``nodes`` and perhaps some others."""
+def sample(own: np.ndarray) -> np.ndarray:
+    """A quarter of a set's shingles, half a word each.
+
+    Samples differ in no more shingles than their sets do.
+    """
+    return np.unique((own[own >> np.uint64(62) == 0] >> np.uint64(30)).astype(np.uint32))
+
+
+def chosen_sets(docs: DataFrame, nodes: DataFrame, sampled: bool, text: str = "text") -> DataFrame:
+    """``node`` and its ``shingles`` or their sample as bytes, for all of ``nodes`` and perhaps some others."""
     wanted = stored(nodes.select(F.col("node").alias("key")).distinct(), "compared-sets")
     shared = docs.sparkSession.sparkContext.broadcast(key_filter(wanted, FILTER_BYTES))
 
@@ -266,21 +280,21 @@ def chosen_sets(docs: DataFrame, nodes: DataFrame, text: str = "text") -> DataFr
             names = np.array(list(sets), dtype=np.int64)
             names = names[shared.value.may_have(names.view(np.uint64))]
             if len(names):
+                chosen = [sets[name] for name in names.tolist()]
+                chosen = [(sample(own) if sampled else own).tobytes() for own in chosen]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(names), pa.array([sets[name].tobytes() for name in names.tolist()], pa.binary())],
-                    names=["node", "shingles"],
+                    [pa.array(names), pa.array(chosen, pa.binary())], names=["node", "shingles"]
                 )
 
     return docs.select(text).mapInArrow(pick, "node long, shingles binary").dropDuplicates(["node"])
 
 
-def _similar(shared: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Whether sets with so many shared shingles, and so many in both together, are similar enough."""
-    return 100 * shared >= 75 * (sizes - shared)
-
+def links_in_block(nodes: np.ndarray, sets: list[np.ndarray], whole: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect whatever is connected among some sets: each node and the first of its component.
 
-def links_in_block(nodes: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect whatever is connected among some sets: each node and the first of its component."""
+    Sets are linked that are similar enough.  With the sizes of ``whole`` sets, ``sets``
+    are samples, and those are linked whose whole sets can be.
+    """
     sizes = np.array([len(own) for own in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
     _, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -292,7 +306,11 @@ def links_in_block(nodes: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarra
         has = np.zeros((len(sets), 4096), dtype=np.float32)
         has[owner[part], column[part] - start] = 1
         shared += has @ has.T
-    linked = _similar(shared, sizes[:, None] + sizes[None, :])
+    both = sizes[:, None] + sizes[None, :]
+    if whole is None:
+        linked = 100 * shared >= 75 * (both - shared)
+    else:
+        linked = both - 2 * shared <= (whole[:, None] + whole[None, :]) // 7
     np.fill_diagonal(linked, True)
     heads, before = np.arange(len(sets)), None
     while before is None or (heads != before).any():
@@ -303,24 +321,40 @@ def links_in_block(nodes: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarra
     return nodes[heads[moved]], nodes[moved]
 
 
-def linked_clusters(pairs: DataFrame, docs: DataFrame, names: DataFrame, text: str = "text") -> DataFrame:
-    """Links within each connected group of the pairs ``a``, ``b``, compared in blocks."""
+def linked_clusters(pairs: DataFrame, docs: DataFrame, names: DataFrame, sampled: bool, text: str = "text") -> DataFrame:
+    """Links within each connected group of the pairs ``a``, ``b``, compared in blocks by samples or whole sets."""
     sizes = names.select("node", "n_shingles").dropDuplicates(["node"])
     clusters = stored(connected_components(pairs).join(sizes, "node"), "clusters")
-    blocks_of = clusters.groupBy("component").agg(
-        F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")
+    blocks = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES))
+    size_class = F.floor(F.log("n_shingles") / np.log(SIZE_CLASS))
+    classed = clusters.join(clusters.groupBy("component").agg(blocks.alias("blocks")), "component").select(
+        "component", "node", "n_shingles", F.when(F.col("blocks") > 1, size_class).otherwise(0).alias("size_class")
+    )
+    cells = classed.groupBy("component", "size_class").agg(blocks.alias("blocks"))
+
+    def cell(size_class: str, block: Column) -> Column:
+        return F.named_struct(F.lit("size_class"), F.col(size_class), F.lit("block"), block)
+
+    # The blocks of each class and of its neighbours: a set meets all of them, but its own only if there are no others.
+    near = cells.select(
+        "component",
+        F.explode(F.sequence(F.col("size_class") - 1, F.col("size_class") + 1)).alias("near"),
+        F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: cell("size_class", b)).alias("met"),
     )
+    near = near.groupBy("component", F.col("near").alias("size_class")).agg(F.flatten(F.collect_list("met")).alias("met"))
+    others = F.filter("met", lambda met: met != F.col("own"))
     placed = (
-        clusters.join(blocks_of, "component")
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node")
-        .join(chosen_sets(docs, clusters, text), "node")
+        classed.join(cells.join(near, ["component", "size_class"]), ["component", "size_class"])
+        .withColumn("own", cell("size_class", F.pmod(F.xxhash64("node"), F.col("blocks"))))
+        .withColumn("other", F.explode(F.when(F.size(others) > 0, others).otherwise(F.array("own"))))
+        .select("component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "n_shingles")
+        .join(chosen_sets(docs, clusters, sampled, text), "node")
     )
 
     def compare(group: pa.Table) -> pa.Table:
-        sets = [np.frombuffer(own.as_py(), np.uint64) for own in group.column("shingles")]
-        a, b = links_in_block(np.asarray(group.column("node")), sets)
+        sets = [np.frombuffer(own.as_py(), np.uint32 if sampled else np.uint64) for own in group.column("shingles")]
+        whole = np.asarray(group.column("n_shingles")) if sampled else None
+        a, b = links_in_block(np.asarray(group.column("node")), sets, whole)
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     return placed.groupBy("component", "low", "high").applyInArrow(compare, "a long, b long")
@@ -335,12 +369,14 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     are connected, as they have equal sets.
     """
     docs = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
-    # Copies of one set are dealt out by salt, so that no key gathers very many rows.
-    names = stored(set_names(docs, ["doc_id"]).withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(32))), "set-names")
-    pairs = stored(candidates(docs), "candidate-pairs")
-    few, many = (pairs.where(F.col("many") == flag).select("a", "b") for flag in (False, True))
-    links = linked_clusters(plausible_pairs(few, names).union(many), docs, names)
-    components = connected_components(links)
+    with shuffles_freed(docs.sparkSession):
+        # Copies of one set are dealt out by salt, so that no key gathers very many rows.
+        names = set_names(docs, ["doc_id"]).withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(32)))
+        names = stored(names, "set-names")
+        pairs = stored(candidates(docs), "candidate-pairs")
+        few, many = (pairs.where(F.col("many") == flag).select("a", "b") for flag in (False, True))
+        plausible = linked_clusters(plausible_pairs(few, names).union(many), docs, names, sampled=True)
+        components = connected_components(linked_clusters(plausible, docs, names, sampled=False))
 
     nodes = (
         names.groupBy("node")
