@@ -6,7 +6,8 @@ its block.  Menus, footers, adverts, comments and other parts that say what they
 are add no lines.  The lines' text-to-tag ratios are smoothed with a Gaussian, and
 a threshold finds the dense lines.  The element around them is the content, with
 every line in it: short paragraphs, lists and tables have low ratios of their own.
-Elements that say that they hold content are kept whole as well.
+Elements that say that they hold content are kept whole as well, also when an
+element around them has a name like that of a sidebar or a search form.
 """
 
 from __future__ import annotations
@@ -41,6 +42,9 @@ OTHER = re.compile(
     r"sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Parts of a name after which it tells of another element or of a subject, as in ``no-sidebar`` or ``tag-search``.
+ABOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:no|with|without|has|hide|layout|category|tag)[_-]\S*", re.IGNORECASE)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Width of the smoothing in lines.
 SIGMA = 1.0
 #: Share of the page's best smoothed ratio from which a line is dense.
@@ -50,11 +54,25 @@ _REACH = np.arange(-3, 4)
 _KERNEL = np.exp(-(_REACH**2) / (2 * SIGMA**2))
 
 
+def named_other(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether a block's class, id or role says that it isn't content; headings and ``main`` always may be."""
+    if tag not in BLOCKS or tag in HEADINGS or tag in ("html", "body", "main"):
+        return False
+    return any(name in ("class", "id", "role") and value and OTHER.search(ABOUT.sub("", value)) for name, value in attrs)
+
+
 class PageLines(HTMLParser):
-    """The lines of a page: ``(holder, in_content, text, plain characters, tags)``."""
+    """The lines of a page: ``(holder, in_content, text, plain characters, tags)``.
 
-    def __init__(self):
+    Names of elements count from the start tag with the number ``names_from`` on.
+    ``lost`` is the number of the first content element in a part left out for its name.
+    """
+
+    def __init__(self, names_from: int = 0):
         super().__init__(convert_charrefs=True)
+        self.names_from, self.started = names_from, 0
+        self.lost: int | None = None
+        self.left_for_name = False
         self.lines: list[tuple[int, bool, str, int, int]] = []
         self.open: list[tuple[str, int, bool]] = [("", 0, False)]  # element, its number, whether in content
         self.parents = [0]  # the number of the element around each one
@@ -71,16 +89,21 @@ class PageLines(HTMLParser):
         self.parts, self.plain, self.tags, self.in_link = [], 0, 0, False
 
     def handle_starttag(self, tag, attrs):
+        self.started += 1
+        named = self.started >= self.names_from and named_other(tag, attrs)
         if self.skipping == ["p"] and tag in BLOCKS:
             self.skipping.clear()  # a paragraph ends where the next block starts
         if self.skipping:
             if tag == self.skipping[-1]:
                 self.skipping.append(tag)
+            if self.lost is None and self.left_for_name and tag in CONTENT and not named:
+                self.lost = self.started
             return
         in_content = self.open[-1][2]
-        named = any(name in ("class", "id", "role") and value and OTHER.search(value) for name, value in attrs)
-        if tag in SKIPPED or (tag in BLOCKS and tag not in ("html", "body") and named) or (tag == "header" and not in_content):
+        never = tag in SKIPPED or (tag == "header" and not in_content)
+        if never or named:
             self.end_line()
+            self.left_for_name = not never
             self.skipping.append(tag)
             return
         self.tags += 1
@@ -148,12 +171,26 @@ def region(dense: list[int], lines: list[tuple[int, bool, str, int, int]], paren
     return range(around, last[around] + 1)
 
 
-def main_text(html: str | None) -> str:
-    """The content blocks of a page in order, with an empty line between them; empty if there are none."""
-    parser = PageLines()
-    parser.feed(html or "")
+def page_lines(html: str, names_from: int = 0) -> PageLines:
+    """A page's events, read to the end."""
+    parser = PageLines(names_from)
+    parser.feed(html)
     parser.close()
     parser.end_line()
+    return parser
+
+
+def main_text(html: str | None) -> str:
+    """The content blocks of a page in order, with an empty line between them; empty if there are none.
+
+    Where a content element lies in a part left out for its name, and such elements
+    have more text than all that is left of the page, names before it don't count.
+    """
+    parser = page_lines(html or "")
+    if parser.lost is not None:
+        whole = page_lines(html, parser.lost)
+        if sum(len(line[2]) for line in whole.lines if line[1]) > sum(len(line[2]) for line in parser.lines):
+            parser = whole
     lines = parser.lines
     if not lines:
         return ""

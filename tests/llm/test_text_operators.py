@@ -222,6 +222,28 @@ def test_main_text_keeps_short_blocks():
     assert html_text.main_text(f"<div>{links}</div><div><p>{long}</div><article>teaser</article>") == f"{long.strip()}\n\nteaser"
 
 
+ARTICLE = "<article class='post tag-search'>{}</article>"
+
+
+@pytest.mark.parametrize("around", [
+    *(wrapper.format(inner) for inner in (ARTICLE, "{}") for wrapper in (
+        "<div class='content no-sidebar'>{}</div>", "<div id=page-with-sidebar>{}</div>", "<main class='site-main search'>{}</main>",
+    )),
+    f"<div class=search><section class=widget>{ARTICLE}</section></div><div class=sidebar>Popular</div><p>Imprint</p>",
+])
+def test_main_text_in_wrappers_with_names(around):
+    text = "many words " * 50
+    blocks = f"<h2 id=search>Finding</h2><p>{text}</p><div class=comments><article class=comment>Reader says</article></div>"
+    found = html_text.main_text(f"<body><nav>Home</nav>{around.format(blocks)}<div class=site-footer>End</div>")
+    assert found == f"Finding\n\n{text.strip()}"
+
+
+def test_main_text_leaves_comments_and_teasers_out():
+    text = "many words " * 50
+    rest = "<div id=comments><article>Reader says</article></div><div class=related-posts><article>Next</article></div>"
+    assert html_text.main_text(f"<body><div><p>{text}</p></div>{rest}") == text.strip()
+
+
 @pytest.mark.parametrize("work", [
     exact_dedup.duplicate_groups, jaccard_join.similar_documents, quality.repetition_quality, packing.pack_documents,
     substring_dedup.drop_passages, language.drop_undetermined,
