@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+from functools import lru_cache
 from heapq import heappop, heappush
 
 import pyarrow as pa
@@ -26,14 +27,23 @@ from ridepulse.llm.token_counts import tokenizer_file
 RANKS = "byte_bpe_50k.tiktoken"
 #: How the vocabulary's texts are split into pre-tokens.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pre-tokens whose ids a task keeps before it starts anew, and texts it encodes together.
+#: Pre-tokens whose ids a process keeps, with as many earlier ones, and texts it encodes together.
 REMEMBERED, TOGETHER = 1 << 18, 512
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
+def parse_ranks(data: bytes) -> dict[bytes, int]:
     """Tokens and their ranks, which are also their ids."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, data.splitlines())}
+
+
+def read_file(path: str) -> bytes:
     with open(path, "rb") as file:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+        return file.read()
+
+
+def read_ranks(path: str) -> dict[bytes, int]:
+    """The ranks of a file."""
+    return parse_ranks(read_file(path))
 
 
 def replay_merges(words: list[bytes], ranks: dict[bytes, int]) -> list[list[int]]:
@@ -106,13 +116,16 @@ class ByteBpe:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.pieces = regex.compile(split).findall
         self.known: dict[str, tuple[int, ...]] = {}
+        self.earlier: dict[str, tuple[int, ...]] = {}
 
     def encode(self, texts: list[str | None]) -> list[list[tuple[int, ...]]]:
         """For each text, the ids of its pre-tokens in order; none for a null or empty one."""
         split = [self.pieces(text or "") for text in texts]
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list({piece for pieces in split for piece in pieces if piece not in self.known})
+            self.earlier, self.known = self.known, {}
+        new = set().union(*split).difference(self.known)
+        self.known.update((piece, self.earlier[piece]) for piece in new if piece in self.earlier)
+        new = list(new.difference(self.known))
         ids = replay_merges([piece.encode("utf-8") for piece in new], self.ranks)
         self.known.update(zip(new, map(tuple, ids), strict=True))
         return [list(map(self.known.__getitem__, pieces)) for pieces in split]
@@ -122,6 +135,12 @@ class ByteBpe:
         return b"".join([self.tokens[one] for piece in ids for one in piece])
 
 
+@lru_cache(maxsize=1)
+def shared_coder(ranks: bytes) -> ByteBpe:
+    """The coder of this process, whose later tasks go on with the pre-tokens that it knows."""
+    return ByteBpe(parse_ranks(ranks))
+
+
 def encoded_texts(docs: DataFrame, ranks_path: str, keep: list[str], text: str = "text") -> DataFrame:
     """The columns ``keep`` of every row with ``ids``, the token ids of its text.
 
@@ -135,11 +154,11 @@ def decoded_texts(docs: DataFrame, ranks_path: str, keep: list[str], ids: str =
 
     Bytes that aren't UTF-8 become replacement characters; null ids give an empty text.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    ranks = docs.sparkSession.sparkContext.broadcast(read_file(ranks_path))
     schema = StructType(docs.select(*keep).schema.fields + StructType.fromDDL("text string").fields)
 
     def run(batches):
-        coder = ByteBpe(ranks.value)
+        coder = shared_coder(ranks.value)
         for batch in batches:
             texts = [coder.decode([own or ()]).decode("utf-8", "replace") for own in batch.column(len(keep)).to_pylist()]
             yield pa.RecordBatch.from_arrays(
@@ -160,12 +179,12 @@ def _digests(coder: ByteBpe, ids: list[tuple[int, ...]]) -> list:
 
 def _encoded(docs: DataFrame, ranks_path: str, keep: list[str], text: str, made: str, work) -> DataFrame:
     """The columns ``keep`` and what ``work`` makes of each text's ids."""
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    ranks = docs.sparkSession.sparkContext.broadcast(read_file(ranks_path))
     made_fields = StructType.fromDDL(made).fields
     schema = StructType(docs.select(*keep).schema.fields + made_fields)
 
     def run(batches):
-        coder = ByteBpe(ranks.value)
+        coder = shared_coder(ranks.value)
         for whole in batches:
             for at in range(0, whole.num_rows, TOGETHER):
                 batch = whole.slice(at, TOGETHER)

@@ -21,8 +21,8 @@ from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from ridepulse.llm.frames import stored, table
+from ridepulse.llm.pretokens import piece_ids
 from ridepulse.llm.token_counts import TOKENIZER, tokenizer_file
-from ridepulse.llm.word_ids import WordIds
 
 CAPACITY = 4096
 #: The id after each document.
@@ -53,12 +53,12 @@ def token_pieces(
     last, width = end.to_bytes(4, "little"), 4 * capacity
 
     def cut(batches):
-        encoder = WordIds(tokenizer_json)
+        encode = piece_ids(tokenizer_json).encode
         for whole in batches:
             for at in range(0, whole.num_rows, TOGETHER):
                 batch = whole.slice(at, TOGETHER)
                 rows, pieces, starts, ids = [], [], [], []
-                for row, own in enumerate(encoder.encode(batch.column(len(keep)).to_pylist())):
+                for row, own in enumerate(map(encode, batch.column(len(keep)).to_pylist())):
                     own += last
                     for piece, start in enumerate(range(0, len(own), width)):
                         rows.append(row)

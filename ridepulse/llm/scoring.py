@@ -29,7 +29,7 @@ from ridepulse.llm.count_filter import BITS_PER_PAIR, CountFilter, build_dealt,
 from ridepulse.llm.frames import map_texts, shuffles_freed, stored, table
 from ridepulse.llm.language import held_out
 from ridepulse.llm.texts import Block, blocks, mix, sums_by_text, words
-from ridepulse.llm.vocabulary import sums_over_words, word_counts
+from ridepulse.llm.vocabulary import folded_words, sums_over_words, word_counts
 
 #: Ratio of neighbouring quantised counts.
 LEVEL_BASE = 1.5
@@ -305,7 +305,7 @@ def language_model_scores(docs: DataFrame, training: str, keep: list[str], text:
     learnt = docs.where(F.col(training))
     with shuffles_freed(docs.sparkSession):
         counts = stored(
-            word_counts(learnt, text, fold_case=True).select(
+            word_counts(learnt, text, folded_words).select(
                 "word", "n", F.lit(1.0).alias("known"), F.log10(F.col("n") + 1.0).alias("weight")
             ),
             "word-counts",
@@ -317,7 +317,7 @@ def language_model_scores(docs: DataFrame, training: str, keep: list[str], text:
     # Rows alike in these columns have one text and so one score.
     named = docs.select(*keep, text, F.xxhash64(*keep, text).alias("_name"))
     scored = score(named, model, "_name", text).dropDuplicates(["_name"])
-    summed = sums_over_words(named, [*keep, "_name"], counts, ["known", "weight"], text, fold_case=True).join(scored, "_name")
+    summed = sums_over_words(named, [*keep, "_name"], counts, ["known", "weight"], text, folded_words).join(scored, "_name")
     n_tokens = F.col("n_words") + 1
     return summed.select(
         *keep,

@@ -1,8 +1,8 @@
 """Token counts of whole texts without their token ids.
 
-For a tokenizer that never merges across white space, a text has as many tokens
-as its words have together.  So every distinct word of the corpus is tokenized
-once, and the counts join each text's word frequencies.
+A text has as many tokens as its pre-tokens have together.  So every distinct
+pre-token of the corpus is tokenized once, and the counts join the frequencies of
+each text's pre-tokens.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridepulse.llm.frames import stored, table
+from ridepulse.llm.pretokens import Splitter
 from ridepulse.llm.vocabulary import sums_over_words, word_counts
 
 TOKENIZER = "word_bpe_49k.json"
@@ -27,7 +28,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def with_pieces(counts: DataFrame, tokenizer_json: str) -> DataFrame:
-    """Word counts with ``pieces``, the number of tokens of each word."""
+    """Counts of pre-tokens with ``pieces``, the number of tokens of each."""
 
     def tokenize(batches):
         from tokenizers import Tokenizer
@@ -45,14 +46,18 @@ def with_pieces(counts: DataFrame, tokenizer_json: str) -> DataFrame:
 def token_counts(docs: DataFrame, tokenizer_path: str, keep: list[str], text: str = "text") -> DataFrame:
     """The columns ``keep`` of every row and its ``n_tokens``.
 
-    The tokenizer must drop white space or keep it out of its merges, as those
-    that end words with a mark of their own do.  A null or empty text has 0
+    The tokenizer must be one that ``Splitter`` takes.  A null or empty text has 0
     tokens; repeated rows are counted each.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer_json = file.read()
-    pieces = stored(with_pieces(word_counts(docs, text), tokenizer_json), "word-pieces")
-    return sums_over_words(docs, keep, pieces, ["pieces"], text).select(
+    pretokens = Splitter(tokenizer_json)
+
+    def split(text: str | None) -> list[bytes]:
+        return [piece.encode("utf-8") for piece in pretokens(text)]
+
+    pieces = stored(with_pieces(word_counts(docs, text, split), tokenizer_json), "pre-token-pieces")
+    return sums_over_words(docs, keep, pieces, ["pieces"], text, split).select(
         *keep, F.col("pieces").cast("long").alias("n_tokens")
     )
 

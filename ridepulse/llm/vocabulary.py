@@ -10,6 +10,7 @@ just the ones that are broadcast.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -32,8 +33,13 @@ def split_words(text: str | None, fold_case: bool = False) -> list[bytes]:
     return (data.lower() if fold_case else data).split()
 
 
-def word_counts(docs: DataFrame, text: str = "text", fold_case: bool = False) -> DataFrame:
-    """``word`` (UTF-8 bytes) and ``n``, its occurrences over all texts."""
+def folded_words(text: str | None) -> list[bytes]:
+    """The words of a text with A-Z taken as a-z."""
+    return split_words(text, fold_case=True)
+
+
+def word_counts(docs: DataFrame, text: str = "text", split: Callable[[str | None], list[bytes]] = split_words) -> DataFrame:
+    """``word`` (UTF-8 bytes) and ``n``, its occurrences over all texts as ``split`` finds them."""
 
     def rows(counts):
         return pa.RecordBatch.from_arrays(
@@ -44,7 +50,7 @@ def word_counts(docs: DataFrame, text: str = "text", fold_case: bool = False) ->
         counts = Counter()
         for batch in batches:
             for value in batch.column(0):
-                counts.update(split_words(value.as_py(), fold_case))
+                counts.update(split(value.as_py()))
                 if len(counts) > GATHERED:
                     yield rows(counts)
                     counts.clear()
@@ -67,12 +73,17 @@ def frequent_words(values: DataFrame, limit: int = FREQUENT) -> DataFrame:
 
 
 def sums_over_words(
-    docs: DataFrame, keep: list[str], values: DataFrame, columns: list[str], text: str = "text", fold_case: bool = False
+    docs: DataFrame,
+    keep: list[str],
+    values: DataFrame,
+    columns: list[str],
+    text: str = "text",
+    split: Callable[[str | None], list[bytes]] = split_words,
 ) -> DataFrame:
     """The columns ``keep`` of every row, ``n_words``, and the sum of each value over its words.
 
     ``values`` has ``word``, ``n`` and the double ``columns``; it should be a
-    stored table.  A word that it lacks adds 0.  A text without words has sums of
+    stored table.  ``split`` finds the words, none with a space.  A word that ``values`` lacks adds 0.  A text without words has sums of
     0, and repeated rows stay apart.
     """
     head = {
@@ -93,7 +104,7 @@ def sums_over_words(
         for batch in (whole.slice(at, TOGETHER) for whole in batches for at in range(0, whole.num_rows, TOGETHER)):
             first, totals, lengths, rare = row, [], [], []
             for value in batch.column(len(keep)):
-                found = split_words(value.as_py(), fold_case)
+                found = split(value.as_py())
                 sums = [0.0] * width
                 for word, times in Counter(found).items():
                     if (own := known.get(word)) is None:

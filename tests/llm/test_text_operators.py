@@ -123,6 +123,21 @@ def test_tokenizers(docs, rows):
         assert decoded[key].text == (text or "")
 
 
+def test_pretokens_give_the_ids_of_whole_texts():
+    from tokenizers import Tokenizer
+
+    from ridepulse.llm.pretokens import PieceIds
+
+    with open(token_counts.tokenizer_file(token_counts.TOKENIZER), encoding="utf-8") as file:
+        tokenizer_json = file.read()
+    library, ids, rng = Tokenizer.from_str(tokenizer_json), PieceIds(tokenizer_json), random.Random(7)
+    parts = [*"abZ'sdtl 1é\u0301\u0130\u03a3\u03c3.!<|>\n\t\x1c\x85\xa0\u2028\u2019\u6f22\u1100\u1161", "<|endoftext|>", "'LL", "\U0001f600"]
+    for _ in range(5000):
+        text = "".join(rng.choices(parts, k=rng.randrange(14)))
+        expected = library.encode(text, add_special_tokens=False).ids
+        assert ids.encode(text) == b"".join(one.to_bytes(4, "little") for one in expected), ascii(text)
+
+
 def test_packing(docs):
     placed = packing.pack_documents(docs.union(docs)).collect()
     ends: dict[int, int] = {}
