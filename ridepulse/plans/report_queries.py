@@ -1,4 +1,4 @@
-"""Reports over a folder of source tables: conversion, retention and late records.
+"""Reports over a folder of source tables: conversion, retention, late records and checks.
 
 Each function takes ``(spark, tables_dir)``; beside it is a SQL text that states
 the same rows for DuckDB over the same tables.
@@ -9,10 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridepulse.functions.reporting_windows import IST_MINUTES, date_range
+from ridepulse.functions.time import Span
+from ridepulse.operators.absences import return_time_curve as survival_curve
+from ridepulse.operators.audit import missing_activity
+from ridepulse.operators.deliveries import LINKS, delivery_check, unlinked_rows
 from ridepulse.operators.funnel import search_conversion_funnel as funnel
 from ridepulse.operators.late import late_activity as missed_activity
+from ridepulse.operators.profile import build_profile
 from ridepulse.operators.retention import cohort_retention
+from ridepulse.operators.sessions import search_sessions as sessions
 from ridepulse.plans import sqltext as q
+from ridepulse.plans.profile_queries import BATCH_END, SNAPSHOT_END
+from ridepulse.schemas import MEASURE_FIELDS, SOURCES
+from ridepulse.session import new_run_folder
 from ridepulse.sources.tables import Sources
 
 _LOCAL = f"INTERVAL {IST_MINUTES} MINUTE"
@@ -106,3 +115,99 @@ SELECT f.rider_id,
        min(CASE WHEN c THEN first_t END) AS first_ride_date, max(CASE WHEN c THEN last_t END) AS last_ride_date
 FROM f LEFT JOIN g ON g.rider_id = f.rider_id
 WHERE c OR d OR u OR m GROUP BY f.rider_id"""
+
+
+def search_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each rider's attempts to travel, and which of them led to a booking."""
+    src = Sources(spark, tables_dir)
+    return sessions(src.searches, src.booking_searches, src.bookings)
+
+
+SEARCH_SESSIONS_SQL = """
+WITH s AS (SELECT DISTINCT bap_sr_id, rider_id, created_at FROM searches WHERE rider_id IS NOT NULL),
+f AS (
+  SELECT *, bap_sr_id IN (SELECT l.bap_sr_id FROM booking_searches l JOIN bookings b ON b.booking_id = l.booking_id
+                          WHERE l.bap_sr_id IS NOT NULL) AS led,
+         coalesce(created_at - lag(created_at) OVER (PARTITION BY rider_id ORDER BY created_at) > INTERVAL 30 MINUTE, true) AS starts
+  FROM s),
+n AS (SELECT *, sum(starts::INT) OVER (PARTITION BY rider_id ORDER BY created_at) AS session FROM f)
+SELECT rider_id, min(created_at) AS started_at, max(created_at) AS ended_at,
+       CAST(count(*) AS BIGINT) AS searches, bool_or(led) AS booked
+FROM n GROUP BY rider_id, session"""
+
+
+def return_time_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long riders stay away after a completed booking."""
+    return survival_curve(Sources(spark, tables_dir).bookings, BATCH_END)
+
+
+RETURN_TIME_CURVE_SQL = f"""
+WITH p AS (
+  SELECT DISTINCT rider_id, booking_created_at AS t FROM bookings
+  WHERE booking_status = 'COMPLETED' AND rider_id IS NOT NULL AND booking_created_at <= {q.ts(BATCH_END)}),
+n AS (SELECT t, lead(t) OVER (PARTITION BY rider_id ORDER BY t) AS next FROM p),
+a AS (SELECT {q.days('t', f'coalesce(next, {q.ts(BATCH_END)})')} AS length, next IS NOT NULL AS returned FROM n),
+d AS (SELECT unnest(range(0, (SELECT max(length) + 1 FROM a))) AS day),
+c AS (SELECT day, (SELECT count(*) FROM a WHERE length >= day) AS at_risk,
+             (SELECT count(*) FROM a WHERE length = day AND returned) AS returned FROM d)
+SELECT CAST(day AS BIGINT) AS day, CAST(at_risk AS BIGINT) AS at_risk, CAST(returned AS BIGINT) AS returned,
+       product(1 - returned / at_risk) OVER (ORDER BY day) AS share_away
+FROM c"""
+
+
+def source_delivery_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, repeats and unlinked rows of each source by local day.
+
+    The unlinked rows themselves are written to a new folder, one table per source.
+    A source that can't be read raises an error.
+    """
+    src = Sources(spark, tables_dir)
+    tables = {name: src.table(name) for name in (*LINKS, "riders")}
+    folder = new_run_folder(spark, "unlinked-rows")
+    for name, (_, key, other) in LINKS.items():
+        unlinked_rows(tables[name], key, tables[other]).write.parquet(f"{folder}/{name}")
+    return delivery_check(tables)
+
+
+def _delivery_sql() -> str:
+    parts = []
+    for name, (time, key, other) in LINKS.items():
+        day = f"CAST({time} + {_LOCAL} AS DATE)"
+        columns = ", ".join(SOURCES[name].names)
+        parts.append(f"""
+SELECT '{name}' AS source, r.day, r.n, r.n - d.n AS repeated, r.unlinked
+FROM (SELECT {day} AS day, count(*) AS n,
+             count(*) FILTER (WHERE {key} IS NULL OR {key} NOT IN (SELECT {key} FROM {other} WHERE {key} IS NOT NULL)) AS unlinked
+      FROM {name} GROUP BY 1) r
+JOIN (SELECT {day} AS day, count(*) AS n FROM (SELECT DISTINCT {columns} FROM {name}) GROUP BY 1) d ON d.day = r.day""")
+    names = ", ".join(f"('{name}')" for name in LINKS)
+    return f"""
+WITH found AS ({" UNION ALL ".join(parts)})
+SELECT s.source, d.day, CAST(coalesce(f.n, 0) AS BIGINT) AS row_count,
+       CAST(coalesce(f.repeated, 0) AS BIGINT) AS repeated_rows, CAST(coalesce(f.unlinked, 0) AS BIGINT) AS unlinked_rows
+FROM (VALUES {names}) s(source) CROSS JOIN (SELECT DISTINCT day FROM found) d
+LEFT JOIN found f ON f.source = s.source AND f.day = d.day"""
+
+
+SOURCE_DELIVERY_CHECK_SQL = _delivery_sql()
+
+
+def stored_profile_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored totals that are lower than what the sources show for the same time."""
+    src = Sources(spark, tables_dir)
+    return missing_activity(src.stored_profile, build_profile(src, Span.after(None, SNAPSHOT_END), SNAPSHOT_END))
+
+
+def _audit_sql() -> str:
+    measures = " UNION ALL ".join(
+        f"SELECT rider_id, '{name}' AS measure, CAST(coalesce(st.{name}, 0) AS DECIMAL(21,2)) AS stored_value, "
+        f"CAST(nb.{name} AS DECIMAL(21,2)) AS rebuilt_value FROM nb LEFT JOIN st USING (rider_id)"
+        for name in (field.name for field in MEASURE_FIELDS)
+    )
+    return f"""
+WITH nb AS MATERIALIZED ({q.profile_sql(Span.after(None, SNAPSHOT_END), SNAPSHOT_END)}),
+st AS MATERIALIZED ({q.latest('stored_profile', 'rider_id', 'updated_at')})
+SELECT * FROM ({measures}) WHERE stored_value < rebuilt_value"""
+
+
+STORED_PROFILE_AUDIT_SQL = _audit_sql()

@@ -7,6 +7,10 @@ CASES = [
     (report_queries.search_conversion_funnel, report_queries.SEARCH_CONVERSION_FUNNEL_SQL),
     (report_queries.registration_cohort_retention, report_queries.REGISTRATION_COHORT_RETENTION_SQL),
     (report_queries.late_activity, report_queries.LATE_ACTIVITY_SQL),
+    (report_queries.search_sessions, report_queries.SEARCH_SESSIONS_SQL),
+    (report_queries.return_time_curve, report_queries.RETURN_TIME_CURVE_SQL),
+    (report_queries.source_delivery_check, report_queries.SOURCE_DELIVERY_CHECK_SQL),
+    (report_queries.stored_profile_audit, report_queries.STORED_PROFILE_AUDIT_SQL),
     (profile_queries.profile_build_source_cutoffs, profile_queries.PROFILE_BUILD_SOURCE_CUTOFFS_SQL),
 ]
 
