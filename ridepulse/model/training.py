@@ -78,9 +78,11 @@ def holdout_predictions(model: PipelineModel, rows: DataFrame) -> DataFrame:
     )
 
 
-def area_under_roc(predictions: DataFrame) -> float:
-    """Area under the ROC curve of ``probability`` against ``label``."""
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label", metricName="areaUnderROC")
+def area_under_roc(predictions: DataFrame, bins: int = 1000) -> float:
+    """Area under the ROC curve of ``probability`` against ``label``; exact with 0 ``bins``."""
+    evaluator = BinaryClassificationEvaluator(
+        rawPredictionCol="probability", labelCol="label", metricName="areaUnderROC", numBins=bins
+    )
     return evaluator.evaluate(predictions.select(F.col("probability").cast("double"), F.col("label").cast("double")))
 
 

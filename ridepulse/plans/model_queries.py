@@ -13,17 +13,19 @@ import hashlib
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridepulse.functions.time import Span, utc
 from ridepulse.model.drift import feature_drift
 from ridepulse.model.evaluation import flag_outcomes
 from ridepulse.model.features import COHORT_COLUMNS, COPIED_COUNTS, FEATURES, SCORING_SINCE, churn_features as derive
 from ridepulse.model.features import scoring_cohort
+from ridepulse.model.importance import feature_importance
 from ridepulse.model.labels import HORIZON, K_FOLDS, LABEL_CUTOFF, assign_folds, churn_labels as label_riders
 from ridepulse.model.registry import ModelRegistry
 from ridepulse.model.scaling import scaled_features as standardise
 from ridepulse.model.stacking import StackedChurnClassifier, score
-from ridepulse.model.training import fit_stack, holdout_predictions, training_rows, walk_forward
+from ridepulse.model.training import TEST_FOLD, fit_stack, holdout_predictions, training_rows, walk_forward
 from ridepulse.model.training import model_selection as select_settings
 from ridepulse.operators.merge import latest_profile
 from ridepulse.plans import sqltext as q
@@ -240,6 +242,13 @@ def saved_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
     return registry.load()
 
 
+def churn_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much worse the saved model ranks held-out riders without each feature."""
+    model, src = saved_model(spark, tables_dir), Sources(spark, tables_dir)
+    rows = training_rows(src, LABEL_CUTOFF, HORIZON, K_FOLDS).where(F.col("fold") == TEST_FOLD)
+    return feature_importance(model, _fixed_layout(src, rows))
+
+
 def churn_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of the saved model for the cohort's feature rows."""
     return score(saved_model(spark, tables_dir), churn_features(spark, tables_dir))
