@@ -14,13 +14,12 @@ partitions left gives out single shingles too, the finest partition of all, its
 rare ones first.  Shared signatures only name candidates: every link is settled
 by comparing whole sets.
 
-Candidates from signatures that few sets share are first held against each other
-by sketches of a fixed size.  What these leave, and the sets that share a signature
-with many others, is gathered in clusters, and each cluster is compared in blocks
-of bounded size that return links alone, not pairs.  In a cluster of many blocks
-these hold sets of like size, and only blocks whose sizes can match meet.  They
-meet twice: first with a quarter of each set's shingles, which already tells most
-unlike sets apart and splits the clusters, then with all.
+Candidates are first held against each other by sketches, which tell nearly all unlike
+sets apart and are much smaller: pair by pair where few sets share a signature, else in
+a cluster for the smallest set of each signature.  What can still be similar is gathered
+in connected clusters and compared by whole sets.  Clusters are compared in blocks of
+bounded size that return links alone, not pairs.  In a cluster of many blocks these hold
+sets of like size, and only blocks whose sizes can match meet.
 """
 
 from __future__ import annotations
@@ -51,8 +50,8 @@ SIZE_CLASS = 4 / 3 + 1e-6
 #: Largest filter of the sets to be compared; it only saves work.
 FILTER_BYTES = 1 << 26
 
-#: Parts of a sketch.
-SKETCH = 256
+#: Parts of a short sketch, and most shingles in a part of a fine one, on average.
+SKETCH, FINE = 256, 4
 
 _FINEST = np.uint64(0xA24BAED4963EE407)
 
@@ -78,26 +77,45 @@ def set_name(own: np.ndarray) -> int:
     return int(mix(np.array([total + np.uint64(len(own))], dtype=np.uint64)).view(np.int64)[0])
 
 
-def sketch(own: np.ndarray) -> bytes:
-    """How many shingles fall into each of ``SKETCH`` parts, 255 at most."""
-    return np.minimum(np.bincount(own % SKETCH, minlength=SKETCH), 255).astype(np.uint8).tobytes()
+def sketch(own: np.ndarray, parts: int) -> np.ndarray:
+    """How many shingles fall into each of ``parts``, a power of two; 255 at most."""
+    return np.minimum(np.bincount(own % np.uint64(parts), minlength=parts), 255).astype(np.uint8)
+
+
+def fine_parts(size: int) -> int:
+    """Parts of a fine sketch.  With few shingles in each, even two large sets that are unlike differ in most."""
+    return max(SKETCH, 1 << (-(-size // FINE) - 1).bit_length()) if size else SKETCH
+
+
+def least_difference(first: bytes, second: bytes) -> int:
+    """In how many shingles two sets differ at least, by their sketches."""
+    counts = [np.frombuffer(own, np.uint8).astype(np.int64) for own in (first, second)]
+    parts = min(len(own) for own in counts)
+    # The counts of a shorter sketch are sums of those of a longer one.
+    a, b = (np.minimum(own.reshape(-1, parts).sum(axis=0), 255) for own in counts)
+    return int(np.abs(a - b).sum())
 
 
 def set_names(docs: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
-    """The columns ``keep`` of every row, the name of its set, the set's size and its sketch."""
-    schema = StructType(docs.select(*keep).schema.fields + StructType.fromDDL("node long, n_shingles long, sketch binary").fields)
+    """The columns ``keep`` of every row, the name of its set, the set's size, and its short and fine sketch."""
+    made = "node long, n_shingles long, sketch binary, fine_sketch binary"
+    schema = StructType(docs.select(*keep).schema.fields + StructType.fromDDL(made).fields)
 
     def name(batches):
         for batch in batches:
-            found = [(set_name(own), len(own), sketch(own)) for own in shingle_sets(batch.column(len(keep)))]
+            found = [
+                (set_name(own), len(own), sketch(own, SKETCH).tobytes(), sketch(own, fine_parts(len(own))).tobytes())
+                for own in shingle_sets(batch.column(len(keep)))
+            ]
             if found:
-                names, sizes, sketches = zip(*found, strict=True)
+                names, sizes, sketches, fine = zip(*found, strict=True)
                 yield pa.RecordBatch.from_arrays(
                     [
                         *batch.columns[: len(keep)],
                         pa.array(names, pa.int64()),
                         pa.array(sizes, pa.int64()),
                         pa.array(sketches, pa.binary()),
+                        pa.array(fine, pa.binary()),
                     ],
                     names=schema.names,
                 )
@@ -239,38 +257,27 @@ def _pairs(rows: np.ndarray, starts: np.ndarray, leader: int | None):
         )
 
 
-def plausible_pairs(pairs: DataFrame, names: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` less those whose sketches differ too much for similar sets.
+def plausible_pairs(pairs: DataFrame, names: DataFrame, sketches: str) -> DataFrame:
+    """The pairs ``a``, ``b`` less those whose sizes or ``sketches`` differ too much for similar sets.
 
     The parts' counts differ in total by no more than the sets do, so no link is lost.
     """
 
     def compare(batches):
         for batch in batches:
-            sizes = np.asarray(batch.column(2)) + np.asarray(batch.column(3))
-            first, second = (
-                np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, SKETCH).astype(np.int16)
-                for k in (4, 5)
-            )
-            chosen = pa.array(np.abs(first - second).sum(axis=1) <= sizes // 7)
+            most = (np.asarray(batch.column(2)) + np.asarray(batch.column(3))) // 7
+            least = [least_difference(*both) for both in zip(batch.column(4).to_pylist(), batch.column(5).to_pylist(), strict=True)]
+            chosen = pa.array(np.array(least, dtype=np.int64) <= most)
             yield pa.RecordBatch.from_arrays([batch.column(0).filter(chosen), batch.column(1).filter(chosen)], names=["a", "b"])
 
-    nodes = names.select("node", "n_shingles", "sketch").dropDuplicates(["node"])
-    ends = [nodes.select(F.col("node").alias(end), F.col("n_shingles").alias(f"n_{end}"), F.col("sketch").alias(f"s_{end}")) for end in ("a", "b")]
+    nodes = names.select("node", "n_shingles", sketches).dropDuplicates(["node"])
+    ends = [nodes.select(F.col("node").alias(end), F.col("n_shingles").alias(f"n_{end}"), F.col(sketches).alias(f"s_{end}")) for end in ("a", "b")]
     joined = pairs.join(ends[0], "a").join(ends[1], "b").select("a", "b", "n_a", "n_b", "s_a", "s_b")
-    return joined.mapInArrow(compare, "a long, b long")
-
-
-def sample(own: np.ndarray) -> np.ndarray:
-    """A quarter of a set's shingles, half a word each.
-
-    Samples differ in no more shingles than their sets do.
-    """
-    return np.unique((own[own >> np.uint64(62) == 0] >> np.uint64(30)).astype(np.uint32))
+    return joined.where("4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)").mapInArrow(compare, "a long, b long")
 
 
-def chosen_sets(docs: DataFrame, nodes: DataFrame, sampled: bool, text: str = "text") -> DataFrame:
-    """``node`` and its ``shingles`` or their sample as bytes, for all of ``nodes`` and perhaps some others."""
+def chosen_sets(docs: DataFrame, nodes: DataFrame, text: str = "text") -> DataFrame:
+    """``node`` and its ``shingles`` as bytes, for all of ``nodes`` and perhaps some others."""
     wanted = stored(nodes.select(F.col("node").alias("key")).distinct(), "compared-sets")
     shared = docs.sparkSession.sparkContext.broadcast(key_filter(wanted, FILTER_BYTES))
 
@@ -280,8 +287,7 @@ def chosen_sets(docs: DataFrame, nodes: DataFrame, sampled: bool, text: str = "t
             names = np.array(list(sets), dtype=np.int64)
             names = names[shared.value.may_have(names.view(np.uint64))]
             if len(names):
-                chosen = [sets[name] for name in names.tolist()]
-                chosen = [(sample(own) if sampled else own).tobytes() for own in chosen]
+                chosen = [sets[name].tobytes() for name in names.tolist()]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(names), pa.array(chosen, pa.binary())], names=["node", "shingles"]
                 )
@@ -289,14 +295,9 @@ def chosen_sets(docs: DataFrame, nodes: DataFrame, sampled: bool, text: str = "t
     return docs.select(text).mapInArrow(pick, "node long, shingles binary").dropDuplicates(["node"])
 
 
-def links_in_block(nodes: np.ndarray, sets: list[np.ndarray], whole: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect whatever is connected among some sets: each node and the first of its component.
-
-    Sets are linked that are similar enough.  With the sizes of ``whole`` sets, ``sets``
-    are samples, and those are linked whose whole sets can be.
-    """
-    sizes = np.array([len(own) for own in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
+def shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set has in common with each other."""
+    owner = np.repeat(np.arange(len(sets)), [len(own) for own in sets])
     _, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     common = np.cumsum(counts > 1) - 1
     owner, column = owner[counts[column] > 1], common[column[counts[column] > 1]]
@@ -306,25 +307,49 @@ def links_in_block(nodes: np.ndarray, sets: list[np.ndarray], whole: np.ndarray
         has = np.zeros((len(sets), 4096), dtype=np.float32)
         has[owner[part], column[part] - start] = 1
         shared += has @ has.T
-    both = sizes[:, None] + sizes[None, :]
-    if whole is None:
-        linked = 100 * shared >= 75 * (both - shared)
-    else:
-        linked = both - 2 * shared <= (whole[:, None] + whole[None, :]) // 7
+    return shared
+
+
+def connecting_links(nodes: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect whatever the matrix ``linked`` connects: each node and the first of its component."""
     np.fill_diagonal(linked, True)
-    heads, before = np.arange(len(sets)), None
+    heads, before = np.arange(len(nodes)), None
     while before is None or (heads != before).any():
         before = heads
-        heads = np.where(linked, heads[None, :], len(sets)).min(axis=1)
+        heads = np.where(linked, heads[None, :], len(nodes)).min(axis=1)
         heads = heads[heads]
-    moved = heads != np.arange(len(sets))
+    moved = heads != np.arange(len(nodes))
     return nodes[heads[moved]], nodes[moved]
 
 
-def linked_clusters(pairs: DataFrame, docs: DataFrame, names: DataFrame, sampled: bool, text: str = "text") -> DataFrame:
-    """Links within each connected group of the pairs ``a``, ``b``, compared in blocks by samples or whole sets."""
-    sizes = names.select("node", "n_shingles").dropDuplicates(["node"])
-    clusters = stored(connected_components(pairs).join(sizes, "node"), "clusters")
+def links_by_sets(nodes: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Links between sets that are similar enough."""
+    sizes, shared = np.array([len(own) for own in sets]), shared_shingles(sets)
+    return connecting_links(nodes, 100 * shared >= 75 * (sizes[:, None] + sizes[None, :] - shared))
+
+
+def links_by_sketches(nodes: np.ndarray, sizes: np.ndarray, sketches: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Links between sets that can be similar enough by their fine sketches."""
+    parts, found = np.array([len(own) for own in sketches]), []
+    for number in np.unique(parts):
+        # Similar sets have sketches of the same length, or one of twice the other's.
+        near = np.flatnonzero((parts == number) | (parts == 2 * number))
+        counts = np.stack(
+            [np.frombuffer(sketches[i], np.uint8).reshape(-1, number).sum(axis=0, dtype=np.int64) for i in near]
+        )
+        counts = np.minimum(counts, 255)
+        totals, common = counts.sum(axis=1), np.zeros((len(near), len(near)), dtype=np.float32)
+        for least in range(1, int(counts.max(initial=0)) + 1):  # the lesser count of each part, one by one
+            has = counts >= least
+            has = has[:, has.sum(axis=0) > 1].astype(np.float32)
+            common += has @ has.T
+        most = (sizes[near][:, None] + sizes[near][None, :]) // 7
+        found.append(connecting_links(nodes[near], totals[:, None] + totals[None, :] - 2 * common <= most))
+    return tuple(np.concatenate(ends) for ends in zip(*found, strict=True))
+
+
+def in_blocks(clusters: DataFrame) -> DataFrame:
+    """The rows ``component``, ``node``, ``n_shingles``, once for each pair of blocks ``low``, ``high`` to compare them in."""
     blocks = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES))
     size_class = F.floor(F.log("n_shingles") / np.log(SIZE_CLASS))
     classed = clusters.join(clusters.groupBy("component").agg(blocks.alias("blocks")), "component").select(
@@ -343,20 +368,45 @@ def linked_clusters(pairs: DataFrame, docs: DataFrame, names: DataFrame, sampled
     )
     near = near.groupBy("component", F.col("near").alias("size_class")).agg(F.flatten(F.collect_list("met")).alias("met"))
     others = F.filter("met", lambda met: met != F.col("own"))
-    placed = (
+    return (
         classed.join(cells.join(near, ["component", "size_class"]), ["component", "size_class"])
         .withColumn("own", cell("size_class", F.pmod(F.xxhash64("node"), F.col("blocks"))))
         .withColumn("other", F.explode(F.when(F.size(others) > 0, others).otherwise(F.array("own"))))
         .select("component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "n_shingles")
-        .join(chosen_sets(docs, clusters, sampled, text), "node")
     )
 
+
+def possible_links(stars: DataFrame, names: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that connect sets which can be similar by their sketches.
+
+    ``stars`` joins the first set ``a`` of each signature to every other one ``b``.  All
+    sets with one ``a`` are compared with each other.
+    """
+    members = stars.select(F.col("a").alias("component"), F.col("b").alias("node"))
+    members = members.union(stars.select("a", "a").distinct())
+    nodes = names.select("node", "n_shingles", "fine_sketch").dropDuplicates(["node"])
+    clusters = stored(members.join(nodes.drop("fine_sketch"), "node"), "sketch-clusters")
+
+    def compare(group: pa.Table) -> pa.Table:
+        node, sizes = np.asarray(group.column("node")), np.asarray(group.column("n_shingles"))
+        a, b = links_by_sketches(node, sizes, group.column("fine_sketch").to_pylist())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    placed = in_blocks(clusters).join(nodes.drop("n_shingles"), "node")
+    return placed.groupBy("component", "low", "high").applyInArrow(compare, "a long, b long")
+
+
+def links(pairs: DataFrame, docs: DataFrame, names: DataFrame, text: str = "text") -> DataFrame:
+    """Links ``a``, ``b`` between similar sets within each connected group of ``pairs``."""
+    sizes = names.select("node", "n_shingles").dropDuplicates(["node"])
+    clusters = stored(connected_components(pairs).join(sizes, "node"), "clusters")
+
     def compare(group: pa.Table) -> pa.Table:
-        sets = [np.frombuffer(own.as_py(), np.uint32 if sampled else np.uint64) for own in group.column("shingles")]
-        whole = np.asarray(group.column("n_shingles")) if sampled else None
-        a, b = links_in_block(np.asarray(group.column("node")), sets, whole)
+        sets = [np.frombuffer(own.as_py(), np.uint64) for own in group.column("shingles")]
+        a, b = links_by_sets(np.asarray(group.column("node")), sets)
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
+    placed = in_blocks(clusters).join(chosen_sets(docs, clusters, text), "node")
     return placed.groupBy("component", "low", "high").applyInArrow(compare, "a long, b long")
 
 
@@ -375,8 +425,8 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
         names = stored(names, "set-names")
         pairs = stored(candidates(docs), "candidate-pairs")
         few, many = (pairs.where(F.col("many") == flag).select("a", "b") for flag in (False, True))
-        plausible = linked_clusters(plausible_pairs(few, names).union(many), docs, names, sampled=True)
-        components = connected_components(linked_clusters(plausible, docs, names, sampled=False))
+        few = plausible_pairs(plausible_pairs(few, names, "sketch"), names, "fine_sketch")
+        components = connected_components(links(few.union(possible_links(many, names)), docs, names))
 
     nodes = (
         names.groupBy("node")

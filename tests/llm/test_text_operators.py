@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from ridepulse.llm import (
@@ -80,8 +81,6 @@ def test_similar_documents(docs, rows):
 
 
 def test_similar_sets_share_a_signature():
-    import numpy as np
-
     rng = np.random.default_rng(3)
     for size in (*range(1, 40), 100, 255, 256, 1000):
         shared = np.sort(rng.integers(0, 2**63, size, dtype=np.int64).astype(np.uint64))
@@ -93,6 +92,19 @@ def test_similar_sets_share_a_signature():
                 assert given[0] & given[1], (size, part)
 
 
+def test_sketches_lose_no_similar_sets():
+    random = np.random.default_rng(5)
+    for size in (1, 4, 60, 1020, 1030, 5000):
+        whole = np.unique(random.integers(0, 2**64, size, dtype=np.uint64))
+        unlike = np.unique(random.integers(0, 2**64, size, dtype=np.uint64))
+        sets = [whole, whole[: -(-3 * size // 4)], unlike]
+        fine = [jaccard_join.sketch(own, jaccard_join.fine_parts(len(own))).tobytes() for own in sets]
+        sizes = np.array([len(own) for own in sets])
+        assert jaccard_join.least_difference(fine[0], fine[1]) <= sizes[:2].sum() // 7
+        a, b = jaccard_join.links_by_sketches(np.arange(3), sizes, fine)
+        assert set(zip(a.tolist(), b.tolist(), strict=True)) == {(0, 1)}
+
+
 def test_repeated_passages(docs, rows):
     split = {key: WORD.findall(text or "") for key, text, *_ in rows}
     seen = Counter(tuple(w[i : i + 35]) for w in split.values() for i in range(len(w) - 34))
