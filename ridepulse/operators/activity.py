@@ -57,13 +57,17 @@ def with_registration(
     are repeated; pass a cheaper frame holding the same riders when there is
     one.  The riders are reduced by an aggregate that combines map-side, then
     matched one row per rider.
+
+    The join is a sort-merge join whatever the sizes: Spark estimates the repeated
+    registrations at the size they had before, and would broadcast a table many
+    times larger than its limit.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(F.col("booking_id")), F.lit(salts)).cast("int"))
     source = rows if riders is None else riders
     present = source.groupBy("rider_id").agg(F.count(F.lit(1)).alias("_n")).select("rider_id")
     regs = registered.join(present, "rider_id", "left_semi")
     spread = regs.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(spread, ["rider_id", "_salt"], "left").drop("_salt")
+    return salted.join(spread.hint("merge"), ["rider_id", "_salt"], "left").drop("_salt")
 
 
 def windowed_searches(searches: DataFrame, span: Span) -> DataFrame:

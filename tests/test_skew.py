@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from ridepulse.operators.activity import with_registration
 from ridepulse.plans import profile_queries as pq
 from ridepulse.sources.tables import Sources
 from tests.oracle import assert_same
@@ -35,3 +36,14 @@ def test_profile_and_merge_with_a_hot_rider(spark, sf001):
     hot = profile.where(F.col("rider_id") == HOT).first()
     assert hot.total_bookings > 100
     assert_same(pq.profile_merge(spark, folder), folder, pq.PROFILE_MERGE_SQL)
+
+
+def test_repeated_registrations_are_not_broadcast(spark):
+    bookings = spark.createDataFrame([("r1", f"b{n}") for n in range(40)] + [("r2", "c")], "rider_id string, booking_id string")
+    registered = spark.createDataFrame([("r1", 5), ("r3", 6)], "rider_id string, registered_on int")
+    joined = with_registration(bookings, registered)
+    found = {(row.rider_id, row.booking_id): row.registered_on for row in joined.collect()}
+    assert len(found) == 41 and found.pop(("r2", "c")) is None and set(found.values()) == {5}
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    repeated = [line for line in plan.splitlines() if "Join" in line and "_salt" in line]
+    assert repeated and all("SortMergeJoin" in line for line in repeated)
