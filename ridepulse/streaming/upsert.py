@@ -85,13 +85,20 @@ def stream_path(path: str) -> str:
     return path
 
 
-def event_stream(spark: SparkSession, paths: dict[str, str], max_files_per_trigger: int = 1) -> DataFrame:
-    """The four source streams as one tagged event stream."""
+def event_stream(
+    spark: SparkSession, paths: dict[str, str], max_files_per_trigger: int = 1, max_bytes_per_trigger: int | None = None
+) -> DataFrame:
+    """The four source streams as one tagged event stream.
+
+    A micro-batch takes files of each source up to ``max_bytes_per_trigger`` when
+    given, otherwise up to ``max_files_per_trigger``.
+    """
+    limit = ("maxBytesPerTrigger", max_bytes_per_trigger) if max_bytes_per_trigger else ("maxFilesPerTrigger", max_files_per_trigger)
     out = None
     for name in STREAMED:
         s = (
             spark.readStream.schema(schemas.SOURCES[name])
-            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .option(*limit)
             .parquet(stream_path(paths[name]))
         )
         events = tagged(s, name)
@@ -236,10 +243,15 @@ def run_stream(
     checkpoint: str,
     refresh_time: datetime,
     max_files_per_trigger: int = 1,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Process every available file of the four streams and return the stored profile."""
+    """Process every available file of the four streams and return the stored profile.
+
+    Each micro-batch recomputes its riders from all that has landed, so a backlog of
+    many files is best taken by size, in few large micro-batches (see :func:`event_stream`).
+    """
     upserter.start(refresh_time)
-    events = event_stream(upserter.spark, paths, max_files_per_trigger)
+    events = event_stream(upserter.spark, paths, max_files_per_trigger, max_bytes_per_trigger)
     query = (
         events.writeStream.foreachBatch(lambda df, batch_id: upserter.fold(df, batch_id, refresh_time))
         .option("checkpointLocation", checkpoint)

@@ -64,3 +64,17 @@ def test_many_micro_batches_match_the_batch_merge(spark, sf001):
     refresh_profile(store, src, later, os.path.join(scratch, "work"))
     with pytest.raises(StreamSuperseded):
         upserter.fold(tagged(replay, "searches"), progress["batch"] + 2, stamp)
+
+
+def test_a_backlog_taken_by_size_is_one_micro_batch(spark, sf0001):
+    scratch = tempfile.mkdtemp(prefix="ridepulse-backlog-")
+    src = Sources(spark, sf0001)
+    paths = {name: os.path.join(scratch, "in", name) for name in STREAMED}
+    for name, path in paths.items():
+        src.table(name).repartition(3).write.parquet(path)
+    store = seed_store(spark, os.path.join(scratch, "store"), src.stored_profile, pq.SNAPSHOT_END)
+    upserter = ProfileUpserter(store, src.riders, pq.BATCH, pq.BATCH_END, os.path.join(scratch, "stream"))
+    stamp = datetime(2025, 4, 1, 1, 0, tzinfo=timezone.utc)
+    result = run_stream(upserter, paths, os.path.join(scratch, "ck"), stamp, max_bytes_per_trigger=1 << 30)
+    assert store.latest().progress[upserter.name]["batch"] == 0
+    assert_same(result.drop("updated_at"), sf0001, pq.PROFILE_MERGE_SQL)
