@@ -70,6 +70,7 @@ def scoring_job(store: ProfileStore, model: PipelineModel, since: datetime | str
         one_row_per_key=True,
     )
     snapshot = store.read(commit)
-    scored_ids = churn_features(scoring_cohort(stored, since)).select("rider_id")
+    # Only scores differ from the version before, so the cohort is the same; here its rows need no reduction.
+    scored_ids = churn_features(scoring_cohort(snapshot, since)).select("rider_id")
     result = snapshot.join(scored_ids, "rider_id", "left_semi").select("rider_id", "churn_status", "probability")
     return commit, result

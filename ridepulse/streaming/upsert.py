@@ -6,8 +6,8 @@ streams are projected onto one tagged event schema and unioned, so a single
 streaming query with one checkpoint drives every micro-batch through
 ``foreachBatch``:
 
-1. **land** the micro-batch's rows, per source, as new Parquet files below the
-   run's landing folder;
+1. **land** the micro-batch's rows, per source, in a new Parquet folder below the
+   run's landing folder, from which all later steps read;
 2. find the **affected riders**: riders of the new searches and bookings, and
    the riders (through any landed booking) of the new rides and cancellations;
 3. **recompute** those riders' batch profile from all their landed facts with
@@ -29,6 +29,7 @@ were consumed, so none is lost.
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -147,7 +148,7 @@ class ProfileUpserter:
         declared = schemas.SOURCES[name]
         if not fs.exists(self.spark, path):
             return self.spark.createDataFrame([], declared)
-        return self.spark.read.schema(declared).parquet(path)
+        return self.spark.read.schema(declared).option("recursiveFileLookup", "true").parquet(path)
 
     def _sources(self, riders: DataFrame | None) -> Sources:
         """The landed facts of ``riders``; with none given, no facts at all."""
@@ -205,14 +206,20 @@ class ProfileUpserter:
             append=append,
         )
 
-    def affected_riders(self, events: DataFrame) -> DataFrame:
-        searches = _untagged(events, "searches").select("rider_id")
-        bookings = _untagged(events, "bookings").select("rider_id")
-        by_booking = (
-            _untagged(events, "rides").select("booking_id")
-            .unionByName(_untagged(events, "cancellations").select("booking_id"))
-            .distinct()
-        )
+    def _land(self, events: DataFrame) -> dict[str, DataFrame]:
+        """Write one micro-batch's rows and return them, by source, as written."""
+        landed = {}
+        for name in STREAMED:
+            path = f"{self._landing(name)}/{uuid.uuid4().hex}"
+            _untagged(events, name).write.parquet(path)
+            landed[name] = self.spark.read.schema(schemas.SOURCES[name]).parquet(path)
+        return landed
+
+    def affected_riders(self, new: dict[str, DataFrame]) -> DataFrame:
+        """The riders whose activity is among the ``new`` rows of each source."""
+        searches = new["searches"].select("rider_id")
+        bookings = new["bookings"].select("rider_id")
+        by_booking = new["rides"].select("booking_id").unionByName(new["cancellations"].select("booking_id")).distinct()
         owners = self.landed("bookings").where(F.col("rider_id").isNotNull()).select("booking_id", "rider_id")
         via = owners.join(by_booking, "booking_id", "left_semi").select("rider_id")
         return searches.unionByName(bookings).unionByName(via).where(F.col("rider_id").isNotNull()).distinct()
@@ -225,16 +232,12 @@ class ProfileUpserter:
             raise StreamSuperseded(self.folder)
         if batch_id <= progress["batch"]:
             return
-        events = events.persist()
-        try:
-            for name in STREAMED:
-                _untagged(events, name).write.mode("append").parquet(self._landing(name))
-            affected = self.affected_riders(events).persist()
-            batch = build_profile(self._sources(affected), self.span, self.as_of).join(affected, "rider_id", "left_semi")
-            self._commit(batch, affected, latest, {**progress, "batch": batch_id}, refresh_time)
-            affected.unpersist()
-        finally:
-            events.unpersist()
+        # Written rather than cached: a cache keeps its many small partitions, and with them every join would.
+        path = f"{self.folder}/affected/{uuid.uuid4().hex}"
+        self.affected_riders(self._land(events)).write.parquet(path)
+        affected = self.spark.read.schema("rider_id string").parquet(path)
+        batch = build_profile(self._sources(affected), self.span, self.as_of).join(affected, "rider_id", "left_semi")
+        self._commit(batch, affected, latest, {**progress, "batch": batch_id}, refresh_time)
 
 
 def run_stream(

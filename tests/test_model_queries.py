@@ -3,10 +3,14 @@ from pyspark.sql import functions as F
 
 from ridepulse.functions.time import ts_lit
 from ridepulse.model.drift import feature_drift
+from ridepulse.model.features import SCORING_SINCE
 from ridepulse.model.stacking import StackedChurnClassifier
 from ridepulse.model.training import selected_estimator, walk_forward
 from ridepulse.plans import model_queries as mq
 from ridepulse.plans import profile_queries as pq
+from ridepulse.plans.refresh import seed_store
+from ridepulse.plans.scoring import scoring_job
+from ridepulse.session import new_run_folder
 from ridepulse.sources.tables import Sources
 from tests.oracle import assert_same
 
@@ -73,3 +77,11 @@ def test_training_does_not_depend_on_shuffle_settings(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert found[0] and found[0] == found[1]
+
+
+def test_scores_are_read_from_the_new_snapshot_alone(spark, sf001):
+    stored = Sources(spark, sf001).stored_profile
+    store = seed_store(spark, new_run_folder(spark, "scoring-test"), stored, pq.SNAPSHOT_END)
+    commit, scores = scoring_job(store, mq.saved_model(spark, sf001), SCORING_SINCE)
+    assert scores.count() == mq.churn_features(spark, sf001).count()
+    assert all(commit.parts[0] in file for file in scores.inputFiles())
