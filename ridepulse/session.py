@@ -19,8 +19,9 @@ RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Target shuffle partition size: adaptive execution merges small partitions up to it.
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Adaptive execution merges small shuffle partitions up to this size.  It counts compressed
+    # bytes, and a task that joins and aggregates wide rows needs many times as much memory.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
 
 

@@ -1,5 +1,7 @@
 """Plan shape: built-in expressions only, no Cartesian products, filters reach the scans."""
 
+from pyspark.sql import functions as F
+
 from ridepulse.operators.profile import build_profile
 from ridepulse.plans.profile_queries import BATCH, BATCH_END, profile_merge
 from ridepulse.sources.tables import Sources
@@ -74,3 +76,18 @@ def test_a_short_window_narrows_other_tables_before_grouping_them(spark, sf0001)
         for place in found:
             below = next((k for k in range(place + 1, len(lines)) if depths[k] <= depths[place]), len(lines))
             assert not any("Aggregate" in line for line in lines[place:below])
+
+
+def test_merged_shuffle_partitions_stay_small(spark):
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        # Hashes don't compress: much more than one small partition is shuffled.
+        rows = spark.range(4_000_000).select(F.xxhash64("id").alias("a"), F.xxhash64("id", F.lit(1)).alias("b"))
+        parts = rows.groupBy("a").agg(F.max("b")).select(F.spark_partition_id().alias("part")).distinct().count()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert parts > 1
