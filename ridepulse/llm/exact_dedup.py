@@ -65,16 +65,32 @@ def duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", s
     )
 
 
-def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", salts: int = SALTS) -> DataFrame:
     """``docs`` with one row of each distinct text: the one with the largest key.
 
-    Of rows that repeat both key and text, one stays.
+    Of rows that repeat both key and text, one stays.  Copies meet as in
+    :func:`duplicate_groups`, but each text brings its row along, so no text has to
+    be moved again to find the rows that stay.
     """
     rows, (own_key, own_text) = with_plain_names(docs, key, text)
-    kept = duplicate_groups(rows, own_key, own_text).where("kept")
-    rows = rows.withColumn("_digest", F.sha2(F.coalesce(F.col(own_text), F.lit("")), 256))
-    same = F.col(own_key).eqNullSafe(F.col("doc_id")) & (F.col("_digest") == F.col("text_sha256"))
-    return rows.join(kept, same, "left_semi").dropDuplicates([own_key, "_digest"]).drop("_digest").toDF(*docs.columns)
+    content = F.coalesce(F.col(own_text), F.lit(""))
+    others = [F.col(name) for name in rows.columns if name != own_text]
+    # A struct of a null key is no null itself, so rows without a key can stay as well.
+    top = F.max_by("row", F.struct(f"row.{own_key}")).alias("row")
+    found = (
+        rows.select(
+            F.sha2(content, 256).alias("digest"),
+            F.pmod(F.xxhash64(F.col(own_key)), F.lit(salts)).cast("int").alias("salt"),
+            content.alias("content"),
+            F.struct(*others, F.col(own_text).isNull().alias("no_text")).alias("row"),
+        )
+        .groupBy("digest", "salt", "content")
+        .agg(top)
+        .groupBy("digest", "content")
+        .agg(top)
+    )
+    whole = F.when(~F.col("row.no_text"), F.col("content"))
+    return found.select(*(whole if name == own_text else F.col(f"row.{name}") for name in rows.columns)).toDF(*docs.columns)
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

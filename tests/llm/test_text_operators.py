@@ -63,6 +63,15 @@ def test_exact_copies(docs, rows):
     assert sorted(row.doc_id for row in kept.collect()) == sorted({row.keep_id for row in found.values()})
 
 
+def test_dropping_copies_moves_texts_twice(spark):
+    # Made-up rows: null and empty texts are alike, and a null key stays only without any other.
+    docs = spark.createDataFrame([(1, "a", "x"), (3, "a", "y"), (None, "a", "z"), (None, "b", "n"), (5, None, "u"), (4, "", "v")], "doc_id long, text string, source string")
+    kept = exact_dedup.drop_copies(docs)
+    assert {tuple(row) for row in kept.collect()} == {(3, "a", "y"), (None, "b", "n"), (5, None, "u")}
+    plan = spark._jvm.PythonSQLUtils.explainString(kept._jdf.queryExecution(), "simple").split("== Initial Plan ==")[-1]
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def _shingles(text):
     words = WORD.findall("".join(c.lower() if c.isascii() else c for c in text or ""))
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
