@@ -48,6 +48,8 @@ UNKNOWN = "und"
 _FOLDED = np.arange(256, dtype=np.uint8)
 _FOLDED[ord("A") : ord("Z") + 1] += 32
 _FOLDED[[*b".,;:!?", *range(0x0A, 0x0E)]] = 0x0A
+#: What can stand between two words of a piece, or after it.
+_BLANKS = np.array([0x09, 0x0A, 0x20], dtype=np.uint8)
 
 
 @dataclass
@@ -64,9 +66,22 @@ class Shard:
     langs: np.ndarray
     data: bytes
 
-    def phrase(self, start: int, end: int) -> str:
-        """The words from place ``start`` to before ``end``, joined by spaces."""
-        return b" ".join(self.data[self.starts[start] : self.ends[end - 1]].split()).decode() if end > start else ""
+    def phrases(self, at: np.ndarray, sizes: np.ndarray) -> Iterator[pa.Array]:
+        """The phrases of ``sizes`` words, one or more, from the places ``at`` on, joined by spaces, ``ROWS`` at a time."""
+        data = np.frombuffer(self.data, dtype=np.uint8)
+        blank = np.isin(data, _BLANKS)
+        # Of the white space between two words, one character stays, as a space.
+        stays = ~blank
+        stays[1:] |= ~blank[:-1]
+        moved = np.cumsum(stays) - 1
+        data = np.where(blank, np.uint8(0x20), data)[stays]
+        starts, ends = moved[self.starts[at]], moved[self.ends[at + sizes - 1] - 1] + 1
+        for first in range(0, len(at), ROWS):
+            start, size = starts[first : first + ROWS], (ends - starts)[first : first + ROWS]
+            offsets = np.concatenate([[0], np.cumsum(size)])
+            places = np.repeat(start - offsets[:-1], size) + np.arange(offsets[-1])
+            buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data[places])]
+            yield pa.Array.from_buffers(pa.string(), len(size), buffers)
 
 
 def language_code(lang: str) -> np.uint64:
@@ -189,6 +204,13 @@ def shard_phrases(shard: Shard) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     )
 
 
+def _among(keys: np.ndarray, ranked: np.ndarray) -> np.ndarray:
+    """Whether each key is among the ``ranked`` ones, which are in rising order."""
+    if not len(ranked):
+        return np.zeros(len(keys), dtype=bool)
+    return ranked[np.minimum(np.searchsorted(ranked, keys), len(ranked) - 1)] == keys
+
+
 def _in_parts(columns: list[pa.Array], names: list[str]) -> Iterator[pa.RecordBatch]:
     rows = pa.RecordBatch.from_arrays(columns, names=names)
     for first in range(0, rows.num_rows, ROWS):
@@ -223,18 +245,17 @@ def frequent_phrases(texts: DataFrame, least: int, shard_words: int = SHARD_WORD
         for shard in shards(batches, names, shard_words):
             keys, at, sizes, _ = shard_phrases(shard)
             chosen = np.flatnonzero(wanted.value.may_have(keys))
-            chosen = chosen[~np.isin(keys[chosen], known)]
+            chosen = chosen[~_among(keys[chosen], known)]
             keys, at, sizes = keys[chosen], at[chosen], sizes[chosen]
-            known = np.concatenate([known if len(known) < REMEMBERED else known[:0], keys])
-            langs = [names[number] for number in shard.langs[at]]
+            known = np.sort(np.concatenate([known if len(known) < REMEMBERED else known[:0], keys]))
+            langs = pa.array(names, pa.string()).take(pa.array(shard.langs[at]))
             own = [names[number] for number in np.unique(shard.langs[shard.langs >= 0])]
             codes = np.array([language_code(lang) for lang in own], dtype=np.uint64)
-            phrases = [shard.phrase(start, end) for start, end in zip(at.tolist(), (at + sizes).tolist(), strict=True)]
             yield from _in_parts(
                 [
                     pa.array(np.concatenate([keys, codes]).view(np.int64)),
-                    pa.array(langs + own, pa.string()),
-                    pa.array(phrases + [""] * len(own), pa.string()),
+                    pa.concat_arrays([langs, pa.array(own, pa.string())]),
+                    pa.concat_arrays([*shard.phrases(at, sizes), pa.array([""] * len(own), pa.string())]),
                     pa.array(np.concatenate([sizes, np.zeros(len(own), dtype=np.int64)])),
                 ],
                 ["key", "lang", "phrase", "words"],

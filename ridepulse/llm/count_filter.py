@@ -33,7 +33,9 @@ class CountFilter:
 
     def levels(self, keys: np.ndarray, most: int = 64) -> np.ndarray:
         """The quantised count of each key, 0 for keys that aren't there."""
-        keys, inverse = np.unique(keys, return_inverse=True)  # frequent keys take the most probes
+        inverse = slice(None)
+        if most > 1:  # frequent keys take the most probes
+            keys, inverse = np.unique(keys, return_inverse=True)
         found = np.zeros(len(keys), dtype=np.int64)
         at = np.arange(len(keys)) if self.slices else np.zeros(0, dtype=np.int64)
         first = slice_of(keys[at], self.slices) * SLICE_BITS

@@ -5,9 +5,10 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from ridepulse.llm.collocations import PhraseIndex, collocations
+from ridepulse.llm.collocations import PhraseIndex, collocations, shards
 
 LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
 
@@ -67,3 +68,11 @@ def test_intervals_have_every_phrase_once():
         places, counts = index.counts(intervals)
         found = {tuple(symbols[at : at + size].tolist()): n for at, n in zip(places, counts.tolist(), strict=True)}
         assert len(found) == len(places) and found == Counter(window for window in windows if 0 not in window)
+
+
+def test_phrases_are_named_together():
+    batch = pa.RecordBatch.from_pydict({"lang": ["und", "und"], "text": ["Ünder \t the  bridge.Here", "it\tis"]})
+    (shard,) = shards([batch], [])
+    at = np.flatnonzero(shard.codes)
+    named = [name for part in shard.phrases(at[[0, 0, 3, 4]], np.array([3, 1, 1, 2])) for name in part.to_pylist()]
+    assert named == ["Ünder the bridge", "Ünder", "here", "it is"]
