@@ -63,14 +63,16 @@ class PieceIds(dict):
         self.split = Splitter(tokenizer_json)
         self.earlier: dict[str, bytes] = {}
 
+    def tokenized(self, piece: str) -> list[int]:
+        """The ids of a pre-token or unusual word, without keeping them."""
+        if piece.isascii() and not self.split.unusual.search(piece):
+            return [token.id for token in self.tokenizer.model.tokenize(piece)]
+        return self.tokenizer.encode(piece, add_special_tokens=False).ids
+
     def __missing__(self, piece: str) -> bytes:
         ids = self.earlier.get(piece)
         if ids is None:
-            if piece.isascii() and not self.split.unusual.search(piece):
-                found = [token.id for token in self.tokenizer.model.tokenize(piece)]
-            else:
-                found = self.tokenizer.encode(piece, add_special_tokens=False).ids
-            ids = b"".join([number.to_bytes(4, "little") for number in found])
+            ids = b"".join([number.to_bytes(4, "little") for number in self.tokenized(piece)])
         self[piece] = ids
         return ids
 

@@ -8,13 +8,14 @@ each text's pre-tokens.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridepulse.llm.frames import stored, table
-from ridepulse.llm.pretokens import Splitter
+from ridepulse.llm.pretokens import Splitter, piece_ids
 from ridepulse.llm.vocabulary import sums_over_words, word_counts
 
 TOKENIZER = "word_bpe_49k.json"
@@ -27,20 +28,23 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def with_pieces(counts: DataFrame, tokenizer_json: str) -> DataFrame:
-    """Counts of pre-tokens with ``pieces``, the number of tokens of each."""
+def pieces_added(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Iterator[pa.RecordBatch]:
+    """The batches with the number of tokens of the word in their first column.
 
-    def tokenize(batches):
-        from tokenizers import Tokenizer
+    All tasks of a process use one tokenizer, one word at a time: the memory that a
+    tokenizer takes for many words together stays taken after it has gone.
+    """
+    tokenized = piece_ids(tokenizer_json).tokenized
+    for batch in batches:
+        pieces = [float(len(tokenized(word.decode("utf-8")))) for word in batch.column(0).to_pylist()]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(pieces, pa.float64())], names=["word", "n", "pieces"])
 
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        for batch in batches:
-            words = [word.decode("utf-8") for word in batch.column(0).to_pylist()]
-            found = tokenizer.encode_batch(words, add_special_tokens=False)
-            pieces = pa.array([float(len(one)) for one in found], pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pieces], names=["word", "n", "pieces"])
 
-    return counts.mapInArrow(tokenize, "word binary, n long, pieces double")
+def with_pieces(counts: DataFrame, tokenizer_json: str) -> DataFrame:
+    """Counts of pre-tokens with ``pieces``, the number of tokens of each."""
+    return counts.mapInArrow(
+        lambda batches: pieces_added(batches, tokenizer_json), "word binary, n long, pieces double"
+    )
 
 
 def token_counts(docs: DataFrame, tokenizer_path: str, keep: list[str], text: str = "text") -> DataFrame:

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ridepulse.llm import (
@@ -159,6 +160,32 @@ def test_pretokens_give_the_ids_of_whole_texts():
         assert ids.encode(text) == b"".join(one.to_bytes(4, "little") for one in expected), ascii(text)
 
 
+def test_tasks_of_a_process_count_tokens_with_one_tokenizer(monkeypatch):
+    import tokenizers
+
+    from ridepulse.llm.pretokens import piece_ids
+
+    with open(token_counts.tokenizer_file(token_counts.TOKENIZER), encoding="utf-8") as file:
+        tokenizer_json = file.read()
+    library, made = tokenizers.Tokenizer, []
+
+    class Counted:
+        @staticmethod
+        def from_str(text):
+            made.append(text)
+            return library.from_str(text)
+
+    monkeypatch.setattr(tokenizers, "Tokenizer", Counted)
+    piece_ids.cache_clear()
+    words = ["house", "unbelievably", "\u6f22\u5b57", "<|endoftext|>"]
+    batch = pa.RecordBatch.from_pydict({"word": [word.encode("utf-8") for word in words], "n": [1] * len(words)})
+    expected = [len(library.from_str(tokenizer_json).encode(word, add_special_tokens=False).ids) for word in words]
+    for _ in range(3):
+        (found,) = token_counts.pieces_added([batch], tokenizer_json)
+        assert found.column(2).to_pylist() == expected
+    assert len(made) == 1
+
+
 def test_packing(docs):
     placed = packing.pack_documents(docs.union(docs)).collect()
     ends: dict[int, int] = {}
