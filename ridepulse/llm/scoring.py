@@ -314,9 +314,10 @@ def language_model_scores(docs: DataFrame, training: str, keep: list[str], text:
         sizes = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("distinct")).first()
         tokens, distinct = sizes["n"] + ends, sizes["distinct"] + (ends > 0)
         model = fit(learnt, tokens, distinct, text)
-    # Rows alike in these columns have one text and so one score.
-    named = docs.select(*keep, text, F.xxhash64(*keep, text).alias("_name"))
-    scored = score(named, model, "_name", text).dropDuplicates(["_name"])
+        # Rows alike in these columns have one text and so one score.
+        named = docs.select(*keep, text, F.xxhash64(*keep, text).alias("_name"))
+        # The look-ups of n-grams take most disk; stored, the scores let go of it before words are looked up.
+        scored = stored(score(named, model, "_name", text).dropDuplicates(["_name"]), "text-scores")
     summed = sums_over_words(named, [*keep, "_name"], counts, ["known", "weight"], text, folded_words).join(scored, "_name")
     n_tokens = F.col("n_words") + 1
     return summed.select(

@@ -265,6 +265,14 @@ def test_scores_count_every_sequence(docs, rows, monkeypatch, filter_bytes):
         assert found[key].score == pytest.approx(score, rel=0.005 if filter_bytes else 1e-9)
 
 
+def test_looked_up_scores_are_stored_before_words_are_looked_up(docs, monkeypatch):
+    from pyspark.sql import functions as F
+
+    monkeypatch.setattr(scoring, "FILTER_BYTES", 60)
+    found = scoring.language_model_scores(docs.withColumn("training", F.lit(True)), "training", ["doc_id"])
+    assert any("/text-scores/" in name for name in found.inputFiles())
+
+
 def test_main_text():
     page = (
         "<body><nav><a href=/>Home</a></nav><article><h1>Title</h1><p>Some &amp; more<br>text<p>End</article>"
