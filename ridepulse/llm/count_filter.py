@@ -20,8 +20,12 @@ from ridepulse.llm.texts import mix
 
 #: Bits of a slice, bits for each pair put in, and probes for each pair.
 SLICE_BITS, BITS_PER_PAIR, PROBES = 1 << 20, 10, 6
+#: Most keys that a task remembers, and their least level.
+REMEMBERED, REMEMBERED_LEVEL = 1 << 20, 4
 
 _LEVEL_STEP = 0xD6E8FEB86659FD93
+_BITS = (1 << np.arange(8)).astype(np.uint8)
+_INSIDE = np.uint32(SLICE_BITS - 1)
 
 
 @dataclass(frozen=True)
@@ -38,13 +42,15 @@ class CountFilter:
             keys, inverse = np.unique(keys, return_inverse=True)
         found = np.zeros(len(keys), dtype=np.int64)
         at = np.arange(len(keys)) if self.slices else np.zeros(0, dtype=np.int64)
-        first = slice_of(keys[at], self.slices) * SLICE_BITS
+        first = slice_of(keys[at], self.slices) * (SLICE_BITS // 8)
         for level in range(1, most + 1):
-            seeds = _seeds(keys[at], level)
-            for probe in range(PROBES):
-                places = first + _inside(seeds, probe)
-                there = (self.bits[places >> 3] >> (places & 7).astype(np.uint8)) & 1 > 0
-                at, first, seeds = at[there], first[there], seeds[there]
+            inside, steps = _halves(_seeds(keys[at], level))
+            for _ in range(PROBES):
+                own = inside & _INSIDE
+                there = np.flatnonzero(self.bits[first + (own >> 3)] & _BITS[own & 7])
+                if len(there) < len(at):
+                    at, first, inside, steps = at[there], first[there], inside[there], steps[there]
+                inside = inside + steps
             if not len(at):
                 break
             found[at] = level
@@ -55,6 +61,27 @@ class CountFilter:
         return self.levels(keys, 1) > 0 if self.slices else np.ones(len(keys), dtype=bool)
 
 
+class Remembering:
+    """Looks keys up in a filter and remembers those with high levels, as they take the most probes."""
+
+    def __init__(self, searched: CountFilter) -> None:
+        self.searched = searched
+        self.keys, self.known = np.zeros(1, dtype=np.uint64), searched.levels(np.zeros(1, dtype=np.uint64))
+
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """What the filter says of each key."""
+        keys, inverse = np.unique(keys, return_inverse=True)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        found, new = self.known[at], self.keys[at] != keys
+        found[new] = self.searched.levels(keys[new])
+        new &= found >= REMEMBERED_LEVEL
+        if len(self.keys) + np.count_nonzero(new) <= REMEMBERED:
+            held = np.concatenate([self.keys, keys[new]])
+            order = np.argsort(held, kind="stable")
+            self.keys, self.known = held[order], np.concatenate([self.known, found[new]])[order]
+        return found[inverse]
+
+
 def slice_of(keys: np.ndarray, slices: int) -> np.ndarray:
     """The slice of each key; with another number of slices, the keys keep their order by slice."""
     # Mixed first, as callers may choose keys for their small values.
@@ -66,10 +93,15 @@ def _seeds(keys: np.ndarray, level: int) -> np.ndarray:
     return mix(keys + np.uint64(level * _LEVEL_STEP % (1 << 64)))
 
 
+def _halves(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the probes of each seed start, and the steps between them; 32 bits are enough within a slice."""
+    return seeds.astype(np.uint32), (seeds >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+
+
 def _inside(seeds: np.ndarray, probe: int) -> np.ndarray:
     """The bit within its slice that a probe looks at."""
-    step = (seeds >> np.uint64(32)) | np.uint64(1)
-    return ((seeds + np.uint64(probe) * step) % np.uint64(SLICE_BITS)).astype(np.int64)
+    first, steps = _halves(seeds)
+    return ((first + np.uint32(probe) * steps) & _INSIDE).astype(np.int64)
 
 
 def build(keys: DataFrame, pairs: int) -> CountFilter:

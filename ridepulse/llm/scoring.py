@@ -14,6 +14,7 @@ sequences of one part, as most of them are rare and would each cost a row.
 from __future__ import annotations
 
 import pickle
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -25,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridepulse.llm.count_filter import BITS_PER_PAIR, CountFilter, build_dealt, slice_of
+from ridepulse.llm.count_filter import BITS_PER_PAIR, CountFilter, Remembering, build_dealt, slice_of
 from ridepulse.llm.frames import map_texts, shuffles_freed, stored, table
 from ridepulse.llm.language import held_out
 from ridepulse.llm.texts import Block, blocks, mix, sums_by_text, words
@@ -57,19 +58,29 @@ def _tokens(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(found.hashes, found.bounds[1:], _END), found.bounds + np.arange(len(found.bounds))
 
 
+def _before(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The value of each token's predecessor; the first of a text follows an end, as every text has one."""
+    before = np.empty_like(values)
+    before[1:] = values[:-1]
+    before[bounds[:-1]] = values[bounds[1:] - 1]
+    return before
+
+
 def _pairs(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The key of each token with its predecessor; the first of a text follows an end."""
-    before = np.empty_like(tokens)
-    before[1:] = tokens[:-1]
-    before[bounds[:-1]] = _END
-    return mix(before * _PAIR + tokens)
+    """The key of each token with its predecessor."""
+    return mix(_before(tokens, bounds) * _PAIR + tokens)
+
+
+def _parts_of(keys: np.ndarray, parts: int) -> np.ndarray:
+    """The part of each key."""
+    return slice_of(keys, parts).astype(np.uint16 if parts <= 1 << 16 else np.int64)
 
 
 def _dealt(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """An order of the keys by part, the parts that have any, and their bounds in that order."""
-    own = slice_of(keys, parts)
-    order = np.argsort(own.astype(np.uint16) if parts <= 1 << 16 else own, kind="stable")
-    own = own[order]
+    own = _parts_of(keys, parts)
+    order = np.argsort(own, kind="stable")
+    own = own[order].astype(np.int64)
     starts = np.flatnonzero(np.diff(own, prepend=-1))
     return order, own[starts], np.append(starts, len(own))
 
@@ -183,15 +194,12 @@ def fit(docs: DataFrame, tokens: int, distinct: int, text: str = "text") -> Ngra
     return NgramModel(build_dealt(counts, pairs, least), least, counts, parts, tokens, distinct)
 
 
-def _scores(own: np.ndarray, both: np.ndarray, bounds: np.ndarray, vocabulary: int) -> np.ndarray:
-    """The score of each text from the levels of its tokens, alone and with their predecessors."""
-    own, both = _COUNTS[own], _COUNTS[both]
-    before = np.empty_like(own)
-    before[1:] = own[:-1]
-    before[bounds[:-1]] = own[bounds[1:] - 1]  # every text ends with an end
+def _terms(own: np.ndarray, both: np.ndarray, before: np.ndarray, vocabulary: int) -> np.ndarray:
+    """The log10 probability of each token from the levels of the token, of its pair and of its predecessor."""
+    own, both, before = _COUNTS[own], _COUNTS[both], _COUNTS[before]
     share = (own + 1) / (vocabulary + 1)
     # Both counts are rounded, so a pair can seem more frequent than its first token.
-    return sums_by_text(np.log10((np.minimum(both, before) + PRIOR * share) / (before + PRIOR)), bounds)
+    return np.log10((np.minimum(both, before) + PRIOR * share) / (before + PRIOR))
 
 
 def score(docs: DataFrame, model: NgramModel, name: str, text: str = "text") -> DataFrame:
@@ -206,26 +214,71 @@ def score(docs: DataFrame, model: NgramModel, name: str, text: str = "text") ->
 
     def probability(block: Block) -> list[np.ndarray]:
         tokens, bounds = _tokens(block)
-        return [_scores(shared.value.levels(tokens), shared.value.levels(_pairs(tokens, bounds)), bounds, vocabulary)]
+        own, both = shared.value.levels(tokens), shared.value.levels(_pairs(tokens, bounds))
+        return [sums_by_text(_terms(own, both, _before(own, bounds), vocabulary), bounds)]
 
     return map_texts(docs, text, [name], "score double", probability)
 
 
+#: Keys of a part with their levels, questions of a batch of texts to a part, and what the batch keeps for the answers.
+_LOOK_UP = "part long, batch long, keys binary, levels binary"
+
+
+def _look_up_rows(numbers, batch: int, keys: pa.Array, levels: pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(numbers, pa.int64()), pa.array([batch] * len(numbers), pa.int64()), keys, levels],
+        names=["part", "batch", "keys", "levels"],
+    )
+
+
+def _questions(docs: DataFrame, model: NgramModel, shared, name: str, text: str) -> DataFrame:
+    """The keys of each batch of texts that the filter lacks, by part, and a row with the rest of the batch.
+
+    That row moves twice, so it is kept small.  It has one sum for each text over
+    the tokens whose counts are all known, and levels only of the other tokens.
+    The keys of a part keep their order in the texts: the part of each is then
+    enough to find its answer again.
+    """
+    parts, vocabulary = model.parts, model.tokens + model.distinct
+
+    def ask(batches):
+        number, searched = TaskContext.get().partitionId() << 36, Remembering(shared.value)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            held = [_tokens(block) for block in blocks(batch.column(1))]
+            bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(own) for _, own in held]))])
+            tokens = np.concatenate([own for own, _ in held])
+            pairs = _pairs(tokens, bounds)
+            own, both = np.split(searched.levels(np.concatenate([tokens, pairs])).astype(np.uint8), 2)
+            levels = np.stack([own, both, _before(own, bounds)])
+            terms, lacking = _terms(*levels, vocabulary), (levels == 0).any(axis=0)
+            terms[lacking] = 0
+            levels = levels[:, lacking]
+            keys = np.stack([tokens[lacking], pairs[lacking], _before(tokens, bounds)[lacking]])[levels == 0]
+            _, firsts, places = np.unique(keys, return_index=True, return_inverse=True)
+            new = np.zeros(len(keys), dtype=bool)
+            new[firsts] = True
+            repeats, keys = firsts[places[~new]].astype(np.int32), keys[new]
+            sums, sizes = sums_by_text(terms, bounds), sums_by_text(lacking, bounds)
+            rest = pickle.dumps((np.asarray(batch.column(0)), sums, sizes, levels, new, repeats, _parts_of(keys, parts)))
+            yield _look_up_rows([number % parts], number, pa.nulls(1, pa.binary()), pa.array([zlib.compress(rest, 1)], pa.binary()))
+            if len(keys):
+                order, numbers, cuts = _dealt(keys, parts)
+                yield _look_up_rows(numbers, number, _cut(_short(keys[order]), cuts), pa.nulls(len(numbers), pa.binary()))
+            number += 1
+
+    return docs.select(F.col(name).cast("long"), text).mapInArrow(ask, _LOOK_UP)
+
+
 def _looked_up(docs: DataFrame, model: NgramModel, shared, name: str, text: str) -> DataFrame:
     """``score`` where the filter lacks the rarer n-grams.
 
     Each batch of texts sends the keys that the filter lacks to their parts, where
-    the table of counts answers them, and the levels found so far to the place
-    where the answers meet.
+    the table of counts answers them, and the rest of the batch to the place where
+    the answers meet.
     """
-    parts, least, vocabulary = model.parts, model.least, model.tokens + model.distinct
-    schema = "part long, batch long, keys binary, levels binary"
-
-    def rows(numbers, batch, keys, levels):
-        return pa.RecordBatch.from_arrays(
-            [pa.array(numbers, pa.int64()), pa.array([batch] * len(numbers), pa.int64()), keys, levels],
-            names=["part", "batch", "keys", "levels"],
-        )
+    least, vocabulary = model.least, model.tokens + model.distinct
 
     def rarer(batches):
         for part, found in _runs(batches):
@@ -233,26 +286,7 @@ def _looked_up(docs: DataFrame, model: NgramModel, shared, name: str, text: str)
                 keys, levels = np.frombuffer(keys, dtype=np.uint64), np.frombuffer(levels, dtype=np.uint8)
                 lacking = levels < least
                 own = _short(keys[lacking]).tobytes()
-                yield rows([part], -1, pa.array([own], pa.binary()), pa.array([levels[lacking].tobytes()], pa.binary()))
-
-    def ask(batches):
-        number = TaskContext.get().partitionId() << 36
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            held = [_tokens(block) for block in blocks(batch.column(1))]
-            sizes = np.concatenate([np.diff(bounds) for _, bounds in held])
-            keys = np.concatenate([*(tokens for tokens, _ in held), *(_pairs(*block) for block in held)])
-            levels = shared.value.levels(keys).astype(np.uint8)
-            missing, places = np.unique(keys[levels == 0], return_inverse=True)
-            order, numbers, bounds = _dealt(missing, parts)
-            ranks = np.empty(len(order), dtype=np.int32)
-            ranks[order] = np.arange(len(order), dtype=np.int32)
-            known = pickle.dumps((np.asarray(batch.column(0)), sizes, levels, ranks[places]))
-            yield rows([number % parts], number, pa.nulls(1, pa.binary()), pa.array([known], pa.binary()))
-            if len(missing):
-                yield rows(numbers, number, _cut(_short(missing[order]), bounds), pa.nulls(len(numbers), pa.binary()))
-            number += 1
+                yield _look_up_rows([part], -1, pa.array([own], pa.binary()), pa.array([levels[lacking].tobytes()], pa.binary()))
 
     def answer(batches):
         for part, found in _runs(batches):
@@ -264,30 +298,31 @@ def _looked_up(docs: DataFrame, model: NgramModel, shared, name: str, text: str)
                         order = np.argsort(keys)
                         keys, levels = keys[order], levels[order]
                 elif own is None:
-                    yield rows([-1], batch, pa.nulls(1, pa.binary()), pa.array([known], pa.binary()))
+                    yield _look_up_rows([-1], batch, pa.nulls(1, pa.binary()), pa.array([known], pa.binary()))
                 else:
                     asked = _from_short(own)
                     at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
                     given = np.where(keys[at] == asked, levels[at], 0).astype(np.uint8)
-                    yield rows([part], batch, pa.nulls(1, pa.binary()), pa.array([given.tobytes()], pa.binary()))
+                    yield _look_up_rows([part], batch, pa.nulls(1, pa.binary()), pa.array([given.tobytes()], pa.binary()))
 
     def finish(batches):
         for _, found in _runs(batches):
-            names, sizes, levels, places = pickle.loads(next(found)[1])
-            given = np.frombuffer(b"".join(own for _, own in found), dtype=np.uint8)
-            levels[levels == 0] = given[places]
-            own, both = np.split(levels, 2)
-            scores = _scores(own, both, np.concatenate([[0], np.cumsum(sizes)]), vocabulary)
+            names, sums, sizes, levels, new, repeats, dealt = pickle.loads(zlib.decompress(next(found)[1]))
+            given = np.zeros(len(new), dtype=np.uint8)
+            order = np.argsort(dealt, kind="stable")
+            given[np.flatnonzero(new)[order]] = np.frombuffer(b"".join(own for _, own in found), dtype=np.uint8)
+            given[~new] = given[repeats]
+            levels[levels == 0] = given
+            scores = sums + sums_by_text(_terms(*levels, vocabulary), np.concatenate([[0], np.cumsum(sizes)]))
             yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(scores)], names=[name, "score"])
 
-    asked = docs.select(F.col(name).cast("long"), text).mapInArrow(ask, schema)
     return (
         model.counts.select("part", "keys", "levels")
-        .mapInArrow(rarer, schema)
-        .unionByName(asked)
+        .mapInArrow(rarer, _LOOK_UP)
+        .unionByName(_questions(docs, model, shared, name, text))
         .repartition("part")
         .sortWithinPartitions("part", "batch")
-        .mapInArrow(answer, schema)
+        .mapInArrow(answer, _LOOK_UP)
         .repartition("batch")
         .sortWithinPartitions("batch", "part")
         .select("batch", "levels")

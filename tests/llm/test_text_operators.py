@@ -12,6 +12,7 @@ import pytest
 
 from ridepulse.llm import (
     byte_bpe,
+    count_filter,
     exact_dedup,
     html_text,
     jaccard_join,
@@ -273,6 +274,27 @@ def test_looked_up_scores_are_stored_before_words_are_looked_up(docs, monkeypatc
     assert any("/text-scores/" in name for name in found.inputFiles())
 
 
+def test_looked_up_texts_keep_little_of_what_the_filter_knows(spark):
+    rng = random.Random(3)
+    made = [(i, " ".join(rng.choice("abcde") for _ in range(500)) + f" rare{i}") for i in range(60)]
+    docs = spark.createDataFrame(made, "doc_id long, text string").repartition(1)
+    model = scoring.fit(docs.where("doc_id < 50"), 25_100, 56)
+    asked = scoring._questions(docs, model, spark.sparkContext.broadcast(model.frequent), "doc_id", "text").collect()
+    # The last ten texts have a word each that is new; it is asked for, as are the pairs that have it.
+    assert 0 < sum(len(row["keys"]) for row in asked if row["keys"]) <= 10 * 3 * 6
+    assert sum(len(row["levels"]) for row in asked if row["levels"]) < 60 * 502 / 8
+
+
+def test_remembered_levels_are_those_of_the_filter(spark):
+    made = [(key, 1 + key % 9) for key in range(1, 2000)]
+    held = count_filter.build(spark.createDataFrame(made, "key long, level int"), sum(level for _, level in made))
+    searched = count_filter.Remembering(held)
+    for first in (0, 500, 1000):
+        keys = np.arange(first, first + 1500, dtype=np.uint64).repeat(2)
+        assert (searched.levels(keys) == held.levels(keys)).all()
+    assert len(searched.keys) > 1000
+
+
 def test_main_text():
     page = (
         "<body><nav><a href=/>Home</a></nav><article><h1>Title</h1><p>Some &amp; more<br>text<p>End</article>"
